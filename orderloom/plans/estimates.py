@@ -19,7 +19,7 @@ from orderloom.runtime.scratch import materialize, small_frame
 QUANTILE_MARGIN = 4
 # 2^12 registers: at most 4 KiB per sketch and a standard error of 1.6%.
 BUYER_SKETCH_BITS = 12
-# Frequent-item sketches are merged in this many groups before the groups are merged.
+# The frequent-item sketches of all tasks are merged into this many, whose counts are then added up.
 MERGE_GROUPS = 256
 
 
@@ -83,26 +83,20 @@ def threshold_tiers(silver: DataFrame, rank_error: float = 0.01) -> DataFrame:
 def heavy_keys(rows: DataFrame, columns: Sequence[str], one_in: int = 1000) -> DataFrame:
     """The values of text columns that stand in at least one of ``one_in`` rows, with their estimated rows.
 
-    A frequent-items sketch that tracks ten times ``one_in`` values is off by less than a quarter
-    of that threshold in any row order. Cutting at three quarters of it therefore misses no heavy
-    value and admits none that is only half as frequent.
+    Frequent-items sketches that track twenty times ``one_in`` values are together off by less than
+    a quarter of that threshold in any row order. Cutting at three quarters of it therefore misses
+    no heavy value and admits none that is only half as frequent.
     """
-    tracked = F.lit(10 * one_in)
-    groups = rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group")
-    partial = groups.agg(
-        F.count("*").alias("_rows"),
-        *[F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name) for name in columns],
-    )
-    merged = partial.agg(
-        F.sum("_rows").alias("_rows"),
-        *[F.call_function("approx_top_k_combine", F.col(name), tracked).alias(name) for name in columns],
-    )
-    # No more than twice ``one_in`` values can reach half the threshold.
-    frequent = {name: F.call_function("approx_top_k_estimate", F.col(name), F.lit(2 * one_in)) for name in columns}
+    tracked = F.lit(20 * one_in)
+    sketches = [F.call_function("approx_top_k", F.col(name), tracked, tracked).alias(name) for name in columns]
     return (
-        merged.withColumns(frequent)
-        .unpivot(["_rows"], list(columns), "column_name", "values")
-        .select("column_name", "_rows", F.inline("values").alias("key_value", "approx_rows"))
-        .where(F.isnotnull("key_value") & (F.col("approx_rows") * one_in >= F.col("_rows") * 0.75))
-        .drop("_rows")
+        rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("_group")
+        .agg(*sketches)
+        .unpivot([], list(columns), "column_name", "values")
+        .select("column_name", F.inline("values").alias("key_value", "rows"))
+        .where(F.isnotnull("key_value"))
+        .groupBy("column_name", "key_value")
+        .agg(F.sum("rows").alias("approx_rows"))
+        .where(F.col("approx_rows") * one_in >= rows.agg(F.count("*")).scalar() * 0.75)
     )

@@ -3,3 +3,54 @@
 A query that stores tables also takes a ``Warehouse``; without one it makes a new database in the
 cluster's shared folder. ``sql/`` states the results a second time, in DuckDB's SQL, for the tests.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from orderloom.queries import (
+    bronze,
+    customers,
+    estimates,
+    fulfilment,
+    gold,
+    landing,
+    predictions,
+    products,
+    profiles,
+    quality,
+    retention,
+    sales,
+    silver,
+    streams,
+)
+
+_TOPICS = (
+    landing,
+    bronze,
+    silver,
+    gold,
+    quality,
+    sales,
+    fulfilment,
+    products,
+    customers,
+    retention,
+    profiles,
+    estimates,
+    predictions,
+    streams,
+)
+
+
+def catalogue() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by name, topic by topic."""
+    return {
+        name: member
+        for topic in _TOPICS
+        for name, member in vars(topic).items()
+        if inspect.isfunction(member) and member.__module__ == topic.__name__ and not name.startswith("_")
+    }

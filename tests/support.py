@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Mapping
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.queries import sql
+from orderloom.functions.money import with_doubles
+from orderloom.queries.inputs import silver_rows
+from orderloom.runtime.scratch import materialize
 from orderloom.sources.warehouse import Warehouse
 
+# Nothing is small enough to broadcast or to merge into one partition, and the clock has daylight saving.
+CLUSTER_LIKE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 
 def data_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -51,26 +60,18 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    columns, rows = run_sql(sql.statement(name), data_dir)
-    assert result.columns == columns, f"found {result.columns}, wanted {columns}"
-    assert_same_rows(result, rows)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session of its own, so that other tests do not see its settings."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns as tuples, with decimals as doubles and dates as text."""
+    chosen = with_doubles(rows.select(*columns or ["*"]))
+    return [tuple(str(v) if isinstance(v, datetime.date) else v for v in row) for row in chosen.collect()]
 
 
 def local_path(uri: str) -> Path:
@@ -87,3 +88,7 @@ def executed_plan(rows: DataFrame) -> str:
     """Run a DataFrame and return the physical plan that it ended with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def stored_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(silver_rows(spark, data_dir))
