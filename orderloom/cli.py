@@ -1,4 +1,4 @@
-"""The command line: refresh the layers, publish reports, ask SQL, or run a ready-made query."""
+"""The command line: refresh the layers, merge deliveries, publish reports, ask SQL or run a ready-made query."""
 
 from __future__ import annotations
 
@@ -8,9 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.jobs import gold, medallion
+from orderloom.jobs import bronze, gold, medallion
+from orderloom.jobs.incremental import IncrementalDailySales, IncrementalSilver
+from orderloom.plans.inspection import check_headers
 from orderloom.queries import catalogue
 from orderloom.runtime.session import local_session
+from orderloom.sources.feeds import FEED_SCHEMAS, ORDERS
+from orderloom.sources.landing import RawCsv, read_typed
 from orderloom.sources.warehouse import Warehouse
 
 
@@ -18,12 +22,26 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse.open(spark, options.database, options.location)
 
 
+def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return check_headers(RawCsv(spark, options.landing, list(FEED_SCHEMAS)))
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = _warehouse(spark, options)
     (medallion.resume if options.resume else medallion.refresh)(options.landing, warehouse)
     return medallion.measure(warehouse)
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = _warehouse(spark, options)
+    feeds, delivery = bronze.stored_feeds(warehouse), read_typed(spark, options.delivery, ORDERS, options.format)
+    for table in (IncrementalSilver(feeds, warehouse), IncrementalDailySales(feeds, warehouse)):
+        if not table.is_started():
+            table.load()
+        table.merge(delivery)
+    return medallion.measure(warehouse)
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return gold.publish(_warehouse(spark, options))
 
@@ -53,11 +71,21 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--cores", type=int, help="run on this machine with so many threads")
         return added
 
+    landing_help = "a folder with a subfolder or a CSV file for each of orders, customers, products and returns"
+    check = command("check", "check the header of every landing file", needs_database=False)
+    check.add_argument("landing", help=landing_help)
+    check.set_defaults(run=_check)
+
     refresh = command("refresh", "rebuild Bronze, Silver and Gold from CSV files")
-    refresh.add_argument("landing", help="a folder with the subfolders orders, customers, products and returns")
+    refresh.add_argument("landing", help=landing_help)
     refresh.add_argument("--resume", action="store_true", help="only finish the last refresh")
     refresh.set_defaults(run=_refresh)
 
+    merge = command("merge", "merge new and corrected orders into Silver and the daily sales")
+    merge.add_argument("delivery", help="a file or folder of order records")
+    merge.add_argument("--format", choices=["csv", "json"], default="csv")
+    merge.set_defaults(run=_merge)
+
     command("publish", "rebuild the Gold tables and reports from the stored Silver table").set_defaults(run=_publish)
 
     sql = command("sql", "answer a SQL query over the stored tables")

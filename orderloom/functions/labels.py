@@ -14,12 +14,17 @@ SHIPPED_STATUSES = ("Shipped", "Delivered")
 CHURN_DAYS = 90
 
 
-def first_band(value: Column, upper_limits: Mapping[str, Column | Decimal | int], otherwise: str) -> Column:
+def first_band(value: Column, upper_limits: Mapping[str, Column | Decimal | float], otherwise: str) -> Column:
     """The label of the first band whose upper limit ``value`` does not exceed; null fits none."""
     bands = [F.when(value <= limit, label) for label, limit in upper_limits.items()]
     return F.coalesce(*bands, F.lit(otherwise))
 
 
+def all_labels(conditions: Mapping[str, Column]) -> Column:
+    """An array of the labels whose conditions hold."""
+    return F.array_compact(F.array(*[F.when(condition, label) for label, condition in conditions.items()]))
+
+
 def is_shipped() -> Column:
     """Whether an order's status says that it has shipped; null without a status."""
     return F.col("status").isin(*SHIPPED_STATUSES)

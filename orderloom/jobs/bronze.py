@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import csv_field_count
 from orderloom.operators.calendar import up_to
+from orderloom.operators.joins import lookup
+from orderloom.plans.inspection import check_headers
 from orderloom.plans.quality import with_broken_rules
 from orderloom.runtime.concurrency import run_together
 from orderloom.runtime.scratch import materialize, small_frame
 from orderloom.sources.feeds import FEED_SCHEMAS, Feeds
-from orderloom.sources.landing import CORRUPT_RECORD, read_typed
+from orderloom.sources.landing import CORRUPT_RECORD, RawCsv, feed_path, read_typed
 from orderloom.sources.warehouse import Warehouse
 
 BRONZE_TABLES = {feed: f"bronze_{feed}" for feed in FEED_SCHEMAS}
+HELD_BACK = "held_back_files"
 AUDIT_SCHEMA = "table_name string, rows_read bigint, rows_written bigint, corrupt_records_caught bigint, status string"
 
 
@@ -31,24 +34,56 @@ class Audit(NamedTuple):
     status: str
 
 
-def load_feed(path: str, warehouse: Warehouse, feed: str, file_format: str = "csv") -> Audit:
-    """Replace the rows of a feed's Bronze table by all records in a file or folder, malformed or not.
-
-    Records are counted on their way into the table, so the files are read once.
-    """
-    records, scan = read_typed(warehouse.spark, path, FEED_SCHEMAS[feed], file_format), Observation()
+def _store(records: DataFrame, warehouse: Warehouse, feed: str) -> Audit:
+    """Records are counted on their way into the table, so the files are read once."""
+    scan = Observation()
     stored = warehouse.reload(BRONZE_TABLES[feed], records.drop("file_name").observe(scan, F.count("*").alias("rows")))
     written, corrupt = stored.agg(F.count("*"), F.count(CORRUPT_RECORD)).first()
     read = scan.get["rows"]
     return Audit(feed, read, written, corrupt, "Success" if read == written else "WARNING")
 
 
+def load_feed(path: str, warehouse: Warehouse, feed: str, file_format: str = "csv") -> Audit:
+    """Replace the rows of a feed's Bronze table by all records in a file or folder, malformed or not."""
+    return _store(read_typed(warehouse.spark, path, FEED_SCHEMAS[feed], file_format), warehouse, feed)
+
+
+def _landed_records(landing: str, warehouse: Warehouse, feed: str) -> DataFrame:
+    return read_typed(warehouse.spark, feed_path(warehouse.spark, landing, feed), FEED_SCHEMAS[feed])
+
+
+def load_landed_feed(landing: str, warehouse: Warehouse, feed: str) -> Audit:
+    """``load_feed`` from the feed's place in a landing folder."""
+    return _store(_landed_records(landing, warehouse, feed), warehouse, feed)
+
+
 def load_feeds(landing: str, warehouse: Warehouse) -> DataFrame:
-    """Load the four feeds from their subfolders of ``landing``, and return one audit row for each."""
-    audits = run_together(warehouse.spark, lambda feed: load_feed(f"{landing}/{feed}", warehouse, feed), FEED_SCHEMAS)
+    """Load the four feeds of a landing folder, and return one audit row for each."""
+    audits = run_together(warehouse.spark, partial(load_landed_feed, landing, warehouse), FEED_SCHEMAS)
     return small_frame(warehouse.spark, audits, AUDIT_SCHEMA)
 
 
+def load_checked_feeds(landing: str, warehouse: Warehouse) -> DataFrame:
+    """``load_feeds``, but only from the files whose header has the feed's columns in order.
+
+    Fields bind by position, so a file with shifted columns would load without an error and be
+    wrong. Such files are listed in ``held_back_files`` and counted in the audit.
+    """
+    verdicts, is_fit = check_headers(RawCsv(warehouse.spark, landing, list(FEED_SCHEMAS))), F.col("verdict") == "ok"
+    held_back = warehouse.replace(HELD_BACK, verdicts.where(~is_fit))
+
+    def load(feed: str) -> Audit:
+        unfit = held_back.where(F.col("feed") == feed).select("file_name")
+        records = _landed_records(landing, warehouse, feed)
+        return _store(lookup(records, unfit, ["file_name"], "anti", spread_by=records.columns), warehouse, feed)
+
+    audits = small_frame(warehouse.spark, run_together(warehouse.spark, load, FEED_SCHEMAS), AUDIT_SCHEMA)
+    losses = held_back.groupBy(F.col("feed").alias("table_name")).agg(
+        F.count("*").alias("files_held_back"), F.sum("record_count").alias("records_held_back")
+    )
+    return audits.join(losses, "table_name", "left").fillna(0, losses.columns[1:])
+
+
 def stored_feeds(warehouse: Warehouse) -> Feeds:
     """The four Bronze tables. Corrupt records take part with the fields that they have."""
     return Feeds(*(warehouse.read(BRONZE_TABLES[feed]).select(*FEED_SCHEMAS[feed].names) for feed in Feeds._fields))
@@ -84,7 +119,7 @@ def quarantine_corrupt_records(landing: str, warehouse: Warehouse) -> DataFrame:
 
     def set_aside(feed: str) -> DataFrame:
         schema, line = FEED_SCHEMAS[feed], F.col(CORRUPT_RECORD)
-        records = materialize(read_typed(warehouse.spark, f"{landing}/{feed}", schema))
+        records = materialize(_landed_records(landing, warehouse, feed))
         warehouse.replace(f"clean_{feed}", records.where(line.isNull()).select(*schema.names))
         surplus = csv_field_count(line) - len(schema)
         reason = F.when(surplus < 0, "too_few_fields").when(surplus > 0, "too_many_fields").otherwise("bad_number")

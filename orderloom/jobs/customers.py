@@ -10,7 +10,8 @@ from orderloom.operators.selection import first_per_group, nulls_last
 from orderloom.plans.cleansing import cleanse_orders
 from orderloom.runtime.scratch import staged
 from orderloom.sources.feeds import CUSTOMERS
-from orderloom.sources.warehouse import BUCKET, Warehouse, with_bucket
+from orderloom.sources.layout import SHARD, with_shard
+from orderloom.sources.warehouse import Warehouse
 
 MASTER = "customer_master"
 PARKED = "parked_orders"
@@ -26,7 +27,7 @@ def load_master(customers: DataFrame, warehouse: Warehouse) -> None:
         F.lit(None).cast("bigint").alias("change_id"),
         F.lit("kept").alias("outcome"),
     )
-    warehouse.replace(MASTER, with_bucket(rows, "customer_id"), [BUCKET])
+    warehouse.replace(MASTER, with_shard(rows, "customer_id"), [SHARD])
 
 
 def merge_edits(edits: DataFrame, warehouse: Warehouse) -> None:
@@ -44,7 +45,7 @@ def merge_edits(edits: DataFrame, warehouse: Warehouse) -> None:
         .withColumn("outcome", F.when(F.col("outcome") != "inserted", "updated").otherwise("inserted"))
         .drop("stored_edit")
     )
-    with staged(with_bucket(changes, "customer_id")) as rows:
+    with staged(with_shard(changes, "customer_id")) as rows:
         warehouse.merge(MASTER, rows, ["customer_id"])
 
 
@@ -59,7 +60,7 @@ def park_orders(orders: DataFrame, customers: DataFrame, warehouse: Warehouse) -
     waiting = lookup(cleanse_orders(orders), known, ["customer_id"], "anti", spread_by=["order_id"], keys_like=orders)
     if warehouse.has(RELEASED):
         waiting = waiting.join(warehouse.read(RELEASED), "order_id", "anti")
-    warehouse.replace(PARKED, with_bucket(waiting, "customer_id"), [BUCKET])
+    warehouse.replace(PARKED, with_shard(waiting, "customer_id"), [SHARD])
 
 
 def release_orders(edits: DataFrame, warehouse: Warehouse) -> None:
@@ -70,8 +71,8 @@ def release_orders(edits: DataFrame, warehouse: Warehouse) -> None:
     """
     arrivals = edits.groupBy("customer_id").agg(F.min("changed_at").cast("date").alias("known_since"))
     with staged(lookup(warehouse.read(PARKED), arrivals, ["customer_id"], spread_by=["order_id"])) as due:
-        warehouse.ensure(RELEASED, due.drop(BUCKET).schema)
-        warehouse.append(RELEASED, due.drop(BUCKET).join(warehouse.read(RELEASED), "order_id", "anti"))
+        warehouse.ensure(RELEASED, due.drop(SHARD).schema)
+        warehouse.append(RELEASED, due.drop(SHARD).join(warehouse.read(RELEASED), "order_id", "anti"))
         warehouse.merge(PARKED, due.drop("known_since").limit(0), ["order_id"], outdated=due)
 
 

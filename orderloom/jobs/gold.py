@@ -30,9 +30,10 @@ class GoldTable:
         return report.withColumns(order_month_columns()) if self.daily else report
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        """The stored rows, without columns that only serve the layout."""
+        """The stored rows with the plan's columns in the plan's order. A table lists partition columns last."""
         stored = warehouse.read(self.name)
-        return stored.drop(*MONTH_COLUMNS) if self.daily else stored.select(*dict.fromkeys([*self.partition_by, *stored.columns]))
+        leading = () if self.daily else self.partition_by
+        return stored.select(*leading, *stored.drop(*self.partition_by).columns)
 
     def build(self, silver: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Replace the table's rows and schema, and return the stored rows."""

@@ -77,7 +77,7 @@ def measure(warehouse: Warehouse) -> DataFrame:
 
 def _build(table: str, landing: str, warehouse: Warehouse) -> bronze.Audit:
     if table in _FEEDS:
-        return bronze.load_feed(f"{landing}/{_FEEDS[table]}", warehouse, _FEEDS[table])._replace(table_name=table)
+        return bronze.load_landed_feed(landing, warehouse, _FEEDS[table])._replace(table_name=table)
     if table == silver.SILVER:
         stored = silver.build(bronze.stored_feeds(warehouse), warehouse)
     else:

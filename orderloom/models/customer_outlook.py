@@ -67,7 +67,8 @@ def churn_risk(silver: DataFrame, warehouse: Warehouse, days: int = 90) -> DataF
     """The probability that a customer places no order in the last ``days``, and whether they did not."""
     earlier, current = _snapshots(silver, days)
     churned = F.col("later_orders") == 0
-    scored = with_probability(earlier.withColumn("label", churned.cast("double")), current, warehouse, "churn_risk")
+    training = earlier.withColumns({"label": churned.cast("double"), "weight": F.lit(1)})
+    scored = with_probability(training, current, warehouse, "churn_risk")
     customers = materialize(scored.select("customer_id", churned.alias("churned"), "churn_risk"))
     report_classifier(customers, "churned", warehouse, "churn_risk")
     return customers

@@ -30,7 +30,9 @@ def forecast(daily: DataFrame, today: Column, days: int) -> DataFrame:
         F.array(*weekdays).alias("by_weekday"),
     )
     shop = daily.agg(
-        F.struct((F.max(age) + 1).alias("days"), F.sum("orders").alias("orders"), F.array(*weekdays).alias("by_weekday"))
+        F.struct(
+            (F.max(age) + 1).alias("days"), F.sum("orders").alias("orders"), F.array(*weekdays).alias("by_weekday")
+        )
     )
     # Days without orders count as zero, so the weights of all days form a geometric series.
     level = F.col("recent_orders") * (1 - decay) / (1 - F.pow(decay, "shop.days"))
@@ -54,7 +56,8 @@ def forecast_and_test(silver: DataFrame, warehouse: Warehouse, days: int = 28) -
     split = Holdout.of(silver.groupBy("category", "order_date").agg(F.count("*").alias("orders")), days)
     actual = split.future.withColumnsRenamed({"order_date": "forecast_date", "orders": "actual_orders"})
     predicted = forecast(split.past, split.cutoff, days)
-    compared = materialize(join_null_safe(predicted, actual, ["category", "forecast_date"], "left").fillna({"actual_orders": 0}))
+    paired = join_null_safe(predicted, actual, ["category", "forecast_date"], "left")
+    compared = materialize(paired.fillna({"actual_orders": 0}))
     quality = compared.agg(
         F.sum("actual_orders").alias("actual_orders"),
         F.sum(F.abs(F.col("predicted_orders") - F.col("actual_orders"))).alias("absolute_error"),

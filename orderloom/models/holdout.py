@@ -9,17 +9,19 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.plans.enrichment import dated
-from orderloom.runtime.scratch import materialize, small_frame
+from orderloom.runtime import filesystem
+from orderloom.runtime.scratch import materialize_measured, small_frame
 from orderloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 # With fewer examples than this of either outcome, a model predicts the mean.
 MIN_EXAMPLES = 10
+PRIOR_STRENGTH = 30
 
 
 @dataclass(frozen=True)
@@ -33,9 +35,7 @@ class Holdout:
     @classmethod
     def of(cls, silver: DataFrame, days: int) -> Holdout:
         """Split Silver rows. Pass only the columns that the model needs, since they are stored."""
-        seen = Observation()
-        orders = materialize(dated(silver).observe(seen, F.max("order_date").alias("latest")))
-        return cls(orders, seen.get["latest"], days)
+        return cls(*materialize_measured(dated(silver), F.max("order_date")), days)
 
     @property
     def cutoff(self) -> Column:
@@ -53,19 +53,24 @@ class Holdout:
         return self.orders.where(F.col("order_date") > self.cutoff)
 
 
-def model_folder(warehouse: Warehouse, name: str) -> str:
-    """Where the warehouse keeps a trained model."""
-    return f"{warehouse.location}/_models/{name}"
+def model_folder(warehouse: Warehouse, name: str, is_new: bool = False) -> str:
+    """The folder of a model's latest version, or of its next. Versions count from 1 and are all kept."""
+    versions = f"{warehouse.location}/_models/{name}"
+    return f"{versions}/{filesystem.entry_count(warehouse.spark, versions) + is_new}"
 
 
 def with_probability(training: DataFrame, rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
-    """Learn ``label`` from ``features``, store the model, and add its probability to ``rows`` as ``name``."""
-    examples, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    """Learn ``label`` from ``features``, store the model, and add its probability to ``rows`` as ``name``.
+
+    A training row stands for ``weight`` equal examples.
+    """
+    counts = [F.zeroifnull(F.sum(weight)) for weight in (F.col("weight"), F.col("weight") * F.col("label"))]
+    examples, positives = training.agg(*counts).first()
     if min(positives, examples - positives) < MIN_EXAMPLES:
         return rows.withColumn(name, F.lit((positives + 1) / (examples + 2)))
     # The penalty fades as evidence grows, like a fixed prior on the coefficients.
-    learner = LogisticRegression(regParam=30 / examples, maxIter=30, tol=1e-4)
-    learner.fit(training).write().overwrite().save(model_folder(warehouse, name))
+    learner = LogisticRegression(weightCol="weight", regParam=PRIOR_STRENGTH / examples, maxIter=30, tol=1e-4)
+    learner.fit(training).save(model_folder(warehouse, name, is_new=True))
     return score_with_stored(rows, warehouse, name)
 
 
@@ -88,4 +93,5 @@ def report_classifier(scored: DataFrame, outcome: str, warehouse: Warehouse, nam
     rows, observed, predicted = pairs.agg(F.count("*"), F.avg("label"), F.avg(name)).first()
     varies = rows > 0 and 0 < observed < 1
     area = BinaryClassificationEvaluator(rawPredictionCol=name).evaluate(pairs) if varies else None
-    report(warehouse, name, {"rows": rows, "observed_rate": observed, "predicted_rate": predicted, "area_under_roc": area})
+    metrics = {"rows": rows, "observed_rate": observed, "predicted_rate": predicted, "area_under_roc": area}
+    report(warehouse, name, metrics)

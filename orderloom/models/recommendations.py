@@ -7,8 +7,6 @@ and never pairs up a customer's whole history.
 
 from __future__ import annotations
 
-from itertools import permutations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +17,6 @@ from orderloom.operators.lineup import Lineup
 from orderloom.operators.ranking import with_group_total
 from orderloom.operators.selection import first_n_per_group
 from orderloom.plans.affinity import purchase_steps
-from orderloom.runtime.concurrency import run_together
 from orderloom.runtime.scratch import materialize
 from orderloom.sources.warehouse import Warehouse
 
@@ -41,8 +38,8 @@ def _popularity(owned: DataFrame) -> DataFrame:
 def _neighbours(orders: DataFrame) -> DataFrame:
     """How often two products were bought in a row, in either order, and all such ``steps`` of the first."""
     steps = purchase_steps(orders).where(F.col("source") != F.col("target"))
-    directions = [F.struct(F.col(a).alias("source"), F.col(b).alias("product_id")) for a, b in permutations(steps.columns)]
-    counted = steps.select(F.inline(F.array(*directions))).groupBy("source", "product_id").count()
+    both_ways = F.stack(F.lit(2), "source", "target", "target", "source").alias("source", "product_id")
+    counted = steps.select(both_ways).groupBy("source", "product_id").count()
     return with_group_total(counted, ["source"], "count", "steps")
 
 
@@ -57,12 +54,13 @@ def _affinities(neighbours: DataFrame, popularity: DataFrame) -> DataFrame:
 def _best_sellers(owned: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
     """For each customer, so many of the most popular products that ``count`` must be new to them."""
     last_rank, start = F.col("last_rank"), F.col("start")
+    chunk = F.sequence(start, F.least(start + RANKS_PER_ROW - 1, last_rank))
     ranks = (
         owned.groupBy("customer_id")
         .agg((F.count("*") + count - 1).alias("last_rank"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), last_rank, F.lit(RANKS_PER_ROW))))
         .repartition("customer_id", "start")
-        .select("customer_id", F.explode(F.sequence(start, F.least(start + RANKS_PER_ROW - 1, last_rank))).alias("rank"))
+        .select("customer_id", F.explode(chunk).alias("rank"))
     )
     return lookup(ranks, popularity, ["rank"], spread_by=["customer_id"])
 
@@ -74,10 +72,8 @@ def recommend(orders: DataFrame, count: int = 5) -> DataFrame:
     are all among the related products and the best sellers.
     """
     owned = materialize(orders.select(*PURCHASE).distinct())
-    popularity, neighbours = run_together(
-        orders.sparkSession, lambda build: build(), [lambda: materialize(_popularity(owned)), lambda: _neighbours(orders)]
-    )
-    affinities = materialize(_affinities(neighbours, popularity))
+    popularity = materialize(_popularity(owned))
+    affinities = materialize(_affinities(_neighbours(orders), popularity))
     related = lookup(owned.withColumnRenamed("product_id", "source"), affinities, ["source"], spread_by=["customer_id"])
     # Affinities are added as decimals, so that ties do not depend on the order of addition.
     score = F.max("share") + F.zeroifnull(F.sum(F.col("affinity").cast("decimal(8,7)")))

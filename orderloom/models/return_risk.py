@@ -31,7 +31,9 @@ def with_features(orders: DataFrame) -> DataFrame:
 def score_recent_orders(silver: DataFrame, warehouse: Warehouse, days: int = 180) -> DataFrame:
     """Score the orders of the last ``days`` by a logistic regression on all earlier orders."""
     split = Holdout.of(silver.select("order_id", "order_date", "is_returned", *LABELS, *MEASURES), days)
-    training = with_features(split.past).withColumn("label", F.col("is_returned").cast("double"))
+    # Orders that look alike are one weighted example, so training does not grow with their number.
+    alike = split.past.groupBy(*LABELS, *MEASURES, F.col("is_returned").cast("double").alias("label"))
+    training = with_features(materialize(alike.agg(F.count("*").alias("weight"))))
     scored = with_probability(training, with_features(split.future), warehouse, NAME)
     # A repeated product or customer id gives an order several rows.
     orders = materialize(scored.groupBy("order_id", "is_returned").agg(F.avg(NAME).alias(NAME)))

@@ -39,5 +39,6 @@ def behavior_clusters(silver: DataFrame, warehouse: Warehouse, clusters: int = 5
         assigned = points.withColumn("cluster_no", F.lit(0))
     centre = F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(MEASURES))])
     means = [F.avg(F.col(name).cast("double")).alias(f"mean_{name}") for name in MEASURES]
-    warehouse.replace(CENTRES, assigned.groupBy("cluster_no").agg(F.count("*").alias("size"), centre.alias("centre"), *means))
+    summary = assigned.groupBy("cluster_no").agg(F.count("*").alias("size"), centre.alias("centre"), *means)
+    warehouse.replace(CENTRES, summary)
     return assigned.drop("point")

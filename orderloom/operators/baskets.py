@@ -10,9 +10,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup, shuffle_partitions
+from orderloom.operators.joins import lookup
 from orderloom.operators.selection import first_n_per_group
 from orderloom.runtime.scratch import materialize, materialize_counted
+from orderloom.runtime.sizing import shuffle_partitions
 
 TILE_ITEMS = 256
 
@@ -70,7 +71,7 @@ def _meetings(members: DataFrame, tile_items: int) -> DataFrame:
     probe = F.col("probe")
     return (
         probes.join(tiles, "basket")
-        .repartition(shuffle_partitions(tiles), "basket", "probe_tile", "tile")
+        .repartition(shuffle_partitions(tiles.sparkSession), "basket", "probe_tile", "tile")
         .select(F.explode("probes").alias("probe"), "active", "passive")
         .select(probe, F.explode(F.concat(F.filter("active", lambda item: item > probe), "passive")).alias("partner"))
         .select(F.least(probe, "partner").alias("item_a"), F.greatest(probe, "partner").alias("item_b"))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup
-from orderloom.runtime.scratch import materialize, materialize_counted
+from orderloom.operators.joins import Salt, lookup
+from orderloom.runtime.scratch import materialize, materialize_counted, materialize_measured
+from orderloom.runtime.sizing import shuffle_partitions
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -16,7 +17,8 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame, other_column: str, keys_like: DataFrame) -> DataFrame:
-    merged = lookup(rows, merges.toDF(column, "_leader"), [column], "left", spread_by=[other_column], keys_like=keys_like)
+    leaders = merges.toDF(column, "_leader")
+    merged = lookup(rows, leaders, [column], "left", spread_by=[other_column], keys_like=keys_like)
     return merged.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
@@ -49,20 +51,34 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
 
     ``edges`` should be stored, and have one row with a ``weight`` per linked pair. The score that
     does not flow along an edge, by damping or from a node without any, goes evenly to all nodes.
+
+    The edges are partitioned once, with those of a hub dealt to several tasks, and then stay in
+    place. An iteration shuffles only scores.
     """
-    outgoing = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("_outgoing"))
-    nodes, size = materialize_counted(nodes.join(outgoing, "node", "left"))
-    unreached = nodes.select("node", "_outgoing", F.lit(0.0).alias("_inflow"))
-    state, even_share = unreached, 1 / max(size, 1)
-    for _ in range(iterations):
-        score = F.col("_inflow") + even_share
-        rates = state.select(F.col("node").alias("source"), (damping * score / F.col("_outgoing")).alias("rate"))
-        flows = lookup(edges, rates, ["source"], spread_by=["target"]).select(
-            F.col("target").alias("node"), F.lit(None), F.col("weight") * F.col("rate")
-        )
-        received = unreached.union(flows).groupBy("node")
-        totals = received.agg(F.max("_outgoing").alias("_outgoing"), F.sum("_inflow").alias("_inflow"))
-        passed_on = Observation()
-        state = materialize(totals.observe(passed_on, F.zeroifnull(F.sum("_inflow")).alias("score")))
-        even_share = (1 - passed_on.get["score"]) / max(size, 1)
-    return nodes.drop("_outgoing").join(state.select("node", (F.col("_inflow") + even_share).alias("score")), "node")
+    nodes, size = materialize_counted(nodes)
+    salt = Salt.for_keys(edges, ["source"])
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    # An empty loop on every node keeps those that nothing links to among the scores.
+    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0).alias("weight"))
+    links = (
+        salt.deal(edges.unionByName(loops), ["target"])
+        .repartition(shuffle_partitions(edges.sparkSession), *salt.keys)
+        .join(salt.copy(outgoing), salt.keys, "left")
+        .select(*salt.keys, "target", F.zeroifnull(damping * F.try_divide("weight", "outgoing")).alias("share"))
+        .persist()
+    )
+    inflows, even_share = nodes.select(F.col("node").alias("source"), F.lit(0.0).alias("inflow")), 1 / max(size, 1)
+    try:
+        for _ in range(iterations):
+            flow = F.col("share") * (F.col("inflow") + even_share)
+            received = (
+                links.join(salt.copy(inflows).hint("shuffle_hash"), salt.keys)
+                .groupBy(F.col("target").alias("source"))
+                .agg(F.sum(flow).alias("inflow"))
+            )
+            inflows, passed_on = materialize_measured(received, F.zeroifnull(F.sum("inflow")))
+            even_share = (1 - passed_on) / max(size, 1)
+    finally:
+        links.unpersist()
+    scores = inflows.select(F.col("source").alias("node"), (F.col("inflow") + even_share).alias("score"))
+    return nodes.join(scores, "node")

@@ -3,28 +3,20 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.runtime.sizing import is_small, shuffle_partitions
+
 SAMPLED_ROWS_PER_PARTITION = 1000
 # A key is hot from this share of a shuffle partition's fair load, and is cut into pieces this big.
 HOT_LOAD = 0.5
 PIECE_LOAD = 0.125
 
-_SALT = "_salt"
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions into which the session shuffles."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+_PIECE = "_piece"
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,26 +26,49 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def hot_key_pieces(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """The hashes of the hot keys of ``rows``, each with the number of pieces to cut it into.
+@dataclass(frozen=True)
+class Salt:
+    """The hot keys of a join, by their hashes, each with the number of ``pieces`` to cut it into."""
 
-    Only about two keys per shuffle partition can be hot, however large the input. They are found
-    on a sample, which affects the balance of a join and never its result.
-    """
-    row_count = rows.count()
-    if row_count == 0:
-        return {}
-    partitions = shuffle_partitions(rows)
-    fair_load = min(row_count / partitions, SAMPLED_ROWS_PER_PARTITION)
-    sample = rows.select(F.xxhash64(*on).alias("key")).sample(min(1.0, fair_load * partitions / row_count), seed=0)
-    hot = sample.groupBy("key").count().where(F.col("count") > max(HOT_LOAD * fair_load, 1))
-    return {key: min(count, math.ceil(count / (PIECE_LOAD * fair_load))) for key, count in hot.collect()}
+    on: Sequence[str]
+    pieces: Mapping[int, int]
 
+    @classmethod
+    def for_keys(cls, rows: DataFrame, on: Sequence[str]) -> Salt:
+        """Find the hot keys on a sample, which affects the balance of a join and never its result.
 
-def _piece_count(on: Sequence[str], pieces: dict[int, int]) -> Column:
-    key = F.xxhash64(*on)
-    by_key = F.map_from_arrays(F.lit(list(pieces)).cast("array<bigint>"), F.lit(list(pieces.values())))
-    return F.when(key.isin(list(pieces)), by_key[key]).otherwise(1)
+        Only about two keys per shuffle partition can be hot, however large the input.
+        """
+        row_count = rows.count()
+        if row_count == 0:
+            return cls(on, {})
+        partitions = shuffle_partitions(rows.sparkSession)
+        fair_load = min(row_count / partitions, SAMPLED_ROWS_PER_PARTITION)
+        sample = rows.select(F.xxhash64(*on).alias("key")).sample(min(1.0, fair_load * partitions / row_count), seed=0)
+        hot = sample.groupBy("key").count().where(F.col("count") > max(HOT_LOAD * fair_load, 1))
+        return cls(on, {key: min(count, math.ceil(count / (PIECE_LOAD * fair_load))) for key, count in hot.collect()})
+
+    @property
+    def keys(self) -> list[str]:
+        """The columns on which dealt facts meet the copied dimension."""
+        return [*self.on, _PIECE] if self.pieces else list(self.on)
+
+    def deal(self, facts: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Give each fact one piece of its key by a hash, so that a retried task deals the same way."""
+        if not self.pieces:
+            return facts
+        return facts.withColumn(_PIECE, F.pmod(F.xxhash64(*spread_by), self._piece_count()).cast("int"))
+
+    def copy(self, dimension: DataFrame) -> DataFrame:
+        """Repeat each row of a hot key for all its pieces."""
+        if not self.pieces:
+            return dimension
+        return dimension.withColumn(_PIECE, F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
+
+    def _piece_count(self) -> Column:
+        key, hashes = F.xxhash64(*self.on), list(self.pieces)
+        by_key = F.map_from_arrays(F.lit(hashes).cast("array<bigint>"), F.lit(list(self.pieces.values())))
+        return F.when(key.isin(hashes), by_key[key]).otherwise(1)
 
 
 def lookup(
@@ -69,8 +84,7 @@ def lookup(
     """Join facts to a dimension (inner, left, semi or anti), however unevenly they use its keys.
 
     A dimension within the broadcast threshold is broadcast. A larger one is joined by a shuffle in
-    which the facts of each hot key are dealt out by a hash of ``spread_by``, and the dimension's
-    rows for that key are copied to every piece. The hash makes a retried task deal the same way.
+    which the facts of each hot key are dealt out by a hash of ``spread_by``.
 
     Finding the hot keys scans the key columns of ``facts``. Where those are costly to compute, pass
     a stored table with a similar key distribution as ``keys_like``.
@@ -79,15 +93,18 @@ def lookup(
     def join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
         return join_null_safe(left, right, keys, how) if null_safe else left.join(right, list(keys), how)
 
-    if fits_broadcast(dimension):
+    if is_small(dimension):
         return join(facts, F.broadcast(dimension), on)
-    pieces = hot_key_pieces(facts if keys_like is None else keys_like, on)
-    if not pieces:
-        return join(facts, dimension, on)
-    piece_count = _piece_count(on, pieces)
-    dealt = facts.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), piece_count).cast("int"))
-    copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), piece_count - 1)))
-    return join(dealt, copied, [*on, _SALT]).drop(_SALT)
+    salt = Salt.for_keys(facts if keys_like is None else keys_like, on)
+    return join(salt.deal(facts, spread_by), salt.copy(dimension), salt.keys).drop(_PIECE)
+
+
+def narrowed(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Spare a large dimension the shuffle of the rows that a small set of facts does not refer to."""
+    used = facts.select(key)
+    if is_small(dimension) or not is_small(used):
+        return dimension
+    return dimension.join(F.broadcast(used.distinct()), key, "semi")
 
 
 def flag_exists(rows: DataFrame, other: DataFrame, key: str, flag: str) -> DataFrame:

@@ -11,15 +11,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_null_safe
+from orderloom.operators.joins import join_null_safe, lookup
 from orderloom.runtime.scratch import materialize
+from orderloom.runtime.sizing import shuffle_partitions
 
 _SLICE = "_slice"
 _PLACE = "_place"
 _CARRY = "_carry"
+# The lower 33 bits of ``monotonically_increasing_id`` number the rows of a task.
+_IDS_PER_TASK = 2**33
 
 
 @dataclass(frozen=True)
@@ -35,10 +38,9 @@ class Lineup:
         """Line up each group. ``order`` should end in a unique key, since only that can split ties."""
         keys = [*group, *order]
         ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        places = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id() % _IDS_PER_TASK}
         # Range bounds come from a sample, so the slices are stored before anything relies on them.
-        sliced = materialize(
-            ordered.withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
-        )
+        sliced = materialize(ordered.withColumns(places))
         return cls(sliced, sliced, tuple(group))
 
     def rows(self) -> DataFrame:
@@ -51,15 +53,19 @@ class Lineup:
         ``ties`` names the leading order columns; rows that are equal in them do not count as
         earlier than one another.
         """
-        counted = self._sum(name, weight, self._group, earlier_only=True)
-        if not ties:
-            return counted
-        tied = counted._sum("_tied", weight, (*self._group, *ties), earlier_only=True)._extended
-        return replace(self, _extended=tied.withColumn(name, F.col(name) - F.col("_tied")).drop("_tied"))
+        counted = self._sum_ahead(self._extended, name, weight, self._group)
+        if ties:
+            tied = self._sum_ahead(counted, "_tied", weight, (*self._group, *ties))
+            counted = tied.withColumn(name, F.col(name) - F.col("_tied")).drop("_tied")
+        return replace(self, _extended=counted)
 
     def overall(self, name: str, weight: str | None = None) -> Lineup:
         """Add the number of rows in the group, or the sum of their ``weight`` (0 for none)."""
-        return self._sum(name, weight, self._group, earlier_only=False)
+        totals = self._sliced.groupBy(*self._group).agg(F.zeroifnull(_amount(weight)).alias(name))
+        if not self._group:
+            return replace(self, _extended=self._extended.withColumn(name, totals.scalar()))
+        joined = lookup(self._extended, totals, self._group, spread_by=[_PLACE], keys_like=self._sliced, null_safe=True)
+        return replace(self, _extended=joined)
 
     def previous(self, name: str, value: Column) -> Lineup:
         """Add ``value`` of the row before, null for the first row of a group."""
@@ -69,24 +75,20 @@ class Lineup:
         """Add ``value`` of the row after, null for the last row of a group."""
         return self._neighbour(name, value, -F.col(_SLICE), -F.col(_PLACE))
 
-    def _sum(self, name: str, weight: str | None, group: Sequence[str], earlier_only: bool) -> Lineup:
-        amount = F.sum(weight) if weight else F.count("*")
-        slices = Window.partitionBy(*group).orderBy(_SLICE)
-        in_slice = Window.partitionBy(_SLICE, *group).orderBy(_PLACE)
-        carry = F.zeroifnull(F.sum("_part").over(slices.rowsBetween(Window.unboundedPreceding, -1)))
-        if not earlier_only:
-            carry = F.sum("_part").over(Window.partitionBy(*group)) - F.col("_part")
-        # Only a slice's first and last group reach into other slices and can have a carry.
-        carries = (
-            self._sliced.groupBy(_SLICE, *group)
-            .agg(F.zeroifnull(amount).alias("_part"))
-            .select(_SLICE, *group, carry.alias(_CARRY))
-            .where(F.col(_CARRY) != 0)
-        )
-        frame = in_slice.rowsBetween(Window.unboundedPreceding, -1 if earlier_only else Window.unboundedFollowing)
-        joined = join_null_safe(self._extended, F.broadcast(carries), [_SLICE, *group], "left")
-        summed = F.zeroifnull(amount.over(frame)) + F.zeroifnull(_CARRY)
-        return replace(self, _extended=joined.withColumn(name, summed).drop(_CARRY))
+    def _sum_ahead(self, rows: DataFrame, name: str, weight: str | None, group: Sequence[str]) -> DataFrame:
+        within_slice = F.col(_PLACE)
+        if weight or group:
+            rows = _ready_for_window(rows, group)
+            within_slice = F.zeroifnull(_amount(weight).over(_earlier(_PLACE, _SLICE, *group)))
+        joined = join_null_safe(rows, F.broadcast(self._carried_sums(weight, group)), [_SLICE, *group], "left")
+        return joined.withColumn(name, within_slice + F.zeroifnull(_CARRY)).drop(_CARRY)
+
+    def _carried_sums(self, weight: str | None, group: Sequence[str]) -> DataFrame:
+        """What earlier slices hold of a group. Only a group that opens some slice can span several."""
+        openers = self._sliced.where(F.col(_PLACE) == 0).select(*group)
+        spanning = join_null_safe(self._sliced, F.broadcast(openers), group, "semi") if group else self._sliced
+        parts = spanning.groupBy(_SLICE, *group).agg(_amount(weight).alias("_part"))
+        return parts.select(_SLICE, *group, F.sum("_part").over(_earlier(_SLICE, *group)).alias(_CARRY))
 
     def _neighbour(self, name: str, value: Column, slice_order: Column, row_order: Column) -> Lineup:
         group = F.struct(F.lit(True).alias("_all"), *self._group)
@@ -97,7 +99,21 @@ class Lineup:
             .agg(F.max_by(row, row_order).alias("_edge"))
             .select(_SLICE, F.lag("_edge").over(Window.orderBy(slice_order)).alias(_CARRY))
         )
-        neighbour = F.coalesce(F.lag(row).over(Window.partitionBy(_SLICE).orderBy(row_order)), F.col(_CARRY))
-        joined = self._extended.join(F.broadcast(carries), _SLICE, "left").withColumn(_CARRY, neighbour)
-        same_group = F.col(_CARRY)["group"] == group
-        return replace(self, _extended=joined.withColumn(name, F.when(same_group, F.col(_CARRY)["value"])).drop(_CARRY))
+        within_slice = Window.partitionBy(_SLICE, *self._group).orderBy(row_order)
+        carried = F.when(F.col(_CARRY)["group"] == group, F.col(_CARRY)["value"])
+        neighbour = F.when(F.row_number().over(within_slice) == 1, carried).otherwise(F.lag(value).over(within_slice))
+        joined = _ready_for_window(self._extended, self._group).join(F.broadcast(carries), _SLICE, "left")
+        return replace(self, _extended=joined.withColumn(name, neighbour).drop(_CARRY))
+
+
+def _amount(weight: str | None) -> Column:
+    return F.sum(weight) if weight else F.count("*")
+
+
+def _earlier(position: str, *group: str) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _ready_for_window(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Without groups a window covers a whole slice, and hashing would give some tasks several of them."""
+    return rows if group else rows.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)

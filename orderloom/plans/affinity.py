@@ -45,7 +45,8 @@ def purchase_steps(silver: DataFrame) -> DataFrame:
     """For each dated order, its product (``target``) and that of the customer's order before (``source``)."""
     orders = dated(silver).select("customer_id", "order_date", "order_id", "product_id").distinct()
     histories = Lineup.of(orders, ["order_date", "order_id"], ["customer_id"])
-    return histories.previous("source", F.col("product_id")).rows().select("source", F.col("product_id").alias("target"))
+    steps = histories.previous("source", F.col("product_id")).rows()
+    return steps.select("source", F.col("product_id").alias("target"))
 
 
 def next_purchase_rank(silver: DataFrame) -> DataFrame:

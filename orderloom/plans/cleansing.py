@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import parse_day
 from orderloom.operators.ranking import exact_quantile
 from orderloom.operators.selection import first_per_group, nulls_last
+from orderloom.runtime.sizing import is_small
 from orderloom.sources.feeds import ORDERS
 
 DATE_COLUMNS = ("order_date", "shipped_date")
@@ -37,7 +38,7 @@ def median_discount(orders: DataFrame) -> float | None:
 
 
 def order_versions(orders: DataFrame, default_discount: float | None) -> DataFrame:
-    """Every raw row that has keys, with dates parsed and a missing discount filled. Works on streams."""
+    """Every raw row that has keys, with dates parsed and a missing discount filled."""
     default = F.lit(default_discount).cast("double")
     keyed = parse_dates(orders.select(*ORDERS.names).where(has_keys()))
     return keyed.withColumn("discount_pct", F.coalesce(F.nanvl("discount_pct", default), default))
@@ -48,11 +49,17 @@ def version_precedence() -> list[Column]:
     return [F.desc_nulls_last("order_date"), *nulls_last(*TIE_BREAKERS)]
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """The winning version of each order."""
-    return first_per_group(versions, ["order_id"], version_precedence())
+def latest_versions(orders: DataFrame, default_discount: float | None) -> DataFrame:
+    """The winning version of each order.
+
+    Every task passes on only its own winner of an order, so a storm of resent rows is never
+    shuffled. A feed so small that a single task would read it is spread over all cores instead.
+    """
+    if is_small(orders):
+        orders = orders.repartition("order_id")
+    return first_per_group(order_versions(orders, default_discount), ["order_id"], version_precedence())
 
 
 def cleanse_orders(orders: DataFrame) -> DataFrame:
     """One cleansed row per order of a raw order feed."""
-    return latest_versions(order_versions(orders, median_discount(orders)))
+    return latest_versions(orders, median_discount(orders))

@@ -7,43 +7,50 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import order_month_columns
 from orderloom.functions.money import exact_price, paid_units
-from orderloom.operators.joins import flag_exists, lookup
+from orderloom.operators.joins import flag_exists, lookup, narrowed
 from orderloom.plans.cleansing import cleanse_orders
 from orderloom.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feeds
 
 
-def with_return_flag(orders: DataFrame, returns: DataFrame) -> DataFrame:
-    """Add ``is_returned``: whether at least one return names the order."""
-    return flag_exists(orders, returns, "order_id", "is_returned")
-
-
-def with_products(orders: DataFrame, feeds: Feeds) -> DataFrame:
-    """Add the product's columns. An unknown product drops the order and a repeated one repeats it."""
-    products = feeds.products.select(*PRODUCTS.names)
-    return lookup(orders, products, ["product_id"], spread_by=["order_id"], keys_like=feeds.orders)
+def feeds_for(orders: DataFrame, feeds: Feeds) -> Feeds:
+    """The feeds with other orders, such as one delivery, and without rows that these clearly do not need."""
+    return Feeds(
+        orders=orders,
+        customers=narrowed(feeds.customers, orders, "customer_id"),
+        products=narrowed(feeds.products, orders, "product_id"),
+        returns=narrowed(feeds.returns, orders, "order_id"),
+    )
 
 
-def with_customers(orders: DataFrame, feeds: Feeds) -> DataFrame:
-    """Add the customer's columns. An unknown customer drops the order and a repeated one repeats it."""
-    customers = feeds.customers.select(*CUSTOMERS.names)
-    return lookup(orders, customers, ["customer_id"], spread_by=["order_id"], keys_like=feeds.orders)
+def _joined(cleansed: DataFrame, feeds: Feeds, how: str) -> DataFrame:
+    # Returns come first, while the orders are still partitioned by order id.
+    orders = flag_exists(cleansed, feeds.returns, "order_id", "is_returned")
+    for dimension, (key, *details) in ((feeds.products, PRODUCTS.names), (feeds.customers, CUSTOMERS.names)):
+        listed = dimension.select(key, *details, F.lit(True).alias(f"_known_{key}"))
+        orders = lookup(orders, listed, [key], how, spread_by=["order_id"], keys_like=feeds.orders)
+    measures = {
+        "order_revenue": paid_units() * exact_price("unit_price"),
+        "days_to_ship": F.datediff("shipped_date", "order_date"),
+        **order_month_columns(),
+        "is_orphan": F.isnull("_known_product_id") | F.isnull("_known_customer_id"),
+    }
+    passed = [*ORDERS.names, "is_returned", *PRODUCTS.names[1:], *CUSTOMERS.names[1:]]
+    return orders.select(*passed, *[measure.alias(name) for name, measure in measures.items()])
 
 
 def enrich(cleansed: DataFrame, feeds: Feeds) -> DataFrame:
     """The Silver rows of cleansed orders. ``feeds.orders`` serves only to find the hot join keys.
 
+    An unknown product or customer drops an order, and one that is listed twice repeats it.
     Revenue is quantity times catalogue price less the discount, as an exact decimal. It is gross:
     status and returns do not change it.
     """
-    # Returns come first, while the orders are still partitioned by order id.
-    joined = with_customers(with_products(with_return_flag(cleansed, feeds.returns), feeds), feeds)
-    return joined.select(*ORDERS.names, "is_returned", *PRODUCTS.names[1:], *CUSTOMERS.names[1:]).withColumns(
-        {
-            "order_revenue": paid_units() * exact_price("unit_price"),
-            "days_to_ship": F.datediff("shipped_date", "order_date"),
-            **order_month_columns(),
-        }
-    )
+    return _joined(cleansed, feeds, "inner").drop("is_orphan")
+
+
+def enrich_keeping_orphans(cleansed: DataFrame, feeds: Feeds) -> DataFrame:
+    """``enrich``, but the orders that it would drop stay, marked by ``is_orphan``."""
+    return _joined(cleansed, feeds, "left")
 
 
 def enriched_orders(feeds: Feeds) -> DataFrame:

@@ -23,12 +23,16 @@ BUYER_SKETCH_BITS = 12
 MERGE_GROUPS = 256
 
 
+def _fractions(percents: Sequence[int]) -> list[float]:
+    return [percent / 100 for percent in percents]
+
+
 def discount_quantiles(
     orders: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95), rank_error: float = 0.01
 ) -> DataFrame:
     """Observed discounts within ``rank_error`` of each percentile, over raw order rows that have keys."""
     discounts = orders.where(has_keys()).select("discount_pct").dropna()
-    found = discounts.approxQuantile("discount_pct", [percent / 100 for percent in percents], rank_error / QUANTILE_MARGIN)
+    found = discounts.approxQuantile("discount_pct", _fractions(percents), rank_error / QUANTILE_MARGIN)
     quantiles = small_frame(orders.sparkSession, zip_longest(percents, found), "pcent int, discount double")
     return quantiles.select("pcent", discounts.agg(F.count("*")).scalar().alias("value_count"), "discount")
 
@@ -37,7 +41,7 @@ def order_value_quantiles(
     silver: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
 ) -> DataFrame:
     """Observed order values within ``rank_error`` of each percentile, per month and category."""
-    quantiles = F.percentile_approx("value", [percent / 100 for percent in percents], round(QUANTILE_MARGIN / rank_error))
+    quantiles = F.percentile_approx("value", _fractions(percents), round(QUANTILE_MARGIN / rank_error))
     return (
         silver.withColumn("value", F.col("order_revenue").cast("double"))
         .groupBy(*MONTH_COLUMNS, "category")
@@ -52,8 +56,8 @@ def order_value_quantiles(
 def daily_buyer_sketches(silver: DataFrame) -> DataFrame:
     """Per day and category, the number of orders and a HyperLogLog sketch of their buyers."""
     # Ids are hashed first because the sketch would ignore an empty text.
-    sketch = F.hll_sketch_agg(F.xxhash64("customer_id"), BUYER_SKETCH_BITS)
-    return dated(silver).groupBy("order_date", "category").agg(F.count("*").alias("order_count"), sketch.alias("buyers"))
+    sketch = F.hll_sketch_agg(F.xxhash64("customer_id"), BUYER_SKETCH_BITS).alias("buyers")
+    return dated(silver).groupBy("order_date", "category").agg(F.count("*").alias("order_count"), sketch)
 
 
 def buyers_by_period(sketches: DataFrame) -> DataFrame:

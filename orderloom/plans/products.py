@@ -8,18 +8,21 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import MONTH_COLUMNS
+from orderloom.functions.dates import MONTH_COLUMNS, month_start, months_apart
 from orderloom.functions.labels import first_band
 from orderloom.functions.money import cents, exact_price, fraction, paid_units, rounded_ratio, total
 from orderloom.operators.joins import join_null_safe
 from orderloom.operators.lineup import Lineup
 from orderloom.operators.selection import leaders_per_group
 from orderloom.plans.sales import revenue_by
+from orderloom.runtime.scratch import materialize
 
 PRODUCT = ("product_id", "product_name")
 CATEGORY_MONTH = (*MONTH_COLUMNS, "category")
 # The greatest cumulative revenue share of classes A and B. The rest is class C.
 ABC_LIMITS = {"A": Decimal("0.80"), "B": Decimal("0.95")}
+# The greatest variation of monthly demand in classes X and Y. The rest is class Z.
+XYZ_LIMITS = {"X": 0.5, "Y": 1.0}
 
 
 def product_revenue(silver: DataFrame) -> DataFrame:
@@ -56,7 +59,8 @@ def product_performance(silver: DataFrame, top: int = 3, consecutive: bool = Fal
     entries = monthly_product_revenue(silver)
     totals = entries.groupBy(*CATEGORY_MONTH).agg(F.sum("product_revenue").alias("category_monthly_revenue"))
     best_first = [F.desc_nulls_last("product_revenue")]
-    leaders = leaders_per_group(with_monthly_change(entries, consecutive), CATEGORY_MONTH, best_first, top, "category_rank")
+    compared = with_monthly_change(entries, consecutive)
+    leaders = leaders_per_group(compared, CATEGORY_MONTH, best_first, top, "category_rank")
     share = rounded_ratio(F.col("product_revenue") * 100, F.col("category_monthly_revenue"), 2)
     return join_null_safe(leaders, totals, CATEGORY_MONTH).select(
         *entries.columns,
@@ -79,8 +83,31 @@ def abc_classes(silver: DataFrame, limits: Mapping[str, Decimal] = ABC_LIMITS) -
     reached = whole - F.col("weaker")
     # Limits are compared by multiplying, since a quotient would be rounded.
     amounts = {label: F.abs(whole) * F.lit(limit) for label, limit in limits.items()}
-    abc_class = first_band(F.when(whole > 0, reached).when(whole < 0, -reached), amounts, "C")
-    return placed.select(*PRODUCT, "total_revenue", fraction(reached, whole).alias("cum_pct"), abc_class.alias("abc_class"))
+    abc_class = first_band(F.when(whole > 0, reached).when(whole < 0, -reached), amounts, "C").alias("abc_class")
+    return placed.select(*PRODUCT, "total_revenue", fraction(reached, whole).alias("cum_pct"), abc_class)
+
+
+def abc_xyz_classes(silver: DataFrame, limits: Mapping[str, float] = XYZ_LIMITS) -> DataFrame:
+    """Each product's ABC class, and its XYZ class by how steadily it sells, for planning stock.
+
+    ``demand_variation`` is the standard deviation of a product's monthly units divided by their
+    mean. It covers every month from the product's first sale to the shop's latest order, and is
+    null unless the mean is positive.
+    """
+    months = materialize(
+        silver.groupBy(*PRODUCT, month_start("order_date").alias("month_start")).agg(
+            total("order_revenue").alias("order_revenue"), F.sum("quantity").alias("units")
+        )
+    )
+    units = F.when(F.isnotnull("month_start"), F.col("units").cast("decimal(18,0)"))
+    demand = months.groupBy(*PRODUCT).agg(
+        F.min("month_start").alias("first_month"), F.sum(units).alias("units"), F.sum(units * units).alias("squares")
+    )
+    span, sold = months_apart(months.agg(F.max("month_start")).scalar(), "first_month") + 1, F.col("units")
+    variation = F.when(sold > 0, fraction(F.sqrt(span * F.col("squares") - sold * sold), sold))
+    steadiness = demand.select(*PRODUCT, variation.alias("demand_variation"))
+    classed = join_null_safe(abc_classes(months).drop("cum_pct"), steadiness, PRODUCT)
+    return classed.withColumn("xyz_class", first_band(F.col("demand_variation"), limits, "Z"))
 
 
 def pareto_share(silver: DataFrame, top: Decimal = Decimal("0.2")) -> DataFrame:

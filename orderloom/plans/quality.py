@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from orderloom.functions.dates import parse_day
-from orderloom.functions.labels import is_shipped
+from orderloom.functions.labels import all_labels, is_shipped
 from orderloom.functions.text import folded
 from orderloom.operators.joins import flag_exists, lookup
 from orderloom.plans.cleansing import cleanse_orders, has_keys
-from orderloom.runtime.scratch import small_frame
+from orderloom.runtime.scratch import materialize, small_frame
 from orderloom.sources.feeds import Feeds
 
 
@@ -68,8 +68,7 @@ def order_rules() -> dict[str, Column]:
 
 def with_broken_rules(orders: DataFrame) -> DataFrame:
     """Add ``broken_rules``: the names of the rules that a raw order row breaks, empty if it passes."""
-    verdicts = [F.when(is_broken, name) for name, is_broken in order_rules().items()]
-    return orders.withColumn("broken_rules", F.array_compact(F.array(*verdicts)))
+    return orders.withColumn("broken_rules", all_labels(order_rules()))
 
 
 def violations_per_order(checked: DataFrame) -> DataFrame:
@@ -81,8 +80,8 @@ def violations_per_order(checked: DataFrame) -> DataFrame:
 def row_reconciliation(feeds: Feeds) -> DataFrame:
     """One row that accounts for every raw order row: raw rows less four losses plus repeats is Silver."""
     orders = cleanse_orders(feeds.orders)
-    for dimension, key, name in ((feeds.products, "product_id", "products"), (feeds.customers, "customer_id", "customers")):
-        listings = dimension.groupBy(key).agg(F.count("*").alias(name))
+    for name, key in (("products", "product_id"), ("customers", "customer_id")):
+        listings = getattr(feeds, name).groupBy(key).agg(F.count("*").alias(name))
         orders = lookup(orders, listings, [key], "left", spread_by=["order_id"], keys_like=feeds.orders)
     copies = F.col("products") * F.col("customers")
     kept = orders.agg(
@@ -117,7 +116,34 @@ def orphan_ids(feeds: Feeds) -> DataFrame:
     )
 
 
-def _repeats(name: str, dimension: DataFrame, key: str) -> DataFrame:
+def _id_repairs(orders: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Each unknown id in ``orders`` that differs from exactly one known id only in case or outer spaces."""
+    known = dimension.select(key).distinct()
+    spellings = known.groupBy(folded(key).alias("loose")).agg(F.min(key).alias("repaired"), F.count("*").alias("ids"))
+    unknown = orders.select(key).distinct().join(known, key, "anti").withColumn("loose", folded(key))
+    return unknown.join(spellings.where(F.col("ids") == 1), "loose").select(key, "repaired")
+
+
+def with_repaired_ids(orders: DataFrame, feeds: Feeds) -> DataFrame:
+    """Add ``repaired_customer_id`` and ``repaired_product_id``: the known id that a misspelt one must mean.
+
+    They are null where the id is in order, or where no single known id fits.
+    """
+    for key, dimension in (("customer_id", feeds.customers), ("product_id", feeds.products)):
+        repairs = materialize(_id_repairs(feeds.orders, dimension, key).toDF(key, f"repaired_{key}"))
+        orders = lookup(orders, repairs, [key], "left", spread_by=["order_id"], keys_like=feeds.orders)
+    return orders
+
+
+def repairable_orders(feeds: Feeds) -> DataFrame:
+    """The orders that have a misspelt customer or product id, with the ids that they should have."""
+    ids = ["customer_id", "repaired_customer_id", "product_id", "repaired_product_id"]
+    repaired = with_repaired_ids(cleanse_orders(feeds.orders), feeds).dropna("all", subset=ids[1::2])
+    return repaired.select("order_id", "order_date", *ids)
+
+
+def _repeats(name: str, dimension: DataFrame) -> DataFrame:
+    key = f"{name}_id"
     variants = dimension.where(F.isnotnull(key)).groupBy(*dimension.columns).count()
     return (
         variants.groupBy(F.lit(name).alias("dimension"), F.col(key).alias("key_value"))
@@ -128,7 +154,7 @@ def _repeats(name: str, dimension: DataFrame, key: str) -> DataFrame:
 
 def repeated_keys(feeds: Feeds) -> DataFrame:
     """Customer and product ids that are listed more than once, and the orders that they multiply."""
-    repeats = _repeats("customer", feeds.customers, "customer_id").union(_repeats("product", feeds.products, "product_id"))
+    repeats = _repeats("customer", feeds.customers).union(_repeats("product", feeds.products))
     uses = (
         cleanse_orders(feeds.orders)
         .select(F.col("customer_id").alias("customer"), F.col("product_id").alias("product"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import MONTH_COLUMNS, parse_day
-from orderloom.functions.money import exact_price, fraction, rounded_ratio, total
+from orderloom.functions.labels import all_labels, is_shipped
+from orderloom.functions.money import cents, exact_price, fraction, rounded_ratio, total
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranking import with_group_total
 from orderloom.runtime.scratch import materialize
@@ -30,13 +31,18 @@ def category_return_rate(silver: DataFrame) -> DataFrame:
 def net_revenue(silver: DataFrame, returns: DataFrame) -> DataFrame:
     """Revenue less refunds per category and month of the order. A resent return counts once."""
     refunds = _filed_once(returns).groupBy("order_id").agg(F.sum(exact_price("refund_amount")).alias("refund"))
+    # Only returned orders keep their id, so all others are summed before the join and the shuffle.
+    returned_id = F.when(F.col("is_returned"), F.col("order_id")).alias("order_id")
+    sales = silver.groupBy(*MONTH_COLUMNS, "category", returned_id).agg(
+        F.count("*").alias("orders"), total("order_revenue").alias("revenue")
+    )
     return (
-        silver.join(refunds, "order_id", "left")
+        sales.join(refunds, "order_id", "left")
         .groupBy(*MONTH_COLUMNS, "category")
         .agg(
-            F.count("*").alias("order_count"),
-            F.zeroifnull(total("order_revenue")).alias("gross_revenue"),
-            F.zeroifnull(total("refund")).alias("refunds"),
+            F.sum("orders").alias("order_count"),
+            F.zeroifnull(total("revenue")).alias("gross_revenue"),
+            F.zeroifnull(total(F.col("refund") * F.col("orders"))).alias("refunds"),
         )
         .withColumn("net_revenue", F.col("gross_revenue") - F.col("refunds"))
     )
@@ -44,8 +50,8 @@ def net_revenue(silver: DataFrame, returns: DataFrame) -> DataFrame:
 
 def return_reasons(silver: DataFrame, returns: DataFrame) -> DataFrame:
     """Returns per category and reason, their share of the category and the mean days until they came."""
-    orders = silver.where("is_returned").select("order_id", "order_date", "category").distinct()
-    matched = lookup(_filed_once(returns), materialize(orders), ["order_id"], spread_by=RETURNS.names, keys_like=returns)
+    orders = materialize(silver.where("is_returned").select("order_id", "order_date", "category").distinct())
+    matched = lookup(_filed_once(returns), orders, ["order_id"], spread_by=RETURNS.names, keys_like=returns)
     reasons = matched.groupBy("category", "reason_code").agg(
         F.count("*").alias("return_count"),
         F.avg(F.datediff(parse_day("return_date"), "order_date")).alias("avg_days_to_return"),
@@ -57,3 +63,34 @@ def return_reasons(silver: DataFrame, returns: DataFrame) -> DataFrame:
         fraction(F.col("return_count"), F.col("category_returns")).alias("share_of_category"),
         "avg_days_to_return",
     )
+
+
+def refund_exceptions(silver: DataFrame, returns: DataFrame) -> DataFrame:
+    """Returned orders whose refunds look wrong, with one row for each ``finding``, for finance to follow up.
+
+    An order that Silver lists at several prices is measured by the highest.
+    """
+    orders = (
+        silver.where("is_returned")
+        .groupBy("order_id", "order_date", "status")
+        .agg(F.max("order_revenue").alias("order_revenue"))
+    )
+    amount = exact_price("refund_amount")
+    refunds = (
+        _filed_once(returns)
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("return_count"),
+            F.sum(amount).alias("refunded"),
+            F.min(amount).alias("least_refund"),
+            F.min(parse_day("return_date")).alias("first_return_date"),
+        )
+    )
+    findings = {
+        "refund_exceeds_revenue": cents("refunded") > cents("order_revenue"),
+        "negative_refund": F.col("least_refund") < 0,
+        "returned_before_ordered": F.col("first_return_date") < F.col("order_date"),
+        "returned_unshipped": ~is_shipped(),
+    }
+    finding = F.explode(all_labels(findings)).alias("finding")
+    return orders.join(refunds, "order_id").select("order_id", finding, "return_count", "refunded", "order_revenue")

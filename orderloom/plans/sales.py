@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.dates import month_start, months_apart
 from orderloom.functions.labels import first_band
 from orderloom.functions.money import cents, exact_price, exact_rate, fraction, rounded_ratio, total
 from orderloom.operators.calendar import day_range
 from orderloom.plans.enrichment import dated
 
+SALES_DAY = ("order_date", "category")
 # The greatest discount of each band.
 DISCOUNT_BANDS = {"none": Decimal(0), "low": Decimal("0.10"), "medium": Decimal("0.25"), "deep": Decimal(1)}
 
@@ -22,18 +24,49 @@ def revenue_by(silver: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return silver.groupBy(*keys).agg(total("order_revenue").alias(name))
 
 
-def daily_sales(silver: DataFrame) -> DataFrame:
-    """Revenue, orders, units, mean order value and return rate per day and category."""
-    revenue, orders = total("order_revenue"), F.count("*")
-    return silver.groupBy("order_date", "category").agg(
-        cents(revenue).alias("total_revenue"),
+def daily_totals(silver: DataFrame, sign: Column | None = None) -> DataFrame:
+    """The exact sums and counts behind ``daily_sales``. Those of several sets of orders can be added up.
+
+    A ``sign`` of -1 takes an order back out.
+    """
+    amounts = {
+        "orders": F.lit(1),
+        "returned_orders": F.col("is_returned").cast("int"),
+        "units": F.col("quantity").cast("bigint"),
+        "orders_with_units": F.isnotnull("quantity").cast("int"),
+        "revenue": F.col("order_revenue"),
+        "orders_with_revenue": F.isnotnull("order_revenue").cast("int"),
+    }
+    if sign is not None:
+        amounts = {name: F.when(sign < 0, -amount).otherwise(amount) for name, amount in amounts.items()}
+    return added_up(silver.select(*SALES_DAY, *[amount.alias(name) for name, amount in amounts.items()]))
+
+
+def added_up(totals: DataFrame) -> DataFrame:
+    """Rows of ``daily_totals`` folded to one per day and category."""
+    amounts = [name for name in totals.columns if name not in SALES_DAY]
+    sums = [(total(name) if name == "revenue" else F.sum(name)).alias(name) for name in amounts]
+    return totals.groupBy(*SALES_DAY).agg(*sums)
+
+
+def daily_figures(totals: DataFrame) -> DataFrame:
+    """The rounded rows of ``daily_sales`` from ``daily_totals``."""
+    revenue, orders, priced_orders = F.col("revenue"), F.col("orders"), F.col("orders_with_revenue")
+    return totals.select(
+        *SALES_DAY,
+        F.when(priced_orders > 0, cents(revenue)).alias("total_revenue"),
         orders.alias("order_count"),
-        F.sum("quantity").alias("units_sold"),
-        rounded_ratio(revenue, F.count("order_revenue"), 2).alias("avg_order_value"),
-        rounded_ratio(F.count_if("is_returned"), orders, 4).alias("return_rate"),
+        F.when(F.col("orders_with_units") > 0, F.col("units")).alias("units_sold"),
+        rounded_ratio(revenue, priced_orders, 2).alias("avg_order_value"),
+        rounded_ratio(F.col("returned_orders"), orders, 4).alias("return_rate"),
     )
 
 
+def daily_sales(silver: DataFrame) -> DataFrame:
+    """Revenue, orders, units, mean order value and return rate per day and category."""
+    return daily_figures(daily_totals(silver))
+
+
 def trailing_revenue(silver: DataFrame, group: Sequence[str] = (), spans: Sequence[int] = (7, 30)) -> DataFrame:
     """Each group's revenue per day with orders, and over the calendar days ending with that day."""
     daily = revenue_by(silver, [*group, "order_date"], "daily_revenue")
@@ -111,3 +144,38 @@ def discount_bands(silver: DataFrame) -> DataFrame:
         total(F.col("quantity") * discount * exact_price("unit_price")).alias("discount_given"),
         fraction(F.count_if("is_returned"), F.count("*")).alias("return_rate"),
     )
+
+
+def revenue_bridge(silver: DataFrame) -> DataFrame:
+    """Split each category's change in revenue since the calendar month before into three causes.
+
+    ``volume_effect`` comes from the number of units, ``mix_effect`` from their mean catalogue
+    price and ``discount_effect`` from the share of that price that was paid. They add up to
+    ``revenue_change``, and are null without a month before that had sales.
+    """
+    before = Window.partitionBy("category").orderBy("month_start")
+    follows_directly = months_apart("month_start", F.lag("month_start").over(before)) == 1
+    measures = {
+        "revenue": total("order_revenue"),
+        "list_value": total(F.col("quantity") * exact_price("unit_price")),
+        "units": F.sum("quantity"),
+    }
+    months = (
+        dated(silver)
+        .where(F.isnotnull("order_revenue"))
+        .groupBy(month_start("order_date").alias("month_start"), "category")
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
+        .withColumns({f"prev_{name}": F.when(follows_directly, F.lag(name).over(before)) for name in measures})
+    )
+    revenue, previous = F.col("revenue"), F.col("prev_revenue")
+    at_new_volume = previous * fraction(F.col("units"), F.col("prev_units"))
+    at_new_mix = previous * fraction(F.col("list_value"), F.col("prev_list_value"))
+    return months.select(
+        "month_start",
+        "category",
+        "revenue",
+        (revenue - previous).alias("revenue_change"),
+        (at_new_volume - previous).alias("volume_effect"),
+        (at_new_mix - at_new_volume).alias("mix_effect"),
+        (revenue - at_new_mix).alias("discount_effect"),
+    )

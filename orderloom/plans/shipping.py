@@ -1,4 +1,4 @@
-"""How long orders wait before they ship."""
+"""How long orders wait before they ship, and which statuses they pass through."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import fraction, total
 from orderloom.operators.calendar import up_to
+from orderloom.operators.selection import first_per_group
+from orderloom.plans.cleansing import median_discount, order_versions, version_precedence
 from orderloom.plans.enrichment import dated
 from orderloom.runtime.scratch import materialize
 
@@ -73,3 +75,24 @@ def open_backlog(silver: DataFrame) -> DataFrame:
         F.explode(F.sequence("day", "until")).alias("trading_day"), "category", "waiting_orders", "waiting_revenue"
     )
     return every_day.join(trading_days, "trading_day", "semi")
+
+
+def status_transitions(orders: DataFrame) -> DataFrame:
+    """How often, and after how many days, an order's status is followed by another in the raw feed.
+
+    An order's status on a day is that of the day's winning version. A move to the same status is
+    a correction of something else.
+    """
+    versions = dated(order_versions(orders, median_discount(orders)))
+    days = first_per_group(versions, ["order_id", "order_date"], version_precedence())
+    history = Window.partitionBy("order_id").orderBy("order_date")
+    moves = days.select(
+        F.lag("status").over(history).alias("from_status"),
+        F.col("status").alias("to_status"),
+        F.datediff("order_date", F.lag("order_date").over(history)).alias("days"),
+    )
+    return (
+        moves.where(F.isnotnull("days"))
+        .groupBy("from_status", "to_status")
+        .agg(F.count("*").alias("move_count"), F.avg("days").alias("avg_days"), F.max("days").alias("max_days"))
+    )

@@ -35,6 +35,12 @@ def bronze_ingest_audit(spark: SparkSession, data_dir: str, warehouse: Warehouse
     return bronze.load_feeds(unpack(csv_lines(spark, data_dir, *FEED_SCHEMAS)), warehouse)
 
 
+def bronze_checked_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load only the CSV files whose headers are in order, and audit what was loaded and held back per feed."""
+    warehouse = warehouse or Warehouse.fresh(spark)
+    return bronze.load_checked_feeds(unpack(csv_lines(spark, data_dir, *FEED_SCHEMAS)), warehouse)
+
+
 def bronze_corrupt_quarantine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The malformed records of all four feeds, set aside with file and reason for their senders to repair."""
     warehouse = warehouse or Warehouse.fresh(spark)

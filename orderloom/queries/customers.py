@@ -12,7 +12,12 @@ from orderloom.sources.feeds import read_input
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five customers with the highest lifetime value, best first."""
-    return with_doubles(customers.top_customers(customers.customer_analytics(silver_rows(spark, data_dir))))
+    return with_doubles(customers.top_customers(silver_rows(spark, data_dir)))
+
+
+def customer_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dated order with the customer's previous order date and the days since."""
+    return customers.purchase_gaps(silver_rows(spark, data_dir))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,11 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(shipping.open_backlog(silver_rows(spark, data_dir)))
 
 
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how fast orders move from one status to the next."""
+    return shipping.status_transitions(read_input(spark, data_dir, "feed_orders"))
+
+
 def category_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each category's orders that came back."""
     return with_doubles(returns.category_return_rate(silver_rows(spark, data_dir)))
@@ -53,3 +58,9 @@ def net_revenue_after_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
 def return_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why and how soon each category's orders come back."""
     return returns.return_reasons(silver_rows(spark, data_dir), read_input(spark, data_dir, "feed_returns"))
+
+
+def refund_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that were refunded too much or a negative amount, or returned unshipped or before they were placed."""
+    filed = read_input(spark, data_dir, "feed_returns")
+    return with_doubles(returns.refund_exceptions(silver_rows(spark, data_dir), filed))

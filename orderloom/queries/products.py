@@ -22,6 +22,11 @@ def abc_product_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> Dat
     return sample_by_key(abc_products(spark, data_dir), products.PRODUCT, probability=0.01, limit=20, seed=seed)
 
 
+def abc_xyz_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products classed both by their share of revenue and by how steadily they sell."""
+    return with_doubles(products.abc_xyz_classes(silver_rows(spark, data_dir)))
+
+
 def pareto_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of revenue that the best-selling fifth of products brings."""
     return with_doubles(products.pareto_share(silver_rows(spark, data_dir)))

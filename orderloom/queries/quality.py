@@ -19,7 +19,8 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_rule_violations(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Quarantine the raw order rows that break a rule, and count them per order and rule."""
     warehouse = warehouse or Warehouse.fresh(spark)
-    return quality.violations_per_order(quarantine_invalid_orders(read_input(spark, data_dir, "feed_orders"), warehouse))
+    invalid = quarantine_invalid_orders(read_input(spark, data_dir, "feed_orders"), warehouse)
+    return quality.violations_per_order(invalid)
 
 
 def silver_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,11 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_ids(read_feeds(spark, data_dir))
 
 
+def repairable_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that Silver loses to wrong case or stray spaces in an id, with the id that each should have."""
+    return quality.repairable_orders(read_feeds(spark, data_dir))
+
+
 def repeated_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer and product ids that are listed more than once, and the orders that they multiply."""
     return quality.repeated_keys(read_feeds(spark, data_dir))

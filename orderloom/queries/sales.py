@@ -38,3 +38,8 @@ def geo_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def discount_band_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What discounts cost, and how units and returns vary with their depth in each category."""
     return with_doubles(sales.discount_bands(silver_rows(spark, data_dir)))
+
+
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's monthly change in revenue came from volume, product mix and discounts."""
+    return with_doubles(sales.revenue_bridge(silver_rows(spark, data_dir)))

@@ -32,6 +32,12 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(target) if entry.isDirectory()]
 
 
+def entry_count(spark: SparkSession, path: str) -> int:
+    """The number of files and folders directly inside a folder; 0 if it is missing."""
+    system, target = resolve(spark, path)
+    return len(system.listStatus(target)) if system.exists(target) else 0
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     system, target = resolve(spark, path)

@@ -6,9 +6,10 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -71,10 +72,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored_in(session_folder(rows.sparkSession, "step"), rows)
 
 
+def materialize_measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """``materialize`` and evaluate an aggregate over all rows in the same pass."""
+    written = Observation()
+    return materialize(rows.observe(written, aggregate.alias("measure"))), written.get["measure"]
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize`` and count the rows in the same pass."""
-    written = Observation()
-    return materialize(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+    return materialize_measured(rows, F.count("*"))
 
 
 @contextmanager

@@ -1,9 +1,14 @@
-"""Scans of a landing folder, which has one subfolder of CSV or JSON-lines files per feed."""
+"""Scans of a landing folder.
+
+A feed's CSV or JSON-lines files lie in a subfolder with its name. A shop that exports each feed
+whole may instead put single files such as ``orders.csv`` directly into the landing folder.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from orderloom.functions.text import csv_field_count
 from orderloom.runtime import filesystem
-from orderloom.runtime.scratch import materialize, small_frame
+from orderloom.runtime.scratch import materialize_measured, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -31,10 +36,6 @@ def _path_part(position: int) -> Column:
     return F.when(encoded.contains("%"), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))).otherwise(encoded)
 
 
-def _folder_name() -> Column:
-    return _path_part(-2)
-
-
 def _file_name() -> Column:
     return _path_part(-1).alias("file_name")
 
@@ -46,6 +47,13 @@ def _existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     return found
 
 
+def feed_path(spark: SparkSession, landing: str, feed: str) -> str:
+    """Where a feed lies: in its subfolder or, if there is none, in its single CSV file."""
+    subfolder, single_file = f"{landing}/{feed}", f"{landing}/{feed}.csv"
+    is_single = filesystem.exists(spark, single_file) and not filesystem.exists(spark, subfolder)
+    return single_file if is_single else subfolder
+
+
 def _with_text(schema: StructType, *names: str) -> StructType:
     return StructType([*schema, *(StructField(name, StringType()) for name in names)])
 
@@ -59,7 +67,7 @@ def list_files(spark: SparkSession, landing: str) -> DataFrame:
     if not _existing(spark, [landing]):
         return small_frame(spark, [], "folder string, file_name string, size_bytes bigint")
     files = spark.read.load(landing, "binaryFile", recursiveFileLookup=True)
-    return files.select(_folder_name().alias("folder"), _file_name(), F.col("length").alias("size_bytes"))
+    return files.select(_path_part(-2).alias("folder"), _file_name(), F.col("length").alias("size_bytes"))
 
 
 def read_typed(spark: SparkSession, path: str, schema: StructType, file_format: str = "csv") -> DataFrame:
@@ -75,6 +83,19 @@ def read_typed(spark: SparkSession, path: str, schema: StructType, file_format:
     return spark.read.load(path, file_format, schema, **TYPED_OPTIONS[file_format]).select("*", _file_name())
 
 
+def read_inferred(spark: SparkSession, path: str, file_format: str = "csv", required: Sequence[str] = ()) -> DataFrame:
+    """Files of one layout under the schema that all their values suggest, for a feed that declares none.
+
+    Raises ``ValueError`` if a ``required`` column is missing, ignoring case.
+    """
+    options = {**CSV_DIALECT, "header": True, "inferSchema": True} if file_format == "csv" else {}
+    records = spark.read.load(path, file_format, **options)
+    found = {name.lower() for name in records.columns}
+    if missing := [name for name in required if name.lower() not in found]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return records
+
+
 def stream_typed(spark: SparkSession, folder: str, schema: StructType, file_format: str = "csv") -> DataFrame:
     """``read_typed`` as a stream of the files that appear anywhere under ``folder``."""
     options = {**TYPED_OPTIONS[file_format], "recursiveFileLookup": "true"}
@@ -87,9 +108,9 @@ class RawCsv:
 
     def __init__(self, spark: SparkSession, landing: str, feeds: Sequence[str]) -> None:
         self._spark = spark
-        self._folders = _existing(spark, [f"{landing}/{feed}" for feed in feeds])
-        self._first_lines = materialize(self._scan_first_lines())
-        self._width = self._first_lines.agg(F.max("width")).first()[0] or 1
+        self._paths = {feed: _existing(spark, [feed_path(spark, landing, feed)]) for feed in feeds}
+        self._first_lines, widest = materialize_measured(self._scan_first_lines(), F.max("width"))
+        self._width = widest or 1
 
     def files(self) -> DataFrame:
         """One row per file: ``feed``, ``file_name``, the ``header`` fields and the ``record_count``."""
@@ -102,8 +123,14 @@ class RawCsv:
     def records(self) -> DataFrame:
         """One row per line after a header: ``feed``, ``file_name`` and the ``fields``, null where empty."""
         schema = self._text_schema()
-        lines = self._spark.read.schema(schema).options(header=True, **CSV_DIALECT).csv(self._folders)
-        return lines.select(_folder_name().alias("feed"), _file_name(), F.array(*schema.names).alias("fields"))
+        reader = self._spark.read.schema(schema).options(header=True, **CSV_DIALECT)
+        return self._scan(reader.csv, F.array(*schema.names).alias("fields"))
+
+    def _scan(self, read: Callable[[list[str]], DataFrame], *columns: Column | str) -> DataFrame:
+        feeds = [
+            read(paths).select(F.lit(feed).alias("feed"), _file_name(), *columns) for feed, paths in self._paths.items()
+        ]
+        return reduce(DataFrame.union, feeds)
 
     def _text_schema(self) -> StructType:
         return _with_text(StructType(), *(f"field_{index}" for index in range(self._width)))
@@ -112,9 +139,7 @@ class RawCsv:
         # A large file is read in several blocks, and the ids rise within each.
         position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
         is_filled = F.col("value").rlike(r"[^\x00-\x20]")
-        lines = self._spark.read.text(self._folders).select(
-            _folder_name().alias("feed"), _file_name(), "value", F.when(is_filled, position).alias("position")
-        )
+        lines = self._scan(self._spark.read.text, "value", F.when(is_filled, position).alias("position"))
         return (
             lines.groupBy("feed", "file_name")
             .agg(

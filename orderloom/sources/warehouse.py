@@ -3,68 +3,37 @@
 from __future__ import annotations
 
 import json
+import random
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.operators.joins import join_null_safe
 from orderloom.runtime import filesystem
 from orderloom.runtime.scratch import new_folder, small_frame
+from orderloom.runtime.sizing import shuffle_partitions
+from orderloom.sources.layout import Layout, united_schema
 
-# What Spark writes in the name of a partition folder for a null value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 DEFINITION_FILE = "_definition.json"
-BUCKET = "bucket"
-BUCKET_COUNT = 16
-
-
-class SchemaConflict(ValueError):
-    """New rows give a stored column another type."""
-
-
-def united_schema(stored: StructType, offered: StructType) -> StructType:
-    """The stored columns in their order, followed by the offered columns that are new."""
-    known = {field.name.lower(): field.dataType.simpleString() for field in stored}
-    conflicts = [
-        f"{field.name} is stored as {known[field.name.lower()]} but offered as {field.dataType.simpleString()}"
-        for field in offered
-        if known.get(field.name.lower()) not in (None, field.dataType.simpleString())
-    ]
-    if conflicts:
-        raise SchemaConflict("; ".join(conflicts))
-    return StructType([*stored, *(field for field in offered if field.name.lower() not in known)]).toNullable()
-
-
-def with_bucket(rows: DataFrame, key: str) -> DataFrame:
-    """Add a partition column for a keyed table that has no date. A key's bucket never changes."""
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(BUCKET_COUNT)).cast("int"))
+# With this table option, an overwriting insert replaces only the partitions for which it has rows.
+_OVERWRITE_BY_PARTITION = "('partitionOverwriteMode' = 'dynamic')"
 
 
 def _padded(rows: DataFrame, schema: StructType) -> DataFrame:
     return small_frame(rows.sparkSession, [], schema).unionByName(rows, allowMissingColumns=True)
 
 
-def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together for few files. Unlike a repartition, this splits huge ones."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
-
-
-def _partition_folder(partition_by: Sequence[str]) -> Column:
-    values = {name: F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)) for name in partition_by}
-    return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), value) for name, value in values.items()])
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """The tables of one database, each in the subfolder of ``location`` that bears its name.
 
     A table's definition is also kept in its folder, so that a session without a metastore finds
-    the tables of an earlier one. Partition columns must be integers or dates. Writes survive the
-    loss of executors, but file tables have no transactions: let one job write a table at a time.
+    the tables of an earlier one. Writes survive the loss of executors, but file tables have no
+    transactions: let one job write a table at a time.
     """
 
     spark: SparkSession
@@ -103,8 +72,7 @@ class Warehouse:
             return True
         if not filesystem.exists(self.spark, self._definition_path(table)):
             return False
-        definition = json.loads(filesystem.read_text(self.spark, self._definition_path(table)))
-        self._register(table, StructType.fromJson(definition["schema"]), definition["partition_by"])
+        self._register(table, *self._definition(table))
         return True
 
     def read(self, table: str) -> DataFrame:
@@ -113,11 +81,6 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.name_of(table))
         return self.spark.table(self.name_of(table))
 
-    def read_partitions(self, table: str, scope: DataFrame) -> DataFrame:
-        """The rows of the partitions that the rows of ``scope`` name. No other file is read."""
-        folder, named = self._partitions(table, scope)
-        return self.read(table).where(folder.isin(named))
-
     def sql(self, statement: str) -> DataFrame:
         """Answer a SQL query in which the tables go by their plain names."""
         for table in filesystem.subfolders(self.spark, self.location):
@@ -132,12 +95,23 @@ class Warehouse:
     def ensure(self, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create the table without rows unless it exists."""
         if not self.has(table):
-            self._save_definition(table, schema, partition_by)
-            self._register(table, schema, partition_by)
+            self.clear(table, schema, partition_by)
+
+    def clear(
+        self, table: str, schema: StructType, partition_by: Sequence[str] = (), bucket_by: str | None = None
+    ) -> None:
+        """Start the table anew without rows. With ``bucket_by`` it has a bucket per shuffle partition."""
+        if self.has(table):
+            self.replace(table, small_frame(self.spark, [], schema), partition_by)
+            self.spark.sql(f"DROP TABLE {self.name_of(table)}")
+        layout = Layout(partition_by, bucket_by, shuffle_partitions(self.spark) if bucket_by else 0)
+        self._save_definition(table, schema, layout)
+        self._register(table, schema, layout)
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table's rows, columns and layout, and return the stored rows."""
-        _clustered(rows, partition_by).write.saveAsTable(
+        layout = Layout(partition_by)
+        layout.arranged(rows).write.saveAsTable(
             self.name_of(table),
             format=self.table_format,
             mode="overwrite",
@@ -145,80 +119,84 @@ class Warehouse:
             path=self.folder_of(table),
             partitionOverwriteMode="static",
         )
-        self._save_definition(table, rows.schema, partition_by)
+        if partition_by:
+            self.spark.sql(f"ALTER TABLE {self.name_of(table)} SET SERDEPROPERTIES {_OVERWRITE_BY_PARTITION}")
+        self._save_definition(table, rows.schema, layout)
         return self.read(table)
 
-    def reload(self, table: str, rows: DataFrame) -> DataFrame:
+    def reload(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table's rows but keep its columns, adding any new ones, and return the stored rows.
 
         A ``SchemaConflict`` is raised before anything is written.
         """
-        if not self.has(table):
-            return self.replace(table, rows)
-        schema = united_schema(self.read(table).schema, rows.schema)
-        return self.replace(table, _padded(rows, schema), self._partition_columns(table))
+        if self.has(table):
+            rows = _padded(rows, united_schema(self.read(table).schema, rows.schema))
+        return self.replace(table, rows, partition_by)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows without touching stored files. New columns are null in the earlier rows."""
+        """Add rows to a table without buckets, touching no stored file. New columns are null in earlier rows."""
         self.ensure(table, rows.schema)
-        stored, partition_by = self.read(table).schema, self._partition_columns(table)
-        added = united_schema(stored, rows.schema)[len(stored) :]
-        if added:
+        stored, layout = self._definition(table)
+        schema = united_schema(stored, rows.schema)
+        if added := schema[len(stored) :]:
             self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD COLUMNS ({added.toDDL()})")
-            stored = self.read(table).schema
-            self._save_definition(table, stored, partition_by)
-        _clustered(_padded(rows, stored), partition_by).write.insertInto(self.name_of(table))
+            self._save_definition(table, schema, layout)
+        # Under the default attempt number, a write also commits the files that a crashed one left behind.
+        own_attempt = {"mapreduce.job.application.attempt.id": random.SystemRandom().randrange(1, 2**31)}
+        writer = layout.arranged(_padded(rows, schema)).write.options(**own_attempt)
+        writer.save(self.folder_of(table), self.table_format, "append", list(layout.partition_by))
+        if layout.partition_by:
+            self.spark.catalog.recoverPartitions(self.name_of(table))
 
-    def replace_partitions(self, table: str, rows: DataFrame, scope: DataFrame) -> None:
-        """Replace the partitions that ``scope`` names by their share of ``rows``, even if that is none.
+    def overwrite_partitions(self, table: str, rows: DataFrame) -> list[str]:
+        """Replace the partitions for which there are ``rows``, and return their folders.
 
         ``rows`` may read from the table: they are written aside and swapped in when complete.
         """
-        folder, named = self._partitions(table, scope)
+        layout, written = self._definition(table)[1], Observation()
+        arranged = layout.arranged(rows.select(*self.read(table).columns))
+        observed = arranged.observe(written, F.collect_set(layout.folder()).alias("folders"))
+        observed.write.insertInto(self.name_of(table), overwrite=True)
+        return written.get["folders"]
+
+    def replace_partitions(self, table: str, rows: DataFrame, scope: DataFrame) -> None:
+        """Replace the partitions that ``scope`` names by their share of ``rows``, even if that is none."""
+        layout = self._definition(table)[1]
+        named = layout.folders_of(scope)
         if not named:
             return
-        partition_by, written = self._partition_columns(table), Observation()
-        replacement = _clustered(rows.where(folder.isin(named)), partition_by)
-        replacement.observe(written, F.collect_set(folder).alias("folders")).write.save(
-            self.folder_of(table), self.table_format, "overwrite", partition_by, partitionOverwriteMode="dynamic"
-        )
-        for emptied in set(named) - set(written.get["folders"]):
-            nothing = rows.drop(*partition_by).limit(0)
-            nothing.write.save(f"{self.folder_of(table)}/{emptied}", self.table_format, "overwrite")
-        self.spark.catalog.recoverPartitions(self.name_of(table))
+        filled = self.overwrite_partitions(table, rows.where(layout.folder().isin(named)))
+        for emptied in set(named) - set(filled):
+            if filesystem.exists(self.spark, folder := f"{self.folder_of(table)}/{emptied}"):
+                rows.drop(*layout.partition_by).limit(0).write.save(folder, self.table_format, "overwrite")
 
     def merge(self, table: str, rows: DataFrame, key: Sequence[str], outdated: DataFrame | None = None) -> None:
         """Remove the stored rows with a key in ``outdated`` and add ``rows``. Repeating this changes nothing.
 
-        ``outdated`` has the key and partition columns, and only its partitions are rewritten. It
-        must name both the old and the new place of every row. By default it is ``rows``, which
-        suits rows that never move between partitions.
+        ``outdated`` has the key and partition columns, and only its partitions are read and
+        rewritten. It must name both the old and the new place of every row. By default it is
+        ``rows``, which suits rows that never move between partitions.
         """
         outdated = rows if outdated is None else outdated
         kept = join_null_safe(self.read(table), outdated.select(*key), key, "anti")
         self.replace_partitions(table, kept.unionByName(rows), outdated)
 
-    def _partition_columns(self, table: str) -> list[str]:
-        return json.loads(filesystem.read_text(self.spark, self._definition_path(table)))["partition_by"]
-
-    def _partitions(self, table: str, scope: DataFrame) -> tuple[Column, list[str]]:
-        partition_by = self._partition_columns(table)
-        folder = _partition_folder(partition_by)
-        return folder, [row[0] for row in scope.select(*partition_by).distinct().select(folder).collect()]
-
     def _definition_path(self, table: str) -> str:
         return f"{self.folder_of(table)}/{DEFINITION_FILE}"
 
-    def _save_definition(self, table: str, schema: StructType, partition_by: Sequence[str]) -> None:
-        definition = {"schema": schema.jsonValue(), "partition_by": list(partition_by)}
+    def _definition(self, table: str) -> tuple[StructType, Layout]:
+        definition = json.loads(filesystem.read_text(self.spark, self._definition_path(table)))
+        return StructType.fromJson(definition.pop("schema")), Layout(**definition)
+
+    def _save_definition(self, table: str, schema: StructType, layout: Layout) -> None:
+        definition = {"schema": schema.jsonValue(), **asdict(layout)}
         filesystem.write_text(self.spark, self._definition_path(table), json.dumps(definition))
 
-    def _register(self, table: str, schema: StructType, partition_by: Sequence[str]) -> None:
-        layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    def _register(self, table: str, schema: StructType, layout: Layout) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({schema.toNullable().toDDL()}) "
-            f"USING {self.table_format} {layout} LOCATION :folder",
+            f"USING {self.table_format} OPTIONS {_OVERWRITE_BY_PARTITION} {layout.clauses()} LOCATION :folder",
             {"folder": self.folder_of(table)},
         )
-        if partition_by:
+        if layout.partition_by:
             self.spark.catalog.recoverPartitions(self.name_of(table))

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.dates import parse_day
 from orderloom.functions.labels import CHURN_DAYS, churn_columns
 from orderloom.plans.cleansing import has_keys
-from orderloom.sources.warehouse import BUCKET, Warehouse, with_bucket
+from orderloom.sources.layout import SHARD, with_shard
+from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.sinks import for_each_batch
 
 ACTIVITY = "customer_activity"
@@ -31,15 +32,17 @@ def track_activity(
 ) -> StreamingQuery:
     """Record activity in ``customer_activity``, folding it to a row per customer every ``compact_every`` batches."""
     day = parse_day("order_date")
-    activity = orders.where(has_keys()).select("customer_id", day.alias("first_order_date"), day.alias("last_order_date"))
+    activity = orders.where(has_keys()).select(
+        "customer_id", day.alias("first_order_date"), day.alias("last_order_date")
+    )
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append(ACTIVITY, with_bucket(_spans(batch), "customer_id"))
+        warehouse.append(ACTIVITY, with_shard(_spans(batch), "customer_id"))
         if (batch_id + 1) % compact_every == 0:
             recorded = warehouse.read(ACTIVITY)
-            warehouse.replace_partitions(ACTIVITY, with_bucket(_spans(recorded), "customer_id"), recorded)
+            warehouse.replace_partitions(ACTIVITY, with_shard(_spans(recorded), "customer_id"), recorded)
 
-    warehouse.ensure(ACTIVITY, with_bucket(activity, "customer_id").schema, [BUCKET])
+    warehouse.ensure(ACTIVITY, with_shard(activity, "customer_id").schema, [SHARD])
     return for_each_batch(activity.dropna(), warehouse, ACTIVITY, record, available_now)
 
 

@@ -1,7 +1,7 @@
 """Writing a stream to a warehouse table exactly once.
 
-A stream's checkpoint lies in the warehouse beside its table, so starting it again on the same
-warehouse resumes it. With ``available_now`` it ends when it has caught up.
+A stream's checkpoint lies in its table's folder. Starting it again on the same warehouse resumes
+it, and replacing the table makes it start over. With ``available_now`` it ends when it has caught up.
 """
 
 from __future__ import annotations
@@ -20,12 +20,18 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
+def checkpoint_folder(warehouse: Warehouse, table: str) -> str:
+    """Where the stream that writes a table records its progress and state."""
+    return f"{warehouse.folder_of(table)}/_checkpoint"
+
+
 def _start(writer: DataStreamWriter, warehouse: Warehouse, table: str, available_now: bool) -> StreamingQuery:
     conf = warehouse.spark.conf
-    writer = writer.option("checkpointLocation", f"{warehouse.location}/_checkpoints/{table}")
+    writer = writer.option("checkpointLocation", checkpoint_folder(warehouse, table))
     # A stream copies the session's settings when it starts. Choices made by the user stand.
     unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
     try:

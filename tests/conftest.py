@@ -8,8 +8,9 @@ from hypothesis import settings as hypothesis_settings
 from pyspark.sql import SparkSession
 
 from orderloom.runtime.session import local_session
+from orderloom.sources.feeds import Feeds, read_feeds
 from orderloom.sources.warehouse import Warehouse
-from tests.shops import SMALL_SHOP, OddShop, write_landing, write_tables
+from tests.shops import SMALL_SHOP, TINY_SHOP, OddShop, write_landing, write_tables
 from tests.support import CLUSTER_LIKE, session_with
 
 hypothesis_settings.register_profile(
@@ -56,3 +57,8 @@ def odd_shop(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def feeds(spark, tmp_path_factory) -> Feeds:
+    return read_feeds(spark, write_tables(tmp_path_factory.mktemp("tiny"), TINY_SHOP))

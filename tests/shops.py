@@ -93,6 +93,25 @@ def order(order_id: str | None, day: str | None, customer: str | None = "c1", pr
     return tuple({**row, **other}.values())
 
 
+def profile(customer: str, segment: str | None = "B2C") -> tuple:
+    """A customer row with little more than an id."""
+    return (customer, "A Buyer", None, None, None, None, None, segment)
+
+
+# A shop with one customer and one product. Its orders are named for what later deliveries do to them.
+TINY_SHOP = {
+    "feed_orders": [
+        order("moves", "2024-01-10"),
+        order("stays", "2024-02-10"),
+        order("leaves", "2024-03-10"),
+        order("enters", "2024-03-11", product="unknown"),
+        order("hidden", "2024-03-12", product="unknown"),
+    ],
+    "feed_customers": [profile("c1")],
+    "feed_products": [("p1", "Tape", "Tools", "Hand", 10.0, 4.0, "s1")],
+}
+
+
 class OddShop:
     """A shop with every flaw at once. One customer, one product and one resent row each hold a third of a table."""
 

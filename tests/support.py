@@ -84,6 +84,10 @@ def table_files(warehouse: Warehouse, table: str) -> set[str]:
     return {str(path.relative_to(folder)) for path in folder.rglob("part-*")}
 
 
+def february_files(warehouse: Warehouse, table: str) -> set[str]:
+    return {file for file in table_files(warehouse, table) if "order_month=2" in file}
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run a DataFrame and return the physical plan that it ended with."""
     rows.collect()

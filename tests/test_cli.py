@@ -14,6 +14,22 @@ def test_refresh_and_then_ask_sql(spark, small_landing, tmp_path, capsys):
     assert "|8     |" in capsys.readouterr().out
 
 
+def test_a_delivery_is_merged_into_refreshed_layers(spark, small_landing, tmp_path, capsys):
+    database = ["--database", "merged_by_hand", "--location", str(tmp_path / "tables")]
+    (tmp_path / "delivery.json").write_text(
+        '{"order_id": "new", "customer_id": "c1", "product_id": "p1", "quantity": 1}'
+    )
+    main(["refresh", small_landing, *database])
+    main(["merge", str(tmp_path / "delivery.json"), "--format", "json", *database])
+    # The new order brings 100 less the median discount of a tenth.
+    assert capsys.readouterr().out.count("|490.0") == 2
+
+
+def test_headers_are_checked_without_a_database(spark, small_landing, capsys):
+    main(["check", small_landing])
+    assert capsys.readouterr().out.count("|ok ") == 4
+
+
 def test_a_query_is_written_to_a_new_folder(spark, empty_shop, tmp_path):
     main(["query", "order_funnel", empty_shop, "--output", str(tmp_path / "funnel")])
     assert rows_of(spark.read.parquet(str(tmp_path / "funnel"))) == [(0, 0, 0, None, None, None)]

@@ -15,7 +15,9 @@ from tests.support import rows_of
 
 
 def applied(spark, expression, values, data_type="string") -> dict:
-    return dict(rows_of(small_frame(spark, zip(values), f"value {data_type}").select("value", expression.alias("result"))))
+    return dict(
+        rows_of(small_frame(spark, zip(values), f"value {data_type}").select("value", expression.alias("result")))
+    )
 
 
 def test_only_real_days_in_the_exact_format_are_parsed(spark):

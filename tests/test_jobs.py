@@ -4,55 +4,15 @@ from __future__ import annotations
 
 import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from orderloom.jobs import bronze, customers, gold, incremental, medallion, silver
 from orderloom.plans.cleansing import cleanse_orders
 from orderloom.runtime.scratch import small_frame
-from orderloom.sources.feeds import INPUT_SCHEMAS, ORDERS, Feeds, read_feeds, read_input
+from orderloom.sources.feeds import INPUT_SCHEMAS, ORDERS, read_input
 from orderloom.sources.warehouse import Warehouse
-from tests.shops import NAN, order, write_tables
-from tests.support import assert_same_rows, local_path, rows_of, table_files
-
-FIRST_ORDERS = [
-    order("moves", "2024-01-10"),
-    order("stays", "2024-02-10"),
-    order("leaves", "2024-03-10"),
-    order("enters", "2024-03-11", product="unknown"),
-    order("hidden", "2024-03-12", product="unknown"),
-]
-DELIVERY = [
-    order("moves", "2024-04-01", quantity=2),
-    order("stays", "2024-02-09", quantity=9),
-    order("leaves", "2024-03-20", customer="unknown"),
-    order("enters", "2024-03-12", discount_pct=None),
-    order("hidden", "2024-03-01"),
-    order("undated", "unknown"),
-]
-MERGED = [("enters", "2024-03-12", 10.0), ("moves", "2024-04-01", 20.0), ("stays", "2024-02-10", 10.0), ("undated", None, 10.0)]
-
-
-def profile(customer: str, segment: str | None = "B2C") -> tuple:
-    return (customer, "A Buyer", None, None, None, None, None, segment)
-
-
-@pytest.fixture(scope="module")
-def feeds(spark, tmp_path_factory) -> Feeds:
-    tables = {
-        "feed_orders": FIRST_ORDERS,
-        "feed_customers": [profile("c1")],
-        "feed_products": [("p1", "Tape", "Tools", "Hand", 10.0, 4.0, "s1")],
-    }
-    return read_feeds(spark, write_tables(tmp_path_factory.mktemp("feeds"), tables))
-
-
-def silver_orders(warehouse: Warehouse) -> list[tuple]:
-    return sorted(rows_of(warehouse.read(silver.SILVER), "order_id", "order_date", "order_revenue"))
-
-
-def february_files(warehouse: Warehouse, *tables: str) -> set[str]:
-    return {file for table in tables for file in table_files(warehouse, table) if "order_month=2" in file}
+from tests.shops import NAN, order, profile
+from tests.support import assert_same_rows, february_files, local_path, rows_of, table_files
 
 
 def test_the_winning_version_does_not_depend_on_row_order(spark):
@@ -75,41 +35,6 @@ def test_without_any_discount_there_is_none_to_fill_in(spark):
     assert rows_of(cleanse_orders(rows), "discount_pct") == [(None,), (None,)]
 
 
-def test_a_delivery_changes_only_its_months_and_only_once(spark, feeds, warehouse):
-    tables = (silver.SILVER, gold.DAILY_SALES.name)
-    gold.DAILY_SALES.build(incremental.first_load(feeds, warehouse), warehouse)
-    untouched = february_files(warehouse, *tables)
-    incremental.merge_delivery(small_frame(spark, DELIVERY, ORDERS), feeds, warehouse)
-    assert silver_orders(warehouse) == MERGED
-    assert_same_rows(rows_of(gold.DAILY_SALES.read(warehouse), "order_date", "total_revenue"), [row[1:] for row in MERGED])
-    assert february_files(warehouse, *tables) == untouched != set()
-
-    merged = [table_files(warehouse, table) for table in tables]
-    incremental.merge_delivery(small_frame(spark, DELIVERY, ORDERS), feeds, warehouse)
-    assert [table_files(warehouse, table) for table in tables] == merged
-
-
-@pytest.mark.parametrize("failing_table", [gold.DAILY_SALES.name, incremental.VERSIONS])
-def test_a_delivery_that_failed_midway_is_completed_by_running_it_again(spark, feeds, warehouse, monkeypatch, failing_table):
-    gold.DAILY_SALES.build(incremental.first_load(feeds, warehouse), warehouse)
-
-    def failing(write):
-        def guarded(self, table, *arguments, **options):
-            if table == failing_table:
-                raise OSError("the cluster is gone")
-            return write(self, table, *arguments, **options)
-
-        return guarded
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Warehouse, "merge", failing(Warehouse.merge))
-        patch.setattr(Warehouse, "append", failing(Warehouse.append))
-        incremental.merge_delivery(small_frame(spark, DELIVERY, ORDERS), feeds, warehouse)
-    incremental.merge_delivery(small_frame(spark, DELIVERY, ORDERS), feeds, warehouse)
-    assert silver_orders(warehouse) == MERGED
-    assert_same_rows(rows_of(gold.DAILY_SALES.read(warehouse), "order_date", "total_revenue"), [row[1:] for row in MERGED])
-
-
 def test_a_backfill_may_empty_its_months_and_spares_the_others(feeds, warehouse):
     silver.build(feeds, warehouse)
     untouched, march = february_files(warehouse, silver.SILVER), silver.latest_months(warehouse, 1)
@@ -172,7 +97,9 @@ def test_edits_can_be_merged_in_any_order_and_again(spark, odd_shop):
 
 
 def test_a_rerun_releases_no_order_twice(spark, feeds, warehouse):
-    orders = small_frame(spark, [order("a", "2024-01-01", "late"), order("b", "2024-01-01", "never"), order("c", None)], ORDERS)
+    orders = small_frame(
+        spark, [order("a", "2024-01-01", "late"), order("b", "2024-01-01", "never"), order("c", None)], ORDERS
+    )
     edits = [(n, datetime.datetime(2024, 1, 5 - n, 23), *profile("late")) for n in range(2)]
     for _ in range(2):
         customers.park_orders(orders, feeds.customers, warehouse)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from orderloom.jobs import bronze
 from orderloom.queries import landing as landing_queries
 from orderloom.runtime.scratch import materialize, small_frame
-from orderloom.sources.landing import RawCsv, list_files, read_typed
+from orderloom.sources.landing import RawCsv, list_files, read_inferred, read_typed
 from orderloom.sources.line_archive import unpack
 from tests.shops import SMALL_SHOP, write_landing
 from tests.support import assert_same_rows, local_path, rows_of, session_with
@@ -42,6 +42,22 @@ def test_a_missing_json_key_is_null_but_a_wrong_type_is_corrupt(spark, tmp_path)
     assert_same_rows(records.drop("file_name"), list(expected.values()))
 
 
+@pytest.mark.parametrize(("file_format", "text"), [("csv", "K,v\na,1\nb,2.5"), ("json", '{"K": "a", "v": 2.5}')])
+def test_an_inferred_schema_must_have_the_required_columns(spark, tmp_path, file_format, text):
+    (tmp_path / "records").write_text(text)
+    assert read_inferred(spark, str(tmp_path), file_format, ["k"]).dtypes == [("K", "string"), ("v", "double")]
+    with pytest.raises(ValueError, match="lacks the columns n"):
+        read_inferred(spark, str(tmp_path), file_format, ["k", "n"])
+
+
+def test_feeds_may_be_single_files_in_the_landing_folder(spark, warehouse, tmp_path):
+    for feed, text in SMALL_SHOP.items():
+        (tmp_path / f"{feed}.csv").write_text(text)
+    counts = {"orders": 13, "customers": 6, "products": 6, "returns": 4}
+    assert dict(rows_of(bronze.load_feeds(str(tmp_path), warehouse), "table_name", "rows_written")) == counts
+    assert dict(rows_of(RawCsv(spark, str(tmp_path), list(counts)).files(), "feed", "record_count")) == counts
+
+
 def test_a_missing_folder_is_reported_and_has_no_files(spark, tmp_path, caplog):
     assert list_files(spark, str(tmp_path / "nowhere")).collect() == []
     assert "nowhere does not exist" in caplog.text

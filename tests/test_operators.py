@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from orderloom.operators.baskets import frequent_pairs, frequent_sets
 from orderloom.operators.calendar import recently_active
 from orderloom.operators.graph import connected_components, page_rank
-from orderloom.operators.joins import hot_key_pieces, join_as_of, lookup
+from orderloom.operators.joins import Salt, join_as_of, lookup, narrowed
 from orderloom.operators.lineup import Lineup
 from orderloom.operators.ranking import exact_quantile, with_group_total, with_tile
 from orderloom.operators.selection import first_n_per_group, leaders_per_group, sample_by_key
 from orderloom.runtime.scratch import materialize, small_frame
-from tests.support import assert_same_rows, executed_plan, rows_of
+from tests.support import assert_same_rows, executed_plan, rows_of, session_with
 
 GROUPED_VALUES = st.lists(
     st.tuples(st.sampled_from([None, "a", "b", "hot", "hot"]), st.none() | st.integers(-3, 3)), max_size=40
@@ -74,11 +74,15 @@ def test_tiles_equal_ntile(cluster, pairs, tiles):
 
 def test_group_totals_treat_null_as_a_group(cluster):
     rows = numbered(cluster, [(None, 1), (None, 2), ("a", None), ("b", 4)])
-    assert sorted(rows_of(with_group_total(rows, ["team"], "value", "sum"), "id", "sum")) == list(enumerate([3, 3, None, 4]))
+    assert sorted(
+        rows_of(with_group_total(rows, ["team"], "value", "sum"), "id", "sum")
+    ) == list(enumerate([3, 3, None, 4]))
 
 
 @pytest.mark.parametrize("max_collected", [1, 100])
-@pytest.mark.parametrize("values", [[], [None, math.nan], [4.0, 1.0, None, 3.0, math.nan, 2.0], [1.0, 5.0, 5.0, 5.0, 9.0]])
+@pytest.mark.parametrize(
+    "values", [[], [None, math.nan], [4.0, 1.0, None, 3.0, math.nan, 2.0], [1.0, 5.0, 5.0, 5.0, 9.0]]
+)
 def test_the_exact_median_is_the_lower_observed_value(cluster, values, max_collected):
     numbers = sorted(value for value in values if value is not None and not math.isnan(value))
     found = exact_quantile(small_frame(cluster, zip(values), "value double"), "value", Fraction(1, 2), max_collected)
@@ -86,19 +90,23 @@ def test_the_exact_median_is_the_lower_observed_value(cluster, values, max_colle
 
 
 def skewed_facts(session):
-    return session.range(6000).withColumn("key", F.when(F.col("id") % 3 == 0, 7).otherwise(F.nullif(F.col("id") % 500, F.lit(1))))
+    return session.range(6000).withColumn(
+        "key", F.when(F.col("id") % 3 == 0, 7).otherwise(F.nullif(F.col("id") % 500, F.lit(1)))
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_equals_a_plain_join(cluster, how):
-    dimension = small_frame(cluster, [(7, "x"), (7, "y"), (2, "z"), (None, "n"), (900, "u")], "key bigint, label string")
+    dimension = small_frame(
+        cluster, [(7, "x"), (7, "y"), (2, "z"), (None, "n"), (900, "u")], "key bigint, label string"
+    )
     facts = skewed_facts(cluster)
     assert_same_rows(lookup(facts, dimension, ["key"], how, spread_by=["id"]), facts.join(dimension, "key", how))
 
 
 def test_a_lookup_deals_a_hot_key_to_several_tasks(cluster):
     facts, dimension = skewed_facts(cluster), cluster.range(500).toDF("key")
-    assert len(hot_key_pieces(facts, ["key"])) == 1
+    assert len(Salt.for_keys(facts, ["key"]).pieces) == 1
     joined = lookup(facts, dimension, ["key"], spread_by=["id"]).withColumn("task", F.spark_partition_id())
     assert len({row.task for row in joined.collect() if row.key == 7}) > 2
 
@@ -109,6 +117,13 @@ def test_a_lookup_broadcasts_only_what_is_small(spark, cluster):
         assert ("BroadcastHashJoin" in executed_plan(joined)) == is_small
 
 
+def test_a_large_dimension_is_cut_down_to_the_keys_of_few_facts(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    dimension, few = session.range(1000).toDF("key"), small_frame(session, [(3,), (3,), (None,), (-1,)], "key bigint")
+    assert rows_of(narrowed(dimension, few, "key")) == [(3,)]
+    assert narrowed(dimension, skewed_facts(session), "key") is dimension
+
+
 def test_an_as_of_join_takes_the_latest_change_up_to_the_day(spark):
     rows = small_frame(spark, [("a", 1), ("a", 2), ("a", 5), ("a", 6), ("b", 9)], "key string, day int")
     changes = small_frame(spark, [("a", 2, "x"), ("a", 4, "y"), ("a", 6, None)], "key string, day int, label string")
@@ -192,8 +207,14 @@ def test_page_rank_equals_plain_iteration(request, session):
         stranded = sum(score for node, score in scores.items() if not outgoing[node])
         scores = {
             node: (0.15 + 0.85 * stranded) / 12
-            + sum(0.85 * scores[source] * weight / outgoing[source] for (source, to), weight in weights.items() if to == node)
+            + sum(
+                0.85 * scores[source] * weight / outgoing[source] for (
+                    source, to
+                ), weight in weights.items() if to == node
+            )
             for node in nodes
         }
-    edges = small_frame(session, [(*edge, weight) for edge, weight in weights.items()], "source int, target int, weight int")
+    edges = small_frame(
+        session, [(*edge, weight) for edge, weight in weights.items()], "source int, target int, weight int"
+    )
     assert_same_rows(page_rank(small_frame(session, zip(nodes), "node int"), edges, iterations=7), list(scores.items()))

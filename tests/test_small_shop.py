@@ -7,7 +7,8 @@ import datetime
 import pytest
 
 from orderloom.jobs import bronze, gold, medallion, silver
-from orderloom.plans import cohorts, conversion, customers, loyalty, products, sales
+from orderloom.plans import cohorts, conversion, customers, loyalty, products, returns, sales
+from orderloom.runtime.scratch import small_frame
 from orderloom.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, rows_of
 
@@ -82,9 +83,40 @@ def test_the_day_and_the_limit_of_the_churn_signal_can_be_chosen(orders):
     assert sorted(rows_of(analytics.where("churn_signal = 'At Risk'"), "customer_id")) == [("c2",), ("c3",)]
 
 
-def test_top_customers_come_best_first(layers):
-    top = customers.top_customers(gold.CUSTOMER_ANALYTICS.read(layers), 3)
+def test_top_customers_come_best_first(layers, orders):
+    top = customers.top_customers(orders, 3)
     assert rows_of(top, "customer_id") == [("c1",), ("c3",), ("c2",)]
+    assert set(rows_of(top)) < set(rows_of(gold.CUSTOMER_ANALYTICS.read(layers)))
+
+
+@pytest.mark.parametrize(
+    ("days", "cadences"),
+    [
+        ({"A": [1, 1, 8, None]}, {"A": 3.5}),
+        ({"A": [None]}, {"A": None}),
+        ({"A": [1, 5], "B": [1, 5]}, {"A": 4.0, "B": 0.0}),
+        ({"B": [1, 3], "A": [9, 10]}, {"B": 2.0, "A": 3.5}),
+    ],
+)
+def test_the_profiles_of_one_customer_share_one_purchase_history(spark, days, cadences):
+    rows = [("c", name, None, day and datetime.date(2024, 1, day), 1) for name in days for day in days[name]]
+    schema = "customer_id string, name string, segment string, order_date date, order_revenue int"
+    value = customers.customer_value(small_frame(spark, rows, schema))
+    assert dict(rows_of(value, "name", "avg_days_between_purchases")) == cadences
+
+
+def test_a_cancelled_order_that_was_refunded_is_an_exception(layers, orders):
+    exceptions = returns.refund_exceptions(orders, bronze.stored_feeds(layers).returns)
+    assert rows_of(exceptions) == [("o4", "returned_unshipped", 1, 18.0, 18.0)]
+
+
+def test_the_causes_of_a_change_in_revenue_add_up_to_it(spark):
+    rows = [(datetime.date(2024, month, 5), "Tools", *sale) for month, *sale in [(1, 2, 10.0, 20), (2, 3, 20.0, 45)]]
+    schema = "order_date date, category string, quantity int, unit_price double, order_revenue int"
+    assert sorted(rows_of(sales.revenue_bridge(small_frame(spark, rows, schema)))) == [
+        ("2024-01-01", "Tools", 20.0, None, None, None, None),
+        ("2024-02-01", "Tools", 45.0, 25.0, 10.0, 30.0, -15.0),
+    ]
 
 
 def test_the_first_tier_takes_the_remainder(orders):
@@ -110,12 +142,21 @@ def test_consecutive_months_give_no_change_across_a_gap(orders):
 def test_products_of_equal_revenue_share_a_class(orders):
     assert_same_rows(
         rows_of(products.abc_classes(orders), "product_id", "cum_pct", "abc_class"),
-        [("p1", 0.725, "A"), ("p2", 0.925, "B"), ("p3", 0.925, "B"), ("p4", 0.97, "C"), ("p6", 0.99, "C"), ("p5", 1.0, "C")],
+        [
+            ("p1", 0.725, "A"),
+            ("p2", 0.925, "B"),
+            ("p3", 0.925, "B"),
+            ("p4", 0.97, "C"),
+            ("p6", 0.99, "C"),
+            ("p5", 1.0, "C"),
+        ],
     )
 
 
 @pytest.mark.parametrize(
-    ("revenues", "classes"), [((80, 15, 5), "ABC"), ((90, 6, 4), "BCC"), ((5, -5, None), "CCC"), ((100, 30, -30), "CCC")]
+    ("revenues", "classes"), [
+        ((80, 15, 5), "ABC"), ((90, 6, 4), "BCC"), ((5, -5, None), "CCC"), ((100, 30, -30), "CCC")
+    ]
 )
 def test_class_limits_are_exact_and_class_a_may_be_empty(spark, revenues, classes):
     sold = spark.createDataFrame(enumerate(revenues), "product_id int, order_revenue int")

@@ -7,10 +7,11 @@ import struct
 
 import pytest
 
-from orderloom.jobs import gold, silver
+from orderloom.jobs.incremental import IncrementalDailySales, IncrementalSilver
 from orderloom.runtime.scratch import small_frame
-from orderloom.sources.feeds import CUSTOMERS, INPUT_SCHEMAS, ORDERS, PRODUCTS, RETURNS, Feeds
+from orderloom.sources.feeds import INPUT_SCHEMAS, ORDERS, RETURNS
 from orderloom.streaming import churn, ingest, orders, returns
+from orderloom.streaming.sinks import checkpoint_folder
 from tests.shops import NAN, SMALL_SHOP, order
 from tests.support import assert_same_rows, local_path, rows_of
 
@@ -34,7 +35,7 @@ def order_source(spark, tmp_path) -> Source:
 
 def forget_last_commit(warehouse, table):
     """Leave the checkpoint as a crash would between writing a batch and recording that."""
-    commits = local_path(f"{warehouse.location}/_checkpoints/{table}/commits")
+    commits = local_path(checkpoint_folder(warehouse, table)) / "commits"
     last = max(commits.glob("[0-9]*"), key=lambda commit: int(commit.name))
     last.unlink()
     (commits / f".{last.name}.crc").unlink(missing_ok=True)
@@ -66,24 +67,25 @@ def test_a_late_row_still_counts_in_its_hour(spark, warehouse, tmp_path):
     assert sorted(rows_of(ingest.hourly_arrivals(warehouse))) == expected
 
 
-def test_superseded_versions_are_taken_back_after_each_batch(spark, order_source, warehouse):
-    feeds = Feeds(
-        order_source.stream,
-        small_frame(spark, [("c1", *[None] * 7)], CUSTOMERS),
-        small_frame(spark, [("p1", "Tape", "Tools", "Hand", 10.0, 4.0, "s1")], PRODUCTS),
-        small_frame(spark, [], RETURNS),
-    )
+@pytest.mark.parametrize(
+    ("kind", "revenue"), [(IncrementalSilver, "order_revenue"), (IncrementalDailySales, "total_revenue")]
+)
+def test_superseded_versions_are_taken_back_after_each_batch(order_source, feeds, warehouse, kind, revenue):
+    table = kind(feeds, warehouse)
+    table.start(default_discount=0.5)
     steps = [
-        ([order("a", "2024-01-10"), order("b", "2024-01-11", discount_pct=None)], [("2024-01-10", 10.0), ("2024-01-11", 5.0)]),
+        (
+            [order("a", "2024-01-10"), order("b", "2024-01-11", discount_pct=None)],
+            [("2024-01-10", 10.0), ("2024-01-11", 5.0)],
+        ),
         ([order("a", "2024-03-01", quantity=2), order("b", "2024-01-12", product="unknown")], [("2024-03-01", 20.0)]),
         ([order("a", "2024-01-10"), order("b", "2024-01-11")], [("2024-03-01", 20.0)]),
     ]
     for batch, expected in steps:
         order_source.send(*batch)
-        orders.maintain_daily_sales(feeds, 0.5, warehouse, available_now=True).awaitTermination()
-        assert sorted(rows_of(gold.DAILY_SALES.read(warehouse), "order_date", "total_revenue")) == expected
-        assert sorted(rows_of(warehouse.read(silver.SILVER), "order_date", "order_revenue")) == expected
-        forget_last_commit(warehouse, silver.SILVER)
+        orders.maintain(table, order_source.stream, available_now=True).awaitTermination()
+        assert sorted(rows_of(table.read(), "order_date", revenue)) == expected
+        forget_last_commit(warehouse, table.name)
 
 
 def test_a_return_waits_for_its_order(spark, order_source, warehouse, tmp_path):
@@ -95,7 +97,9 @@ def test_a_return_waits_for_its_order(spark, order_source, warehouse, tmp_path):
     ]
     for source, row, expected in steps:
         source.send(row)
-        returns.match_returns(order_source.stream, return_source.stream, warehouse, available_now=True).awaitTermination()
+        returns.match_returns(
+            order_source.stream, return_source.stream, warehouse, available_now=True
+        ).awaitTermination()
         assert rows_of(returns.return_matches(warehouse)) == [expected]
 
 
