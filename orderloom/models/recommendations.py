@@ -7,7 +7,7 @@ and never pairs up a customer's whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import fraction
@@ -25,7 +25,8 @@ PURCHASE = ["customer_id", "product_id"]
 PRIOR_STEPS = 10
 # Weaker affinities count as chance. A product's affinities add up to less than 1, so few exceed this.
 MIN_AFFINITY = 0.01
-RANKS_PER_ROW = 1024
+# Popularity ranks are handed out in blocks of this size. Nearly all customers need only the first.
+RANK_BLOCK = 1024
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
@@ -43,26 +44,30 @@ def _neighbours(orders: DataFrame) -> DataFrame:
     return with_group_total(counted, ["source"], "count", "steps")
 
 
-def _affinities(neighbours: DataFrame, popularity: DataFrame) -> DataFrame:
+def _affinities(orders: DataFrame, popularity: DataFrame) -> DataFrame:
     """The share of a ``source`` product's steps that lead to a product beyond what its popularity explains."""
+    repeated = _neighbours(orders).where(F.col("count") > 1)
+    rated = lookup(repeated, popularity, ["product_id"], spread_by=["source"], keys_like=orders)
     by_chance = F.col("steps") * F.col("share")
     affinity = (F.col("count") - 1 - by_chance - 2 * F.sqrt(by_chance)) / (F.col("steps") + PRIOR_STEPS)
-    rated = lookup(neighbours, popularity, ["product_id"], spread_by=["source"]).withColumn("affinity", affinity)
-    return rated.where(F.col("affinity") >= MIN_AFFINITY).select("source", "product_id", "share", "affinity")
+    return rated.where(affinity >= MIN_AFFINITY).select("source", "product_id", "share", affinity.alias("affinity"))
 
 
 def _best_sellers(owned: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
     """For each customer, so many of the most popular products that ``count`` must be new to them."""
-    last_rank, start = F.col("last_rank"), F.col("start")
-    chunk = F.sequence(start, F.least(start + RANKS_PER_ROW - 1, last_rank))
-    ranks = (
-        owned.groupBy("customer_id")
-        .agg((F.count("*") + count - 1).alias("last_rank"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last_rank, F.lit(RANKS_PER_ROW))))
+    needs, last_rank = owned.groupBy("customer_id").agg((F.count("*") + count - 1).alias("last")), F.col("last")
+
+    def ranks(blocks: DataFrame, start: Column) -> DataFrame:
+        block = F.sequence(start, F.least(start + RANK_BLOCK - 1, last_rank))
+        return blocks.select("customer_id", F.explode(block).alias("rank"))
+
+    later_blocks = (
+        needs.where(last_rank >= RANK_BLOCK)
+        .withColumn("start", F.explode(F.sequence(F.lit(RANK_BLOCK), last_rank, F.lit(RANK_BLOCK))))
         .repartition("customer_id", "start")
-        .select("customer_id", F.explode(chunk).alias("rank"))
     )
-    return lookup(ranks, popularity, ["rank"], spread_by=["customer_id"])
+    first = ranks(needs, F.lit(0)).join(F.broadcast(popularity.where(F.col("rank") < RANK_BLOCK)), "rank")
+    return first.unionByName(ranks(later_blocks, F.col("start")).join(popularity, "rank"))
 
 
 def recommend(orders: DataFrame, count: int = 5) -> DataFrame:
@@ -73,7 +78,7 @@ def recommend(orders: DataFrame, count: int = 5) -> DataFrame:
     """
     owned = materialize(orders.select(*PURCHASE).distinct())
     popularity = materialize(_popularity(owned))
-    affinities = materialize(_affinities(_neighbours(orders), popularity))
+    affinities = materialize(_affinities(orders, popularity))
     related = lookup(owned.withColumnRenamed("product_id", "source"), affinities, ["source"], spread_by=["customer_id"])
     # Affinities are added as decimals, so that ties do not depend on the order of addition.
     score = F.max("share") + F.zeroifnull(F.sum(F.col("affinity").cast("decimal(8,7)")))

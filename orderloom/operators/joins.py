@@ -57,18 +57,19 @@ class Salt:
         """Give each fact one piece of its key by a hash, so that a retried task deals the same way."""
         if not self.pieces:
             return facts
-        return facts.withColumn(_PIECE, F.pmod(F.xxhash64(*spread_by), self._piece_count()).cast("int"))
+        return facts.withColumn(_PIECE, F.zeroifnull(F.pmod(F.xxhash64(*spread_by), self._piece_count()).cast("int")))
 
     def copy(self, dimension: DataFrame) -> DataFrame:
         """Repeat each row of a hot key for all its pieces."""
         if not self.pieces:
             return dimension
-        return dimension.withColumn(_PIECE, F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
+        return dimension.withColumn(_PIECE, F.explode(F.sequence(F.lit(0), F.zeroifnull(self._piece_count() - 1))))
 
     def _piece_count(self) -> Column:
+        """Null for a key that is not hot."""
         key, hashes = F.xxhash64(*self.on), list(self.pieces)
         by_key = F.map_from_arrays(F.lit(hashes).cast("array<bigint>"), F.lit(list(self.pieces.values())))
-        return F.when(key.isin(hashes), by_key[key]).otherwise(1)
+        return F.when(key.isin(hashes), by_key[key])
 
 
 def lookup(

@@ -42,8 +42,11 @@ def subcategory_sets(silver: DataFrame, min_buyers: int = 20, min_support: Fract
 
 
 def purchase_steps(silver: DataFrame) -> DataFrame:
-    """For each dated order, its product (``target``) and that of the customer's order before (``source``)."""
-    orders = dated(silver).select("customer_id", "order_date", "order_id", "product_id").distinct()
+    """For each dated row, its product (``target``) and that of the customer's row before (``source``).
+
+    The repeats of an order stand together, so they only add steps from a product to itself.
+    """
+    orders = dated(silver).select("customer_id", "order_date", "order_id", "product_id")
     histories = Lineup.of(orders, ["order_date", "order_id"], ["customer_id"])
     steps = histories.previous("source", F.col("product_id")).rows()
     return steps.select("source", F.col("product_id").alias("target"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import parse_day
 from orderloom.operators.ranking import exact_quantile
 from orderloom.operators.selection import first_per_group, nulls_last
-from orderloom.runtime.sizing import is_small
+from orderloom.runtime.sizing import is_one_split
 from orderloom.sources.feeds import ORDERS
 
 DATE_COLUMNS = ("order_date", "shipped_date")
@@ -55,7 +55,7 @@ def latest_versions(orders: DataFrame, default_discount: float | None) -> DataFr
     Every task passes on only its own winner of an order, so a storm of resent rows is never
     shuffled. A feed so small that a single task would read it is spread over all cores instead.
     """
-    if is_small(orders):
+    if is_one_split(orders):
         orders = orders.repartition("order_id")
     return first_per_group(order_versions(orders, default_discount), ["order_id"], version_precedence())
 

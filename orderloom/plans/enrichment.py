@@ -9,6 +9,7 @@ from orderloom.functions.dates import order_month_columns
 from orderloom.functions.money import exact_price, paid_units
 from orderloom.operators.joins import flag_exists, lookup, narrowed
 from orderloom.plans.cleansing import cleanse_orders
+from orderloom.runtime.sizing import is_small
 from orderloom.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feeds
 
 
@@ -25,9 +26,13 @@ def feeds_for(orders: DataFrame, feeds: Feeds) -> Feeds:
 def _joined(cleansed: DataFrame, feeds: Feeds, how: str) -> DataFrame:
     # Returns come first, while the orders are still partitioned by order id.
     orders = flag_exists(cleansed, feeds.returns, "order_id", "is_returned")
-    for dimension, (key, *details) in ((feeds.products, PRODUCTS.names), (feeds.customers, CUSTOMERS.names)):
-        listed = dimension.select(key, *details, F.lit(True).alias(f"_known_{key}"))
-        orders = lookup(orders, listed, [key], how, spread_by=["order_id"], keys_like=feeds.orders)
+    dimensions = {
+        key: dimension.select(key, *details, F.lit(True).alias(f"_known_{key}"))
+        for dimension, (key, *details) in ((feeds.products, PRODUCTS.names), (feeds.customers, CUSTOMERS.names))
+    }
+    # A catalogue that can be broadcast comes last, so that its columns travel through no shuffle.
+    for key in ("customer_id", "product_id") if is_small(feeds.products) else ("product_id", "customer_id"):
+        orders = lookup(orders, dimensions[key], [key], how, spread_by=["order_id"], keys_like=feeds.orders)
     measures = {
         "order_revenue": paid_units() * exact_price("unit_price"),
         "days_to_ship": F.datediff("shipped_date", "order_date"),

@@ -1,16 +1,17 @@
 """The queries' results stated in DuckDB's SQL, as plainly as possible, to test the Spark jobs against.
 
-A statement reads the input tables as views. If its first line is ``-- uses: a, b``, it may also
+A statement reads the input tables as views. With a line ``-- uses: a, b`` it may also
 read ``parts/a.sql`` and ``parts/b.sql`` like tables. Of two parts with one file name, the first to be
 named stands in for the other, which is how a statement runs the usual steps on other input.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.*)\n", re.MULTILINE)
 
 
 def names() -> set[str]:
@@ -28,10 +29,7 @@ def statement(name: str) -> str:
 
 def _read(path: Path) -> tuple[list[str], str]:
     text = path.read_text(encoding="utf-8")
-    if not text.startswith(_USES):
-        return [], text
-    first_line, _, body = text.partition("\n")
-    return first_line.removeprefix(_USES).replace(",", " ").split(), body
+    return [part for line in _USES.findall(text) for part in line.split(", ")], _USES.sub("", text)
 
 
 def _with_parts(found: dict[str, str], wanted: list[str]) -> dict[str, str]:

@@ -1,10 +1,13 @@
 WITH objects AS (
-    SELECT line_text, CASE WHEN json_valid(line_text) THEN line_text END AS j FROM landing_json WHERE trim(line_text, ' ') <> ''
+    SELECT line_text, CASE WHEN json_valid(line_text) THEN line_text END AS j
+    FROM landing_json
+    WHERE trim(line_text, ' ') <> ''
 )
 SELECT j ->> 'order_id' AS order_id,
        j ->> 'customer_id' AS customer_id,
        j ->> 'product_id' AS product_id,
-       CASE WHEN json_type(j, '$.quantity') IN ('BIGINT', 'UBIGINT') THEN try_cast(j ->> 'quantity' AS INTEGER) END AS quantity,
+       CASE WHEN json_type(j, '$.quantity') IN ('BIGINT', 'UBIGINT')
+            THEN try_cast(j ->> 'quantity' AS INTEGER) END AS quantity,
        j ->> 'order_date' AS order_date,
        j ->> 'status' AS status,
        j ->> 'payment_method' AS payment_method,

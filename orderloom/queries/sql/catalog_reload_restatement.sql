@@ -12,7 +12,8 @@ WITH before AS (
            a.price AS now
     FROM before b FULL JOIN after a ON a.product_id = b.product_id
 ), sold AS (
-    SELECT order_id, product_id, quantity::DECIMAL(19, 0) * (1 - try_cast(discount_pct AS DECIMAL(7, 4))) AS units FROM cleansed
+    SELECT order_id, product_id, quantity::DECIMAL(19, 0) * (1 - try_cast(discount_pct AS DECIMAL(7, 4))) AS units
+    FROM cleansed
 )
 SELECT product_id,
        change_kind,

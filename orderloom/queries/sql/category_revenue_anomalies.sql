@@ -8,5 +8,6 @@ SELECT d.order_date,
        CASE WHEN baseline_days >= 7 AND count(DISTINCT b.total_revenue) > 1
             THEN (d.total_revenue - baseline_mean) / stddev_samp(b.total_revenue) END AS z_score,
        coalesce(abs(z_score) > 3, false) AS is_anomaly
-FROM days d LEFT JOIN days b ON d.category IS NOT DISTINCT FROM b.category AND d.order_date - b.order_date BETWEEN 1 AND 28
+FROM days d
+LEFT JOIN days b ON d.category IS NOT DISTINCT FROM b.category AND d.order_date - b.order_date BETWEEN 1 AND 28
 GROUP BY d.order_date, d.category, d.total_revenue

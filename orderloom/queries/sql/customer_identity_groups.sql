@@ -1,5 +1,6 @@
 WITH RECURSIVE clues AS (
-    SELECT DISTINCT customer_id, unnest([[lower(trim(email, ' '))], [lower(trim(name, ' ')), lower(trim(city, ' '))]]) AS clue
+    SELECT DISTINCT customer_id,
+           unnest([[lower(trim(email, ' '))], [lower(trim(name, ' ')), lower(trim(city, ' '))]]) AS clue
     FROM feed_customers
     WHERE customer_id IS NOT NULL
 ), telling AS (

@@ -1,6 +1,8 @@
 WITH listed AS (
     SELECT * FROM feed_customers
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY name, email, city, state, country, signup_date, segment) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY name, email, city, state, country, signup_date, segment
+    ) = 1
 ), edited AS (
     SELECT * EXCLUDE (change_id, changed_at), changed_at FROM customer_updates
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, change_id DESC) = 1

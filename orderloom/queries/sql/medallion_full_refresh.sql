@@ -1,4 +1,5 @@
--- uses: landed/feed_orders, landed/feed_customers, landed/feed_products, landed/feed_returns, daily_sales, customer_analytics, product_performance
+-- uses: landed/feed_orders, landed/feed_customers, landed/feed_products, landed/feed_returns
+-- uses: daily_sales, customer_analytics, product_performance
 SELECT 'bronze_' || feed AS table_name, count(line_no) AS row_count, NULL::DOUBLE AS revenue_total
 FROM feed_columns LEFT JOIN csv_records USING (feed)
 GROUP BY feed

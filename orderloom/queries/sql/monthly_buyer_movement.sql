@@ -1,9 +1,11 @@
 -- uses: dated
 WITH bought AS (SELECT DISTINCT customer_id, month_start FROM dated), kinds AS (
     SELECT month_start,
-           NOT EXISTS (SELECT 1 FROM bought e WHERE e.customer_id = b.customer_id AND e.month_start < b.month_start) AS is_new,
+           NOT EXISTS (SELECT 1 FROM bought e WHERE e.customer_id = b.customer_id AND e.month_start < b.month_start)
+               AS is_new,
            EXISTS (
-               SELECT 1 FROM bought e WHERE e.customer_id = b.customer_id AND e.month_start = b.month_start - INTERVAL 1 MONTH
+               SELECT 1 FROM bought e
+               WHERE e.customer_id = b.customer_id AND e.month_start = b.month_start - INTERVAL 1 MONTH
            ) AS is_retained
     FROM bought b
 ), lapsed AS (

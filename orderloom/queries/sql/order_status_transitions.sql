@@ -7,7 +7,9 @@ WITH days AS (
         ORDER BY customer_id, product_id, quantity, status, payment_method, discount_pct, shipped_date
     ) = 1
 ), moves AS (
-    SELECT lag(status) OVER history AS from_status, status AS to_status, order_date - lag(order_date) OVER history AS gap
+    SELECT lag(status) OVER history AS from_status,
+           status AS to_status,
+           order_date - lag(order_date) OVER history AS gap
     FROM days
     WINDOW history AS (PARTITION BY order_id ORDER BY order_date)
 )

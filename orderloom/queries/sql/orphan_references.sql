@@ -13,5 +13,6 @@ WITH used AS (
     GROUP BY ALL
 )
 SELECT *,
-       EXISTS (SELECT 1 FROM known k WHERE k.link = m.link AND lower(trim(k.id, ' ')) = lower(trim(m.missing_id, ' '))) AS near_match
+       EXISTS (SELECT 1 FROM known k WHERE k.link = m.link AND lower(trim(k.id, ' ')) = lower(trim(m.missing_id, ' ')))
+           AS near_match
 FROM missing m

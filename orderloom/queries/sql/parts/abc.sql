@@ -8,6 +8,8 @@ SELECT product_id,
             WHEN reached * sign(whole) <= 0.95 * abs(whole) THEN 'B'
             ELSE 'C' END AS abc_class
 FROM (
-    SELECT *, sum(total_revenue) OVER (ORDER BY total_revenue DESC NULLS LAST) AS reached, sum(total_revenue) OVER () AS whole
+    SELECT *,
+           sum(total_revenue) OVER (ORDER BY total_revenue DESC NULLS LAST) AS reached,
+           sum(total_revenue) OVER () AS whole
     FROM (SELECT product_id, product_name, round(sum(order_revenue), 2) AS total_revenue FROM silver GROUP BY ALL)
 )

@@ -4,9 +4,9 @@ SELECT *,
            regexp_extract_all(line_text || ',', '("[^"]*"|[^,]*),', 1),
            lambda field: nullif(regexp_replace(field, '^"(.*)"$', '\1'), '')
        ) AS f,
-       list_transform(f, lambda field: CASE WHEN regexp_full_match(field, '[+-]?\d+') THEN try_cast(field AS INTEGER) END) AS ints,
+       list_transform(f, lambda field: try_cast(regexp_extract(field, '^[+-]?\d+$') AS INTEGER)) AS ints,
        list_transform(
-           f, lambda field: CASE WHEN regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN try_cast(field AS DOUBLE) END
+           f, lambda field: try_cast(regexp_extract(field, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DOUBLE)
        ) AS doubles
 FROM landing_csv
 WHERE trim(line_text, ' ') <> ''

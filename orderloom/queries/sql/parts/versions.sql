@@ -1,7 +1,8 @@
 -- uses: raw_orders
 SELECT * REPLACE (
     CASE WHEN regexp_full_match(order_date, '\d{4}-\d\d-\d\d') THEN try_cast(order_date AS DATE) END AS order_date,
-    CASE WHEN regexp_full_match(shipped_date, '\d{4}-\d\d-\d\d') THEN try_cast(shipped_date AS DATE) END AS shipped_date,
+    CASE WHEN regexp_full_match(shipped_date, '\d{4}-\d\d-\d\d')
+         THEN try_cast(shipped_date AS DATE) END AS shipped_date,
     CASE WHEN NOT isnan(discount_pct) THEN discount_pct ELSE (
         SELECT quantile_disc(f.discount_pct, 0.5)
         FROM feed_orders f

@@ -13,7 +13,8 @@ WITH levels AS (
     FROM tallies
     WINDOW w AS (PARTITION BY factor, outcome)
 ), tests AS (
-    SELECT factor, unnest(['shipped', 'returned']) AS outcome FROM unnest(['payment_method', 'category', 'segment']) AS f (factor)
+    SELECT factor, unnest(['shipped', 'returned']) AS outcome
+    FROM unnest(['payment_method', 'category', 'segment']) AS f (factor)
 )
 SELECT factor,
        outcome,

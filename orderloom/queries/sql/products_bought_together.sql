@@ -1,6 +1,7 @@
 -- uses: silver
 WITH bought AS (
-    SELECT *, count(*) OVER (PARTITION BY product_id) AS buyers FROM (SELECT DISTINCT customer_id, product_id FROM silver)
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS buyers
+    FROM (SELECT DISTINCT customer_id, product_id FROM silver)
 )
 SELECT a.product_id AS product_a,
        b.product_id AS product_b,

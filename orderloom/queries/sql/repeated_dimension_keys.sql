@@ -8,7 +8,11 @@ FROM feed_customers c
 GROUP BY c.customer_id
 HAVING count(c.customer_id) > 1
 UNION ALL
-SELECT 'product', p.product_id, count(*), count(DISTINCT p), (SELECT count(*) FROM cleansed o WHERE o.product_id = p.product_id)
+SELECT 'product',
+       p.product_id,
+       count(*),
+       count(DISTINCT p),
+       (SELECT count(*) FROM cleansed o WHERE o.product_id = p.product_id)
 FROM feed_products p
 GROUP BY p.product_id
 HAVING count(p.product_id) > 1

@@ -1,6 +1,8 @@
 -- uses: dated
 WITH days AS (
-    SELECT order_date, sum(order_revenue) AS revenue, row_number() OVER (ORDER BY order_date) AS n FROM dated GROUP BY order_date
+    SELECT order_date, sum(order_revenue) AS revenue, row_number() OVER (ORDER BY order_date) AS n
+    FROM dated
+    GROUP BY order_date
 )
 SELECT d.order_date,
        any_value(d.revenue)::DOUBLE AS daily_revenue,

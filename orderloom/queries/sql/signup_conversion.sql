@@ -1,6 +1,8 @@
 -- uses: silver
 WITH signups AS (
-    SELECT customer_id, min(CASE WHEN regexp_full_match(signup_date, '\d{4}-\d\d-\d\d') THEN try_cast(signup_date AS DATE) END) AS signup_day
+    SELECT customer_id,
+           min(CASE WHEN regexp_full_match(signup_date, '\d{4}-\d\d-\d\d')
+                    THEN try_cast(signup_date AS DATE) END) AS signup_day
     FROM feed_customers
     WHERE customer_id IS NOT NULL
     GROUP BY customer_id

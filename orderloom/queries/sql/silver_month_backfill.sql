@@ -8,7 +8,8 @@ WITH period AS (
     UNION ALL
     SELECT order_date,
            true,
-           quantity::DECIMAL(19, 0) * try_cast(unit_price AS DECIMAL(14, 4)) * (1 - try_cast(discount_pct AS DECIMAL(7, 4)))
+           quantity::DECIMAL(19, 0) * try_cast(unit_price AS DECIMAL(14, 4))
+               * (1 - try_cast(discount_pct AS DECIMAL(7, 4)))
     FROM cleansed
     JOIN product_reload USING (product_id)
     JOIN feed_customers USING (customer_id)

@@ -1,10 +1,14 @@
 -- uses: daily_sales
 WITH b AS (
-    SELECT date_trunc('month', CASE WHEN regexp_full_match(order_date, '\d{4}-\d\d-\d\d') THEN try_cast(order_date AS DATE) END) AS month, count(*) AS n
+    SELECT date_trunc('month', CASE WHEN regexp_full_match(order_date, '\d{4}-\d\d-\d\d')
+                                    THEN try_cast(order_date AS DATE) END) AS month,
+           count(*) AS n
     FROM feed_orders
     GROUP BY ALL
 ), s AS (
-    SELECT date_trunc('month', order_date) AS month, count(*) AS n, sum(order_revenue) AS revenue FROM silver GROUP BY ALL
+    SELECT date_trunc('month', order_date) AS month, count(*) AS n, sum(order_revenue) AS revenue
+    FROM silver
+    GROUP BY ALL
 ), g AS (
     SELECT date_trunc('month', order_date) AS month, sum(order_count) AS n, sum(total_revenue) AS revenue
     FROM daily_sales

@@ -6,17 +6,27 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Settings that help at any size. The README explains them.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Settings for one machine, where small inputs should still use every core and a local disk lists quickly.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a single-machine session that spreads even small inputs over ``cores`` threads."""
-    defaults = {
-        "spark.driver.memory": "8g",
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.files.openCostInBytes": "256k",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
+    """Start a session with ``cores`` threads on this machine."""
+    defaults = {**RECOMMENDED_SETTINGS, **LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
     builder = SparkSession.builder.appName("orderloom").master(f"local[{cores}]")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()

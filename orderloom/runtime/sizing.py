@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -10,10 +12,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` prints. It comes from file sizes and runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether ``rows`` are within the session's limit for broadcasts."""
+    return estimated_bytes(rows) <= _byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def is_one_split(rows: DataFrame) -> bool:
+    """Whether a scan is too small for Spark to split it among tasks."""
+    return estimated_bytes(rows) <= _byte_setting(rows.sparkSession, "spark.sql.files.openCostInBytes")
+
 
-    This is the figure that ``explain("cost")`` prints. It comes from file sizes and runs no job.
-    """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+def _byte_setting(spark: SparkSession, key: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

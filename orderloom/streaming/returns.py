@@ -22,19 +22,20 @@ def match_returns(
     Both streams fold into one small aggregate per order id. A stream-to-stream join would instead
     keep every row and pair all versions of an order with all its returns.
     """
-    order_events = orders.where(has_keys()).select("order_id", parse_day("order_date").alias("order_date"))
+    order_events = orders.where(has_keys()).select(
+        "order_id", F.lit(False).alias("is_return"), parse_day("order_date").alias("order_date")
+    )
     return_events = returns.where(F.isnotnull("order_id")).select(
-        "order_id", F.struct(parse_day("return_date").alias("day")).alias("filed")
+        "order_id", F.lit(True).alias("is_return"), parse_day("return_date").alias("return_date")
     )
     matches = (
         order_events.unionByName(return_events, allowMissingColumns=True)
         .groupBy("order_id")
         .agg(
-            F.count("filed").alias("return_rows"),
-            F.min("filed.day").alias("first_return_date"),
-            F.bool_or(F.isnull("filed")).alias("order_seen"),
+            F.count_if("is_return").alias("return_rows"),
+            F.min("return_date").alias("first_return_date"),
+            F.bool_or(~F.col("is_return")).alias("order_seen"),
             F.max("order_date").alias("order_date"),
-            F.collect_set("filed").alias("filings"),
         )
         .where(F.col("return_rows") > 0)
         .withColumn("days_to_return", F.datediff("first_return_date", "order_date"))
@@ -42,12 +43,13 @@ def match_returns(
     )
 
     def merge(rows: DataFrame) -> None:
-        # A late return can move an order's row to an earlier month, so all its months are searched.
-        filed = rows.select("order_id", F.explode("filings.day").alias("day"))
-        outdated = filed.withColumn("return_month", month_start("day"))
-        warehouse.merge(MATCHES, rows.drop("filings"), ["order_id"], outdated)
+        stored = warehouse.read(MATCHES)
+        # A further return can move an order's row to an earlier month, so its old month is rewritten too.
+        movable = stored.join(rows.where(F.col("return_rows") > 1), "order_id", "semi")
+        merged = stored.join(rows, "order_id", "anti").unionByName(rows)
+        warehouse.replace_partitions(MATCHES, merged, scope=rows.unionByName(movable))
 
-    warehouse.ensure(MATCHES, matches.drop("filings").schema, ["return_month"])
+    warehouse.ensure(MATCHES, matches.schema, ["return_month"])
     return update_table(matches, warehouse, MATCHES, merge, available_now)
 
 

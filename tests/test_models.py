@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import logging
 from collections import Counter, defaultdict
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import with_doubles
 from orderloom.models import customer_outlook, demand, recommendations, return_risk, segments
 from orderloom.models.holdout import Holdout, model_folder
+from orderloom.runtime.scratch import small_frame
 from orderloom.sources.warehouse import Warehouse
 from tests.support import data_folder, local_path, rows_of, stored_silver
 
@@ -90,6 +92,16 @@ def test_recommendations_are_new_to_each_customer_and_beat_the_best_sellers(silv
     assert quality(warehouse, "recommendations")["hits"] == len(hits) > len(plain)
 
 
+def test_a_customer_who_has_nearly_everything_gets_what_is_left(spark):
+    catalogue = [f"p{number:04d}" for number in range(2 * recommendations.RANK_BLOCK + 10)]
+    bought = {"guest": catalogue[:-2], "reseller": catalogue}
+    day = datetime.date(2024, 1, 1)
+    rows = [(f"{buyer}-{product}", day, buyer, product) for buyer in bought for product in bought[buyer]]
+    orders = small_frame(spark, rows, "order_id string, order_date date, customer_id string, product_id string")
+    recommended = rows_of(recommendations.recommend(orders), *recommendations.PURCHASE)
+    assert sorted(recommended) == [("guest", product) for product in catalogue[-2:]]
+
+
 def test_clusters_are_tight_and_customers_lie_nearest_to_their_own(silver, warehouse):
     customers = frame(segments.behavior_clusters(silver, warehouse))
     logs = np.log1p(customers[list(segments.MEASURES)].clip(lower=0))
