@@ -22,7 +22,9 @@ def first_band(value: Column, upper_limits: Mapping[str, Column | Decimal | floa
 
 def all_labels(conditions: Mapping[str, Column]) -> Column:
     """An array of the labels whose conditions hold."""
-    return F.array_compact(F.array(*[F.when(condition, label) for label, condition in conditions.items()]))
+    # Unlike array_compact, array_remove keeps the conditions in generated code.
+    labels = [F.when(condition, label).otherwise("") for label, condition in conditions.items()]
+    return F.array_remove(F.array(*labels), "")
 
 
 def is_shipped() -> Column:

@@ -31,8 +31,10 @@ def narrowest_type(column: str) -> Column:
         .when(text.try_cast("bigint").isNotNull(), "bigint")
         .otherwise("double")
     )
+    # Most text begins with a letter, which sorts after every digit and sign and needs no pattern.
     return (
-        F.when(text.rlike(INTEGER_PATTERN), integer_type)
+        F.when(text >= "A", "string")
+        .when(text.rlike(INTEGER_PATTERN), integer_type)
         .when(text.rlike(NUMBER_PATTERN), "double")
         .when(parse_day(column).isNotNull(), "date")
         .when(text.isNotNull(), "string")

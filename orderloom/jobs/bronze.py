@@ -84,9 +84,14 @@ def load_checked_feeds(landing: str, warehouse: Warehouse) -> DataFrame:
     return audits.join(losses, "table_name", "left").fillna(0, losses.columns[1:])
 
 
-def stored_feeds(warehouse: Warehouse) -> Feeds:
-    """The four Bronze tables. Corrupt records take part with the fields that they have."""
-    return Feeds(*(warehouse.read(BRONZE_TABLES[feed]).select(*FEED_SCHEMAS[feed].names) for feed in Feeds._fields))
+def stored_feeds(warehouse: Warehouse, keep_corrupt: bool = True) -> Feeds:
+    """The four Bronze tables. By default corrupt records take part with the fields that they have."""
+
+    def records(feed: str) -> DataFrame:
+        stored = warehouse.read(BRONZE_TABLES[feed])
+        return (stored if keep_corrupt else stored.where(F.isnull(CORRUPT_RECORD))).select(*FEED_SCHEMAS[feed].names)
+
+    return Feeds(*map(records, Feeds._fields))
 
 
 def append_delivery(delivery: DataFrame, delivery_no: int, warehouse: Warehouse) -> None:

@@ -33,7 +33,8 @@ def behavior_clusters(silver: DataFrame, warehouse: Warehouse, clusters: int = 5
     points = _with_point(totals.select("customer_id", recency_days(totals), "frequency", "monetary"))
     if count > 1:
         vectors = points.withColumn("features", array_to_vector(F.col("point")))
-        learner = KMeans(predictionCol="cluster_no", k=clusters, maxIter=50, tol=0.01, seed=seed)
+        # The block solver fails where there are fewer distinct points than clusters.
+        learner = KMeans(predictionCol="cluster_no", k=clusters, maxIter=50, tol=0.01, seed=seed, solver="row")
         assigned = materialize(learner.fit(vectors).transform(vectors).drop("features"))
     else:
         assigned = points.withColumn("cluster_no", F.lit(0))

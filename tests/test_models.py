@@ -113,6 +113,14 @@ def test_clusters_are_tight_and_customers_lie_nearest_to_their_own(silver, wareh
     assert dict(rows_of(warehouse.read(segments.CENTRES), "cluster_no", "size")) == Counter(customers.cluster_no)
 
 
+@pytest.mark.parametrize("spends", [[5], [5, 5], [5, 900, 5]])
+def test_fewer_kinds_of_customer_than_clusters_get_one_each(spark, warehouse, spends):
+    rows = [(f"o{n}", f"c{n}", datetime.date(2024, 1, 1), spend) for n, spend in enumerate(spends)]
+    orders = small_frame(spark, rows, "order_id string, customer_id string, order_date date, order_revenue int")
+    found = set(rows_of(segments.behavior_clusters(orders, warehouse), "monetary", "cluster_no"))
+    assert len(found) == len({cluster for _, cluster in found}) == len(set(spends))
+
+
 @pytest.mark.parametrize(
     ("model", "days", "key", "score"),
     [

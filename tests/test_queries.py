@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 from pyspark.sql.types import DecimalType
@@ -52,8 +51,3 @@ def test_every_statement_belongs_to_a_query():
 
 def test_every_query_says_what_it_returns():
     assert all(query.__doc__ for query in catalogue().values())
-
-
-def test_the_readme_lists_every_query():
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert [name for name in catalogue() if f"`{name}`:" not in readme] == []

@@ -34,6 +34,11 @@ def test_a_corrupt_record_is_counted_but_does_not_fail_the_load(small_landing, w
     ]
 
 
+def test_corrupt_records_can_be_kept_out_of_silver(layers):
+    sound = bronze.stored_feeds(layers, keep_corrupt=False).orders
+    assert rows_of(bronze.stored_feeds(layers).orders.exceptAll(sound), "order_id") == [("o8",)]
+
+
 def test_silver_has_the_latest_version_of_each_known_order(orders):
     assert sorted(rows_of(orders, "order_id", "order_revenue", "days_to_ship", "is_returned")) == [
         ("o1", 200.0, 2, False),
