@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.jobs import bronze, gold, medallion
-from orderloom.jobs.incremental import IncrementalDailySales, IncrementalSilver
+from orderloom.jobs import bronze, gold, incremental, medallion
 from orderloom.plans.inspection import check_headers
 from orderloom.queries import catalogue
 from orderloom.runtime.session import local_session
@@ -34,11 +34,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = _warehouse(spark, options)
-    feeds, delivery = bronze.stored_feeds(warehouse), read_typed(spark, options.delivery, ORDERS, options.format)
-    for table in (IncrementalSilver(feeds, warehouse), IncrementalDailySales(feeds, warehouse)):
-        if not table.is_started():
-            table.load()
-        table.merge(delivery)
+    delivery = read_typed(spark, options.delivery, ORDERS, options.format)
+    incremental.merge_delivery(delivery, bronze.stored_feeds(warehouse), warehouse)
     return medallion.measure(warehouse)
 
 
@@ -106,6 +103,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in catalogue().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("orderloom").setLevel(logging.INFO)
     spark = local_session(options.cores) if options.cores else SparkSession.builder.getOrCreate()
     result = options.run(spark, options)
     if options.output:

@@ -60,6 +60,17 @@ def rounded_ratio(part: Column, whole: Column, places: int) -> Column:
     return F.round(F.try_divide(part - remainder, whole), places)
 
 
+def whole_part(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division, which stays exact where a double would not."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def rounded_count_ratio(part: Column, whole: Column, places: int) -> Column:
+    """``rounded_ratio`` of two counts, as a double. It needs no decimals, and is null unless ``whole`` is positive."""
+    scale = 10**places
+    return F.when(whole > 0, whole_part(part.cast("bigint") * (2 * scale) + whole, 2 * whole) / scale)
+
+
 def with_doubles(report: DataFrame) -> DataFrame:
     """A finished report with its decimal columns as doubles."""
     decimals = [field.name for field in report.schema if isinstance(field.dataType, DecimalType)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, narrowed
 from orderloom.operators.selection import first_per_group, nulls_last
 from orderloom.plans.cleansing import cleanse_orders
 from orderloom.runtime.scratch import staged
@@ -38,7 +38,8 @@ def merge_edits(edits: DataFrame, warehouse: Warehouse) -> None:
     newest_first = [F.desc("changed_at"), F.desc("change_id")]
     latest = first_per_group(edits.where(F.isnotnull("customer_id")), ["customer_id"], newest_first)
     edit = F.struct("changed_at", "change_id")
-    current = warehouse.read(MASTER).select("customer_id", edit.alias("stored_edit"), "outcome")
+    stored = warehouse.read(MASTER).select("customer_id", edit.alias("stored_edit"), "outcome")
+    current = narrowed(stored, edits, "customer_id")
     changes = (
         latest.join(current, "customer_id", "left")
         .where(F.isnull("stored_edit") | (edit > F.col("stored_edit")))

@@ -5,6 +5,7 @@ Every finished table is entered in ``refresh_log``, so that a refresh that stopp
 
 from __future__ import annotations
 
+import logging
 import threading
 from functools import reduce
 
@@ -17,6 +18,8 @@ from orderloom.runtime.concurrency import run_together
 from orderloom.runtime.scratch import small_frame
 from orderloom.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 REFRESH_LOG = "refresh_log"
 
 _FEEDS = {table: feed for feed, table in bronze.BRONZE_TABLES.items()}
@@ -93,6 +96,7 @@ def _run(landing: str, warehouse: Warehouse, finished: list[bronze.Audit], stop_
         entry = _build(table, landing, warehouse)
         with log_lock:
             warehouse.append(REFRESH_LOG, small_frame(spark, [entry], bronze.AUDIT_SCHEMA))
+        log.info("stored %d rows in %s", entry.rows_written, table)
 
     warehouse.replace(REFRESH_LOG, small_frame(spark, finished, bronze.AUDIT_SCHEMA))
     for layer in LAYERS:

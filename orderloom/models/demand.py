@@ -24,16 +24,10 @@ def forecast(daily: DataFrame, today: Column, days: int) -> DataFrame:
     decay = 0.5 ** (1 / HALF_LIFE_DAYS)
     age = F.datediff(today, "order_date")
     weekdays = [F.sum(F.when(F.weekday("order_date") == day, F.col("orders")).otherwise(0)) for day in range(7)]
-    categories = daily.groupBy("category").agg(
-        F.sum("orders").alias("orders"),
-        F.sum(F.col("orders") * F.pow(decay, age)).alias("recent_orders"),
-        F.array(*weekdays).alias("by_weekday"),
-    )
-    shop = daily.agg(
-        F.struct(
-            (F.max(age) + 1).alias("days"), F.sum("orders").alias("orders"), F.array(*weekdays).alias("by_weekday")
-        )
-    )
+    counts = [F.sum("orders").alias("orders"), F.array(*weekdays).alias("by_weekday")]
+    recent = F.sum(F.col("orders") * F.pow(decay, age)).alias("recent_orders")
+    categories = daily.groupBy("category").agg(*counts, recent)
+    shop = daily.agg(F.struct(*counts, (F.max(age) + 1).alias("days")))
     # Days without orders count as zero, so the weights of all days form a geometric series.
     level = F.col("recent_orders") * (1 - decay) / (1 - F.pow(decay, "shop.days"))
     weekday = F.weekday("forecast_date")

@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.money import whole_part
 from orderloom.operators.joins import lookup
 from orderloom.operators.lineup import Lineup
 from orderloom.runtime.scratch import materialize
@@ -17,11 +18,6 @@ from orderloom.runtime.scratch import materialize
 MAX_COLLECTED_VALUES = 10_000
 
 
-def whole_part(dividend: Column, divisor: Column | int) -> Column:
-    """Integer division, which stays exact where a double would not."""
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
 def with_tile(
     rows: DataFrame, order: Sequence[Column | str], tiles: int, name: str, group: Sequence[str] = ()
 ) -> DataFrame:

@@ -24,20 +24,20 @@ def feeds_for(orders: DataFrame, feeds: Feeds) -> Feeds:
 
 
 def _joined(cleansed: DataFrame, feeds: Feeds, how: str) -> DataFrame:
-    # Returns come first, while the orders are still partitioned by order id.
+    price = exact_price("unit_price").alias("_price")
+    products = feeds.products.select(*PRODUCTS.names, price, F.lit(True).alias("_known_product"))
+    customers = feeds.customers.select(*CUSTOMERS.names, F.lit(True).alias("_known_customer"))
+    dimensions = [(products, "product_id"), (customers, "customer_id")]
+    # Returns come first, while the orders are still partitioned by order id. A catalogue that can
+    # be broadcast comes last, so that its columns travel through no shuffle.
     orders = flag_exists(cleansed, feeds.returns, "order_id", "is_returned")
-    dimensions = {
-        key: dimension.select(key, *details, F.lit(True).alias(f"_known_{key}"))
-        for dimension, (key, *details) in ((feeds.products, PRODUCTS.names), (feeds.customers, CUSTOMERS.names))
-    }
-    # A catalogue that can be broadcast comes last, so that its columns travel through no shuffle.
-    for key in ("customer_id", "product_id") if is_small(feeds.products) else ("product_id", "customer_id"):
-        orders = lookup(orders, dimensions[key], [key], how, spread_by=["order_id"], keys_like=feeds.orders)
+    for dimension, key in reversed(dimensions) if is_small(products) else dimensions:
+        orders = lookup(orders, dimension, [key], how, spread_by=["order_id"], keys_like=feeds.orders)
     measures = {
-        "order_revenue": paid_units() * exact_price("unit_price"),
+        "order_revenue": paid_units() * F.col("_price"),
         "days_to_ship": F.datediff("shipped_date", "order_date"),
         **order_month_columns(),
-        "is_orphan": F.isnull("_known_product_id") | F.isnull("_known_customer_id"),
+        "is_orphan": F.isnull("_known_product") | F.isnull("_known_customer"),
     }
     passed = [*ORDERS.names, "is_returned", *PRODUCTS.names[1:], *CUSTOMERS.names[1:]]
     return orders.select(*passed, *[measure.alias(name) for name, measure in measures.items()])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import common_type, narrowest_type
 from orderloom.operators.joins import lookup
+from orderloom.runtime.scratch import materialize
 from orderloom.sources.feeds import FEED_SCHEMAS
 from orderloom.sources.landing import RawCsv
 
@@ -23,12 +24,21 @@ def _header_names() -> Column:
     return F.transform("header", lambda name: F.lower(F.coalesce(name, F.lit(""))))
 
 
+def _has_key() -> Column:
+    return F.array_contains(_header_names(), _expected_names()[0]).alias("has_key")
+
+
 def records_by_header(raw: RawCsv, columns: Sequence[str]) -> DataFrame:
-    """All records as text, each column taken from where the record's own file has it, else null."""
-    header = F.col("header")
-    positions = raw.files().select(*FILE, *[F.array_position(header, name).cast("int").alias(name) for name in columns])
-    placed = lookup(raw.records(), positions, FILE, spread_by=["fields"])
-    return placed.select("file_name", *[F.get("fields", F.col(name) - 1).alias(name) for name in columns])
+    """All records as text, each column taken from where the record's own file has it, else null.
+
+    Records are joined only to the files that depart from the order of ``columns``, which are few.
+    """
+    usual = F.lit(list(range(len(columns))))
+    found = F.array(*[F.array_position("header", name).cast("int") - 1 for name in columns])
+    unusual = materialize(raw.files().select(*FILE, found.alias("places")).where(F.col("places") != usual))
+    placed, places = lookup(raw.records(), unusual, FILE, "left", spread_by=["fields"]), F.coalesce("places", usual)
+    fields = [F.get("fields", places[index]).alias(name) for index, name in enumerate(columns)]
+    return placed.select("file_name", *fields)
 
 
 def check_headers(raw: RawCsv) -> DataFrame:
@@ -52,10 +62,14 @@ def check_headers(raw: RawCsv) -> DataFrame:
     )
 
 
+def files_without_key(raw: RawCsv) -> DataFrame:
+    """The files whose header lacks their feed's key column, ignoring case, each with its header."""
+    return raw.files().where(~_has_key()).select(*FILE, "header")
+
+
 def infer_schemas(raw: RawCsv) -> DataFrame:
     """The narrowest type that fits all values of each file's columns, and whether the file has its key."""
-    has_key = F.array_contains(_header_names(), _expected_names()[0])
-    columns = raw.files().select(*FILE, has_key.alias("has_key"), F.posexplode("header").alias("index", "column_name"))
+    columns = raw.files().select(*FILE, _has_key(), F.posexplode("header").alias("index", "column_name"))
     found = (
         raw.records()
         .select(*FILE, F.posexplode("fields").alias("index", "value"))

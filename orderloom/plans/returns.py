@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import MONTH_COLUMNS, parse_day
 from orderloom.functions.labels import all_labels, is_shipped
-from orderloom.functions.money import cents, exact_price, fraction, rounded_ratio, total
+from orderloom.functions.money import cents, exact_price, fraction, rounded_count_ratio, total
 from orderloom.operators.joins import lookup
 from orderloom.operators.ranking import with_group_total
 from orderloom.runtime.scratch import materialize
@@ -24,7 +24,7 @@ def category_return_rate(silver: DataFrame) -> DataFrame:
     return silver.groupBy("category").agg(
         orders.alias("order_count"),
         returned.alias("returned_orders"),
-        rounded_ratio(returned, orders, 4).alias("return_rate"),
+        rounded_count_ratio(returned, orders, 4).alias("return_rate"),
     )
 
 

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_start, months_apart
 from orderloom.functions.labels import first_band
-from orderloom.functions.money import cents, exact_price, exact_rate, fraction, rounded_ratio, total
+from orderloom.functions.money import (
+    cents,
+    exact_price,
+    exact_rate,
+    fraction,
+    rounded_count_ratio,
+    rounded_ratio,
+    total,
+)
 from orderloom.operators.calendar import day_range
 from orderloom.plans.enrichment import dated
 
@@ -58,7 +66,7 @@ def daily_figures(totals: DataFrame) -> DataFrame:
         orders.alias("order_count"),
         F.when(F.col("orders_with_units") > 0, F.col("units")).alias("units_sold"),
         rounded_ratio(revenue, priced_orders, 2).alias("avg_order_value"),
-        rounded_ratio(F.col("returned_orders"), orders, 4).alias("return_rate"),
+        rounded_count_ratio(F.col("returned_orders"), orders, 4).alias("return_rate"),
     )
 
 

@@ -40,6 +40,12 @@ def landing_header_check(spark: SparkSession, data_dir: str, warehouse: Warehous
     return verdicts
 
 
-def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of every column of every file, from all its values, and whether the file has its key."""
-    return inspection.infer_schemas(_raw_files(spark, data_dir, *FEED_SCHEMAS))
+def landing_schema_inference(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The type of every column of every file, from all its values, and whether the file has its key.
+
+    The files that lack it are stored as ``files_without_key``.
+    """
+    warehouse = warehouse or Warehouse.fresh(spark)
+    raw = _raw_files(spark, data_dir, *FEED_SCHEMAS)
+    warehouse.replace("files_without_key", inspection.files_without_key(raw))
+    return inspection.infer_schemas(raw)

@@ -40,13 +40,18 @@ def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBat
             start = end
 
 
+def _end_to_end(texts: pa.Array) -> pa.Buffer:
+    as_one_list = pa.ListArray.from_arrays([0, len(texts)], texts)
+    return pc.binary_join(as_one_list, pa.scalar("", texts.type))[0].as_buffer()
+
+
 def _write_pieces(pieces_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces = _open_folder(pieces_uri)
     for path, runs in groupby(_runs(batches), itemgetter(0)):
         piece = uuid.uuid4().hex
         with pieces.open_output_stream(piece) as output:
             for _, lines in runs:
-                output.write("".join(f"{line}\n" for line in lines["line_text"].to_pylist()).encode())
+                output.write(_end_to_end(lines["text"]))
                 last_line = lines["line_no"][-1].as_py()
         yield pa.RecordBatch.from_pylist([{"path": path, "last_line": last_line, "piece": piece}])
 
@@ -78,8 +83,9 @@ def unpack(lines: DataFrame) -> str:
     """
     spark = lines.sparkSession
     landing = session_folder(spark, "landing")
+    path, text = F.concat_ws("/", "feed", "file_name"), F.concat("line_text", F.lit("\n"))
     ordered = (
-        lines.select(F.concat_ws("/", "feed", "file_name").alias("path"), "line_no", "line_text")
+        lines.select(path.alias("path"), "line_no", text.alias("text"))
         .repartitionByRange("path", "line_no")
         .sortWithinPartitions("path", "line_no")
     )

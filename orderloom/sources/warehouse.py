@@ -72,7 +72,9 @@ class Warehouse:
             return True
         if not filesystem.exists(self.spark, self._definition_path(table)):
             return False
-        self._register(table, *self._definition(table))
+        schema, layout = self._definition(table)
+        self._register(table, schema, layout)
+        self._discover_files(table, layout)
         return True
 
     def read(self, table: str) -> DataFrame:
@@ -145,8 +147,7 @@ class Warehouse:
         own_attempt = {"mapreduce.job.application.attempt.id": random.SystemRandom().randrange(1, 2**31)}
         writer = layout.arranged(_padded(rows, schema)).write.options(**own_attempt)
         writer.save(self.folder_of(table), self.table_format, "append", list(layout.partition_by))
-        if layout.partition_by:
-            self.spark.catalog.recoverPartitions(self.name_of(table))
+        self._discover_files(table, layout)
 
     def overwrite_partitions(self, table: str, rows: DataFrame) -> list[str]:
         """Replace the partitions for which there are ``rows``, and return their folders.
@@ -169,6 +170,7 @@ class Warehouse:
         for emptied in set(named) - set(filled):
             if filesystem.exists(self.spark, folder := f"{self.folder_of(table)}/{emptied}"):
                 rows.drop(*layout.partition_by).limit(0).write.save(folder, self.table_format, "overwrite")
+                self.spark.catalog.refreshTable(self.name_of(table))
 
     def merge(self, table: str, rows: DataFrame, key: Sequence[str], outdated: DataFrame | None = None) -> None:
         """Remove the stored rows with a key in ``outdated`` and add ``rows``. Repeating this changes nothing.
@@ -198,5 +200,8 @@ class Warehouse:
             f"USING {self.table_format} OPTIONS {_OVERWRITE_BY_PARTITION} {layout.clauses()} LOCATION :folder",
             {"folder": self.folder_of(table)},
         )
+
+    def _discover_files(self, table: str, layout: Layout) -> None:
         if layout.partition_by:
             self.spark.catalog.recoverPartitions(self.name_of(table))
+        self.spark.catalog.refreshTable(self.name_of(table))

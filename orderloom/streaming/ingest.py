@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from orderloom.functions.dates import month_start, parse_day
 from orderloom.jobs.bronze import BRONZE_TABLES
@@ -12,9 +13,10 @@ from orderloom.plans.cleansing import has_keys
 from orderloom.sources.feeds import FEED_SCHEMAS, ORDERS
 from orderloom.sources.landing import CORRUPT_RECORD, stream_typed
 from orderloom.sources.warehouse import Warehouse
-from orderloom.streaming.sinks import append_to_table, update_table
+from orderloom.streaming.sinks import append_to_table, for_each_batch, update_table
 
 MESSAGES = "order_messages"
+BATCH_NO = "batch_no"
 ARRIVALS = "hourly_arrivals"
 
 
@@ -40,12 +42,28 @@ def ingested_order_files(warehouse: Warehouse) -> DataFrame:
 
 
 def drop_redeliveries(updates: DataFrame, warehouse: Warehouse, available_now: bool = False) -> StreamingQuery:
-    """Append each distinct order message to ``order_messages``, however much later a copy arrives."""
-    # State keys are compared bit by bit, so all NaNs and both zeros need one form each.
-    discount = F.nanvl(F.col("discount_pct") + 0.0, F.lit(float("nan")))
-    identity = [name if name != "discount_pct" else "_discount" for name in ORDERS.names]
-    messages = updates.select(*ORDERS.names, discount.alias("_discount")).dropDuplicates(identity).drop("_discount")
-    return append_to_table(messages, warehouse, MESSAGES, available_now)
+    """Add each distinct order message to ``order_messages`` once, however much later a copy arrives.
+
+    ``dropDuplicates`` would shuffle a storm of copies to one task, whereas an aggregate folds them
+    first. In a stream the current timestamp is that of the batch, also when the batch is repeated.
+    A message is therefore new as long as all its rows bear the same one.
+    """
+    batches = (
+        updates.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*ORDERS.names)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    )
+
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        warehouse.overwrite_partitions(MESSAGES, batch.where("is_new").withColumn(BATCH_NO, F.lit(batch_id)))
+
+    warehouse.ensure(MESSAGES, StructType(list(ORDERS)).add(BATCH_NO, "long"), [BATCH_NO])
+    return for_each_batch(batches, warehouse, MESSAGES, add_new, available_now)
+
+
+def order_messages(warehouse: Warehouse) -> DataFrame:
+    """The messages that ``drop_redeliveries`` has passed on."""
+    return warehouse.read(MESSAGES).drop(BATCH_NO)
 
 
 def monitor_lateness(updates: DataFrame, warehouse: Warehouse, available_now: bool = False) -> StreamingQuery:

@@ -111,6 +111,23 @@ TINY_SHOP = {
     "feed_products": [("p1", "Tape", "Tools", "Hand", 10.0, 4.0, "s1")],
 }
 
+# A handful of orders with values at the limits of their types.
+EXTREME_SHOP = {
+    "feed_orders": [
+        order("o1", "1900-01-01", quantity=2**31 - 1, discount_pct=-999.0, shipped_date="2099-12-31"),
+        order("o2", "1582-10-10", quantity=-(2**31)),
+        order("o3", "2024-03-03", "c2", discount_pct=math.inf),
+        order("o4", "2024-03-03", "c2", "dear", quantity=2**31 - 1, discount_pct=-0.0),
+        order("o5", "2024-03-04", "c2", "priceless"),
+    ],
+    "feed_customers": [profile("c1"), profile("c2"), profile("c2", None)],
+    "feed_products": [
+        *TINY_SHOP["feed_products"] * 3,
+        ("dear", "a`b", "x/y=z", "Hand", 9_999_999_999.0, -9_999_999_999.0, "s1"),
+        ("priceless", None, "%", None, math.inf, -math.inf, None),
+    ],
+}
+
 
 class OddShop:
     """A shop with every flaw at once. One customer, one product and one resent row each hold a third of a table."""

@@ -16,9 +16,10 @@ from orderloom.queries.inputs import silver_rows
 from orderloom.runtime.scratch import materialize
 from orderloom.sources.warehouse import Warehouse
 
-# Nothing is small enough to broadcast or to merge into one partition, and the clock has daylight saving.
+# Nothing is small enough to broadcast or to leave to one task, and the clock has daylight saving.
 CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.openCostInBytes": "4k",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "America/New_York",
 }

@@ -33,24 +33,20 @@ def assert_quantile(value: float, values: list[float], quantile: float, rank_err
 def test_discount_quantiles_leave_out_missing_values_and_rows_without_keys(spark):
     chance = random.Random(0)
     discounts = sorted(chance.gauss(0, 1) for _ in range(20_000))
-    ignored = [
-        order("o", None, discount_pct=NAN), order("o", None, discount_pct=None), order(None, None, discount_pct=9.0)
-    ]
+    ignored = [order("o", None, discount_pct=missing) for missing in (NAN, None)]
+    ignored.append(order(None, None, discount_pct=9.0))
     rows = [order("o", None, discount_pct=discount) for discount in discounts] + ignored * 2000
     found = rows_of(estimates.discount_quantiles(small_frame(spark, rows, ORDERS)))
     assert [row[:2] for row in found] == [(percent, 20_000) for percent in (5, 25, 50, 75, 95)]
     for percent, _, discount in found:
         assert_quantile(discount, discounts, percent / 100, 0.01)
-    assert set(
-        rows_of(estimates.discount_quantiles(small_frame(spark, ignored, ORDERS)), "value_count", "discount")
-    ) == {(0, None)}
+    without_values = estimates.discount_quantiles(small_frame(spark, ignored, ORDERS))
+    assert set(rows_of(without_values, "value_count", "discount")) == {(0, None)}
 
 
 def test_order_value_quantiles_are_observed_values_near_their_rank(silver):
-    groups = defaultdict(list)
-    for *group, value in rows_of(
-        silver.dropna(subset="order_revenue"), "order_year", "order_month", "category", "order_revenue"
-    ):
+    groups, priced = defaultdict(list), silver.dropna(subset="order_revenue")
+    for *group, value in rows_of(priced, "order_year", "order_month", "category", "order_revenue"):
         groups[tuple(group)].append(value)
     for *group, count, p50, p90, p99 in rows_of(estimates.order_value_quantiles(silver)):
         values = sorted(groups.pop(tuple(group)))
@@ -65,9 +61,8 @@ def test_merged_buyer_sketches_are_close_to_the_exact_counts(silver):
     for category, day, customer in rows_of(silver.dropna(subset="order_date"), "category", "order_date", "customer_id"):
         for period in (day[:7], day[:4], "all"):
             buyers[category, period].append(customer)
-    for category, period, orders, estimate in rows_of(
-        estimates.buyers_by_period(estimates.daily_buyer_sketches(silver))
-    ):
+    periods = estimates.buyers_by_period(estimates.daily_buyer_sketches(silver))
+    for category, period, orders, estimate in rows_of(periods):
         exact = buyers.pop((category, period))
         assert orders == len(exact)
         assert estimate >= 1 and abs(estimate - len(set(exact))) <= max(0.05 * len(set(exact)), 2)
@@ -101,9 +96,8 @@ def test_heavy_keys_are_found_in_any_row_order(cluster, arrange):
 def test_tier_examples_are_rows_of_their_tier(silver):
     tiers = loyalty.loyalty_tiers(silver)
     examples = loyalty.tier_examples(tiers)
-    assert sorted(rows_of(examples, "loyalty_tier", "example_no")) == sorted(
-        (t, n) for t in loyalty.TIERS for n in range(1, 6)
-    )
+    places = [(tier, number) for tier in loyalty.TIERS for number in range(1, 6)]
+    assert sorted(rows_of(examples, "loyalty_tier", "example_no")) == sorted(places)
     assert len(set(rows_of(examples, *tiers.columns)) & set(rows_of(tiers))) == 20
 
 
@@ -116,9 +110,8 @@ def test_the_product_sample_is_about_a_hundredth_of_the_classed_products(spark):
 
 def test_the_purchase_rank_equals_page_rank_on_successive_orders(spark, odd_shop):
     silver = stored_silver(spark, odd_shop)
-    orders = sorted(
-        set(rows_of(silver.dropna(subset="order_date"), "customer_id", "order_date", "order_id", "product_id"))
-    )
+    dated = silver.dropna(subset="order_date")
+    orders = sorted(set(rows_of(dated, "customer_id", "order_date", "order_id", "product_id")))
     links = Counter((a[3], b[3]) for a, b in zip(orders, orders[1:]) if a[0] == b[0] and a[3] != b[3])
     nodes, incoming, outgoing = {row[3] for row in orders}, Counter(), Counter()
     for (source, target), weight in links.items():
@@ -126,9 +119,8 @@ def test_the_purchase_rank_equals_page_rank_on_successive_orders(spark, odd_shop
         incoming[target] += weight
     scores = dict.fromkeys(nodes, 1 / len(nodes))
     for _ in range(20):
-        received = dict.fromkeys(
-            nodes, (0.15 + 0.85 * sum(scores[node] for node in nodes - set(outgoing))) / len(nodes)
-        )
+        stranded = sum(scores[node] for node in nodes - set(outgoing))
+        received = dict.fromkeys(nodes, (0.15 + 0.85 * stranded) / len(nodes))
         for (source, target), weight in links.items():
             received[target] += 0.85 * scores[source] * weight / outgoing[source]
         scores = received

@@ -8,16 +8,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import months_apart, parse_day
-from orderloom.functions.money import exact_price, rounded_ratio
+from orderloom.functions.money import exact_price, rounded_count_ratio, rounded_ratio
 from orderloom.functions.text import csv_field_count, narrowest_type
 from orderloom.runtime.scratch import small_frame
 from tests.support import rows_of
 
 
 def applied(spark, expression, values, data_type="string") -> dict:
-    return dict(
-        rows_of(small_frame(spark, zip(values), f"value {data_type}").select("value", expression.alias("result")))
-    )
+    rows = small_frame(spark, zip(values), f"value {data_type}")
+    return dict(rows_of(rows.withColumn("result", expression)))
 
 
 def test_only_real_days_in_the_exact_format_are_parsed(spark):
@@ -49,6 +48,12 @@ def test_ratios_are_rounded_once_and_away_from_zero(spark, pairs):
             assert Fraction(found) == Fraction(int(abs(exact) * 100 + Fraction(1, 2)), 100 if exact > 0 else -100)
 
 
+def test_ratios_of_counts_round_a_half_up(spark):
+    expected = [(1, 8, 0.13), (201, 200, 1.01), (1, 3, 0.33), (0, 5, 0.0), (10**13 + 1, 10**13, 1.0), (1, 0, None)]
+    rows = small_frame(spark, [row[:2] for row in expected], "part bigint, whole bigint")
+    assert rows_of(rows.withColumn("ratio", rounded_count_ratio(F.col("part"), F.col("whole"), 2))) == expected
+
+
 def test_commas_in_quoted_fields_do_not_split(spark):
     counts = {"a": 1, "a,,": 3, '"a,b",c': 2, 'a,"b,""c"",d"': 2, '"a,b","c,d"': 2}
     assert applied(spark, csv_field_count("value"), counts) == counts

@@ -44,6 +44,15 @@ def test_a_backfill_may_empty_its_months_and_spares_the_others(feeds, warehouse)
     assert february_files(warehouse, silver.SILVER) == untouched
 
 
+def test_a_backfill_of_an_earlier_month_respects_later_versions(spark, feeds, warehouse):
+    corrections = [order("stays", "2024-03-05"), order("moves", "2024-02-20"), order("moves", None)]
+    feeds = feeds._replace(orders=feeds.orders.union(small_frame(spark, corrections, ORDERS)))
+    built = rows_of(silver.build(feeds, warehouse))
+    for months in ([(2024, 2)], [(2024, 3), (None, None)]):
+        silver.backfill(feeds, warehouse, small_frame(spark, months, "order_year int, order_month int"))
+        assert_same_rows(rows_of(warehouse.read(silver.SILVER)), built)
+
+
 def test_a_delivery_that_was_cut_short_is_completed_and_never_doubled(spark, odd_shop, warehouse):
     number, delivery = incremental.split_deliveries(read_input(spark, odd_shop, "order_updates"))[0]
     for rows in (delivery.where("update_id < 10"), delivery, delivery):

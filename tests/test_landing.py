@@ -91,6 +91,11 @@ def test_the_preview_and_the_loadable_files_are_stored(spark, odd_shop, warehous
     assert names == {"large.csv", "upper case+1.csv", "header_only.csv"}
 
 
+def test_files_without_their_key_column_are_reported(spark, odd_shop, warehouse):
+    landing_queries.landing_schema_inference(spark, odd_shop, warehouse)
+    assert set(rows_of(warehouse.read("files_without_key"), "file_name")) == {("keyless.csv",), ("blank.csv",)}
+
+
 def test_files_are_restored_line_for_line_across_tasks(cluster):
     files = {("a", "long.csv"): [f"línea {n}" for n in range(3000)], ("a", "50% +.csv"): [""], ("b", "long.csv"): ["x"]}
     lines = [(*file, 2 * n, text) for file, texts in files.items() for n, text in enumerate(texts)]

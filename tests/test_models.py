@@ -84,9 +84,8 @@ def test_recommendations_are_new_to_each_customer_and_beat_the_best_sellers(silv
     buyers = Counter(product for products in owned.values() for product in products)
     assert all(len(dict(suggested[customer])) == min(5, len(buyers) - len(own)) for customer, own in owned.items())
 
-    best_sellers, later = sorted(buyers, key=lambda p: (-buyers[p], p)), rows_of(
-        split.future, *recommendations.PURCHASE
-    )
+    best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
+    later = rows_of(split.future, *recommendations.PURCHASE)
     hits = {customer for customer, product in later if product in dict(suggested[customer])}
     plain = {c for c, product in later if c in owned and product in [p for p in best_sellers if p not in owned[c]][:5]}
     assert quality(warehouse, "recommendations")["hits"] == len(hits) > len(plain)
@@ -133,16 +132,14 @@ def test_fewer_kinds_of_customer_than_clusters_get_one_each(spark, warehouse, sp
 )
 def test_odd_orders_get_finite_scores_that_later_orders_do_not_change(odd_silver, warehouse, model, days, key, score):
     is_later = F.col("order_date") > Holdout.of(odd_silver, days).cutoff
-    changes = {
-        "is_returned": F.lit(True), "customer_id": F.lit("c7"), "product_id": F.lit("p9"), "order_revenue": F.lit(1)
-    }
+    changes = {"is_returned": True, "customer_id": "c7", "product_id": "p9", "order_revenue": 1}
     changed = odd_silver.withColumns(
         {name: F.when(is_later, value).otherwise(F.col(name)) for name, value in changes.items()}
     )
-    first, second = (
-        {
-            row[:-1]: row[-1] for row in rows_of(model(orders, warehouse, days), *key, score)
-        } for orders in (odd_silver, changed)
-    )
+
+    def scores(orders: DataFrame) -> dict[tuple, float]:
+        return {row[:-1]: row[-1] for row in rows_of(model(orders, warehouse, days), *key, score)}
+
+    first, second = scores(odd_silver), scores(changed)
     assert len(set(first.values())) > 1 and all(0 <= value < np.inf for value in first.values())
     assert second == pytest.approx(first, rel=1e-6)

@@ -74,9 +74,8 @@ def test_tiles_equal_ntile(cluster, pairs, tiles):
 
 def test_group_totals_treat_null_as_a_group(cluster):
     rows = numbered(cluster, [(None, 1), (None, 2), ("a", None), ("b", 4)])
-    assert sorted(
-        rows_of(with_group_total(rows, ["team"], "value", "sum"), "id", "sum")
-    ) == list(enumerate([3, 3, None, 4]))
+    totals = with_group_total(rows, ["team"], "value", "sum")
+    assert sorted(rows_of(totals, "id", "sum")) == list(enumerate([3, 3, None, 4]))
 
 
 @pytest.mark.parametrize("max_collected", [1, 100])
@@ -90,9 +89,8 @@ def test_the_exact_median_is_the_lower_observed_value(cluster, values, max_colle
 
 
 def skewed_facts(session):
-    return session.range(6000).withColumn(
-        "key", F.when(F.col("id") % 3 == 0, 7).otherwise(F.nullif(F.col("id") % 500, F.lit(1)))
-    )
+    key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.nullif(F.col("id") % 500, F.lit(1)))
+    return session.range(6000).withColumn("key", key)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -205,16 +203,10 @@ def test_page_rank_equals_plain_iteration(request, session):
     scores = dict.fromkeys(nodes, 1 / 12)
     for _ in range(7):
         stranded = sum(score for node, score in scores.items() if not outgoing[node])
-        scores = {
-            node: (0.15 + 0.85 * stranded) / 12
-            + sum(
-                0.85 * scores[source] * weight / outgoing[source] for (
-                    source, to
-                ), weight in weights.items() if to == node
-            )
-            for node in nodes
-        }
-    edges = small_frame(
-        session, [(*edge, weight) for edge, weight in weights.items()], "source int, target int, weight int"
-    )
+        received = dict.fromkeys(nodes, (0.15 + 0.85 * stranded) / 12)
+        for (source, target), weight in weights.items():
+            received[target] += 0.85 * scores[source] * weight / outgoing[source]
+        scores = received
+    rows = [(*edge, weight) for edge, weight in weights.items()]
+    edges = small_frame(session, rows, "source int, target int, weight int")
     assert_same_rows(page_rank(small_frame(session, zip(nodes), "node int"), edges, iterations=7), list(scores.items()))

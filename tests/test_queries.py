@@ -1,4 +1,4 @@
-"""Every query on three sets of tables, against its DuckDB statement where it has one."""
+"""Every query on four sets of tables, against its DuckDB statement where it has one."""
 
 from __future__ import annotations
 
@@ -11,13 +11,13 @@ from pyspark.sql.types import DecimalType
 from orderloom.queries import catalogue, sql
 from tests.support import CLUSTER_LIKE, assert_same_rows, data_folder, run_sql, session_with
 
-SETTINGS = {"sample": {"spark.sql.ansi.enabled": "false"}, "odd": CLUSTER_LIKE, "empty": {}}
+SETTINGS = {"sample": {"spark.sql.ansi.enabled": "false"}, "odd": CLUSTER_LIKE, "extreme": {}, "empty": {}}
 CONCURRENT_QUERIES = 5
 
 
 @pytest.fixture(scope="module")
-def folders(odd_shop, empty_shop) -> dict[str, str]:
-    return {"sample": data_folder("sf0.001"), "odd": odd_shop, "empty": empty_shop}
+def folders(odd_shop, extreme_shop, empty_shop) -> dict[str, str]:
+    return {"sample": data_folder("sf0.001"), "odd": odd_shop, "extreme": extreme_shop, "empty": empty_shop}
 
 
 @pytest.fixture(scope="module")

@@ -159,9 +159,8 @@ def test_products_of_equal_revenue_share_a_class(orders):
 
 
 @pytest.mark.parametrize(
-    ("revenues", "classes"), [
-        ((80, 15, 5), "ABC"), ((90, 6, 4), "BCC"), ((5, -5, None), "CCC"), ((100, 30, -30), "CCC")
-    ]
+    ("revenues", "classes"),
+    [((80, 15, 5), "ABC"), ((90, 6, 4), "BCC"), ((5, -5, None), "CCC"), ((100, 30, -30), "CCC")],
 )
 def test_class_limits_are_exact_and_class_a_may_be_empty(spark, revenues, classes):
     sold = spark.createDataFrame(enumerate(revenues), "product_id int, order_revenue int")

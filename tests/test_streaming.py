@@ -54,7 +54,15 @@ def test_a_message_passes_once_whatever_form_its_nan_or_zero_has(order_source, w
     for discounts in ((NAN, 0.0, None), (other_nan, -0.0, None, 0.1)):
         order_source.send(*[order(None, None, discount_pct=discount) for discount in discounts])
         ingest.drop_redeliveries(order_source.stream, warehouse, available_now=True).awaitTermination()
-    assert_same_rows(warehouse.read(ingest.MESSAGES).select("discount_pct"), [(NAN,), (0.0,), (None,), (0.1,)])
+    assert_same_rows(ingest.order_messages(warehouse).select("discount_pct"), [(NAN,), (0.0,), (None,), (0.1,)])
+
+
+def test_a_repeated_batch_neither_loses_nor_doubles_its_messages(order_source, warehouse):
+    for ids in ("aab", "bc", "ad"):
+        order_source.send(*[order(order_id, None) for order_id in ids])
+        ingest.drop_redeliveries(order_source.stream, warehouse, available_now=True).awaitTermination()
+        forget_last_commit(warehouse, ingest.MESSAGES)
+    assert sorted(rows_of(ingest.order_messages(warehouse), "order_id")) == list(zip("abcd"))
 
 
 def test_a_late_row_still_counts_in_its_hour(spark, warehouse, tmp_path):
@@ -97,9 +105,8 @@ def test_a_return_waits_for_its_order(spark, order_source, warehouse, tmp_path):
     ]
     for source, row, expected in steps:
         source.send(row)
-        returns.match_returns(
-            order_source.stream, return_source.stream, warehouse, available_now=True
-        ).awaitTermination()
+        query = returns.match_returns(order_source.stream, return_source.stream, warehouse, available_now=True)
+        query.awaitTermination()
         assert rows_of(returns.return_matches(warehouse)) == [expected]
 
 
