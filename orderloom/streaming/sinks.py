@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from orderloom.runtime import filesystem
 from orderloom.runtime.scratch import staged
 from orderloom.sources.warehouse import Warehouse
 
@@ -45,6 +46,9 @@ def _start(writer: DataStreamWriter, warehouse: Warehouse, table: str, available
 
 def append_to_table(stream: DataFrame, warehouse: Warehouse, table: str, available_now: bool) -> StreamingQuery:
     """Append a stream's rows to a table, whose readers see only the files of committed batches."""
+    is_resumed = filesystem.exists(warehouse.spark, checkpoint_folder(warehouse, table))
+    if not is_resumed and warehouse.has(table) and not warehouse.read(table).isEmpty():
+        raise ValueError(f"{warehouse.name_of(table)} has rows from a batch job, which a stream would hide")
     warehouse.ensure(table, stream.schema)
     writer = stream.writeStream.format(warehouse.table_format).option("path", warehouse.folder_of(table))
     return _start(writer, warehouse, table, available_now)

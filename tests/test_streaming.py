@@ -7,7 +7,9 @@ import struct
 
 import pytest
 
+from orderloom.jobs import bronze
 from orderloom.jobs.incremental import IncrementalDailySales, IncrementalSilver
+from orderloom.queries import streams
 from orderloom.runtime.scratch import small_frame
 from orderloom.sources.feeds import INPUT_SCHEMAS, ORDERS, RETURNS
 from orderloom.streaming import churn, ingest, orders, returns
@@ -49,6 +51,19 @@ def test_files_are_ingested_once_even_if_a_batch_is_repeated(warehouse, tmp_path
     assert sorted(rows_of(ingest.ingested_order_files(warehouse))) == [("a.csv", 13, 1, 2), ("b.csv", 13, 1, 2)]
 
 
+def test_a_stream_does_not_take_over_a_table_that_a_batch_job_filled(small_landing, warehouse):
+    bronze.load_landed_feed(small_landing, warehouse, "orders")
+    with pytest.raises(ValueError, match="would hide"):
+        ingest.ingest_files(f"{small_landing}/orders", warehouse, available_now=True)
+    assert warehouse.read("bronze_orders").count() == 13
+
+
+def test_the_same_rows_are_not_replayed_into_a_table_twice(spark, odd_shop, warehouse):
+    streams.stream_arrival_lateness(spark, odd_shop, warehouse)
+    with pytest.raises(ValueError, match="a second time"):
+        streams.stream_arrival_lateness(spark, odd_shop, warehouse)
+
+
 def test_a_message_passes_once_whatever_form_its_nan_or_zero_has(order_source, warehouse):
     other_nan = struct.unpack(">d", bytes.fromhex("fff8000000000001"))[0]
     for discounts in ((NAN, 0.0, None), (other_nan, -0.0, None, 0.1)):
