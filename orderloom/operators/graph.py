@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import Salt, lookup
-from orderloom.runtime.scratch import materialize, materialize_counted, materialize_measured
+from orderloom.runtime.scratch import LoopState, materialize_counted, staged
 from orderloom.runtime.sizing import shuffle_partitions
 
 
@@ -29,20 +31,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     into the neighbour with the least hash. The graph shrinks by a steady factor whatever its
     shape, so a chain of n nodes takes about log n passes, each cheaper than the one before.
     """
-    edges, passes = materialize(_undirected(edges)), []
-    while True:
-        seed = F.lit(len(passes))
-        drawn = [F.struct(F.xxhash64(seed, end).alias("draw"), F.col(end).alias("node")) for end in edges.columns]
-        ends = edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*drawn).alias("pick"))
-        merges = materialize(ends.groupBy("node").agg(F.min("pick")["node"].alias("component")))
-        passes.append(merges)
-        contracted = _relabel(_relabel(edges, "source", merges, "target", edges), "target", merges, "source", edges)
-        edges, remaining = materialize_counted(_undirected(contracted))
-        if not remaining:
-            break
-    labels = passes.pop()
-    for merges in reversed(passes):
-        labels = materialize(_relabel(merges, "component", labels, "node", merges))
+    graph, labelling, passes = LoopState(), LoopState(), []
+    edges, remaining = graph.advance(_undirected(edges))
+    with ExitStack() as scratch:
+        while remaining:
+            seed = F.lit(len(passes))
+            drawn = [F.struct(F.xxhash64(seed, end).alias("draw"), F.col(end).alias("node")) for end in edges.columns]
+            ends = edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*drawn).alias("pick"))
+            merges = scratch.enter_context(staged(ends.groupBy("node").agg(F.min("pick")["node"].alias("component"))))
+            passes.append(merges)
+            halfway = _relabel(edges, "source", merges, "target", edges)
+            edges, remaining = graph.advance(_undirected(_relabel(halfway, "target", merges, "source", edges)))
+        labels, _ = labelling.advance(passes.pop() if passes else edges.toDF("node", "component"))
+        for merges in reversed(passes):
+            labels, _ = labelling.advance(_relabel(merges, "component", labels, "node", merges))
     return labels
 
 
@@ -68,6 +70,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
         .persist()
     )
     inflows, even_share = nodes.select(F.col("node").alias("source"), F.lit(0.0).alias("inflow")), 1 / max(size, 1)
+    state = LoopState()
     try:
         for _ in range(iterations):
             flow = F.col("share") * (F.col("inflow") + even_share)
@@ -76,7 +79,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
                 .groupBy(F.col("target").alias("source"))
                 .agg(F.sum(flow).alias("inflow"))
             )
-            inflows, passed_on = materialize_measured(received, F.zeroifnull(F.sum("inflow")))
+            inflows, passed_on = state.advance(received, F.zeroifnull(F.sum("inflow")))
             even_share = (1 - passed_on) / max(size, 1)
     finally:
         links.unpersist()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -25,10 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -53,8 +53,12 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        system, path = filesystem.resolve(spark, folder)
-        system.delete(path, True)
+        _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, path = filesystem.resolve(spark, own_folder)
+    system.delete(path, True)
 
 
 def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
@@ -74,8 +78,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """``materialize`` and evaluate an aggregate over all rows in the same pass."""
-    written = Observation()
-    return materialize(rows.observe(written, aggregate.alias("measure"))), written.get["measure"]
+    return LoopState().advance(rows, aggregate)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -83,6 +86,23 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measured(rows, F.count("*"))
 
 
+class LoopState:
+    """Stores the successive states of a loop, and frees each as soon as the next is written."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame, aggregate: Column | None = None) -> tuple[DataFrame, Any]:
+        """Return the stored rows and an aggregate over them from the same pass, by default their number."""
+        spark, written, previous = rows.sparkSession, Observation(), self._folder
+        self._folder = session_folder(spark, "state")
+        measure = F.count("*") if aggregate is None else aggregate
+        stored = _stored_in(self._folder, rows.observe(written, measure.alias("measure")))
+        if previous:
+            _remove(spark, previous)
+        return stored, written.get["measure"]
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that jobs that run for months leave nothing behind."""
