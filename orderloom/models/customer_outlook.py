@@ -20,8 +20,6 @@ from orderloom.sources.warehouse import Warehouse
 RECENT_DAYS = (30, 90, 180, 365)
 # A customer's mean order value is blended with this many orders of the overall mean.
 PRIOR_ORDERS = 5
-# No customer is expected to place more than this multiple of all their earlier orders in one period.
-MAX_GROWTH = 10
 
 
 def _snapshot(orders: DataFrame, day: Column) -> DataFrame:
@@ -56,16 +54,27 @@ def _with_features(snapshot: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(snapshot.withColumns(inputs))
 
 
+def _with_rate_features(snapshot: DataFrame) -> DataFrame:
+    """Features that do not grow with the number of orders, which is the ``exposure`` instead."""
+    inputs = {
+        **{f"_share_{days}d": F.col(f"orders_{days}d") / F.col("orders") for days in RECENT_DAYS},
+        **{f"_{name}": F.log1p(name) for name in ("idle_days", "tenure_days")},
+        "_rarity": 1 / F.col("orders"),
+    }
+    described = snapshot.withColumns({**inputs, "exposure": F.log("orders")})
+    return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(described)
+
+
 def _snapshots(silver: DataFrame, days: int) -> list[DataFrame]:
     """Customers as of ``days`` before the cutoff, knowing nothing after it, and as of the cutoff."""
     split = Holdout.of(silver.select("customer_id", "order_date", "order_revenue"), days)
     snapshots = [_snapshot(split.past, F.date_sub(split.cutoff, days)), _snapshot(split.orders, split.cutoff)]
-    return [_with_features(stored) for stored in run_together(silver.sparkSession, materialize, snapshots)]
+    return run_together(silver.sparkSession, materialize, snapshots)
 
 
 def churn_risk(silver: DataFrame, warehouse: Warehouse, days: int = 90) -> DataFrame:
     """The probability that a customer places no order in the last ``days``, and whether they did not."""
-    earlier, current = _snapshots(silver, days)
+    earlier, current = map(_with_features, _snapshots(silver, days))
     churned = F.col("later_orders") == 0
     training = earlier.withColumns({"label": churned.cast("double"), "weight": F.lit(1)})
     scored = with_probability(training, current, warehouse, "churn_risk")
@@ -78,18 +87,21 @@ def spend_forecast(silver: DataFrame, warehouse: Warehouse, days: int = 90) -> D
     """Each customer's forecast and actual spend in the last ``days``.
 
     The forecast is the number of orders that a Poisson regression expects, times the customer's
-    mean order value.
+    mean order value. The regression predicts new orders per earlier order, so a shared account with
+    thousands of them is no extrapolation.
     """
-    earlier, current = _snapshots(silver, days)
+    earlier, current = map(_with_rate_features, _snapshots(silver, days))
     buyers, mean_orders = earlier.agg(F.count_if(F.col("later_orders") > 0), F.avg("later_orders")).first()
     if buyers < MIN_EXAMPLES:
         expected = current.withColumn("prediction", F.lit(mean_orders or 0.0))
     else:
-        learner = GeneralizedLinearRegression(labelCol="later_orders", family="poisson", regParam=1e-3, tol=1e-3)
+        learner = GeneralizedLinearRegression(
+            labelCol="later_orders", family="poisson", offsetCol="exposure", regParam=1e-3, tol=1e-3
+        )
         expected = learner.fit(earlier).transform(current)
     usual_value = current.agg(fraction(F.sum("spend"), F.sum("orders"))).scalar()
     order_value = (F.col("spend") + PRIOR_ORDERS * usual_value) / (F.col("orders") + PRIOR_ORDERS)
-    forecast = F.least("prediction", F.col("orders") * MAX_GROWTH) * F.greatest(order_value, F.lit(0.0))
+    forecast = F.col("prediction") * F.greatest(order_value, F.lit(0.0))
     customers = materialize(
         expected.select("customer_id", F.col("later_spend").alias("actual_spend"), forecast.alias("predicted_spend"))
     )

@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 # With fewer examples than this of either outcome, a model predicts the mean.
 MIN_EXAMPLES = 10
 PRIOR_STRENGTH = 30
+_CONSTANT_FILE = "constant_probability"
 
 
 @dataclass(frozen=True)
@@ -66,17 +67,22 @@ def with_probability(training: DataFrame, rows: DataFrame, warehouse: Warehouse,
     """
     counts = [F.zeroifnull(F.sum(weight)) for weight in (F.col("weight"), F.col("weight") * F.col("label"))]
     examples, positives = training.agg(*counts).first()
+    folder = model_folder(warehouse, name, is_new=True)
     if min(positives, examples - positives) < MIN_EXAMPLES:
-        return rows.withColumn(name, F.lit((positives + 1) / (examples + 2)))
-    # The penalty fades as evidence grows, like a fixed prior on the coefficients.
-    learner = LogisticRegression(weightCol="weight", regParam=PRIOR_STRENGTH / examples, maxIter=30, tol=1e-4)
-    learner.fit(training).save(model_folder(warehouse, name, is_new=True))
+        filesystem.write_text(warehouse.spark, f"{folder}/{_CONSTANT_FILE}", str((positives + 1) / (examples + 2)))
+    else:
+        # The penalty fades as evidence grows, like a fixed prior on the coefficients.
+        learner = LogisticRegression(weightCol="weight", regParam=PRIOR_STRENGTH / examples, maxIter=30, tol=1e-4)
+        learner.fit(training).save(folder)
     return score_with_stored(rows, warehouse, name)
 
 
 def score_with_stored(rows: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     """Add ``name``: the probability that the stored classifier of that name gives each row's ``features``."""
-    scored = LogisticRegressionModel.load(model_folder(warehouse, name)).transform(rows)
+    folder = model_folder(warehouse, name)
+    if filesystem.exists(warehouse.spark, constant := f"{folder}/{_CONSTANT_FILE}"):
+        return rows.withColumn(name, F.lit(float(filesystem.read_text(warehouse.spark, constant))))
+    scored = LogisticRegressionModel.load(folder).transform(rows)
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
 

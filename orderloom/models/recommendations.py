@@ -23,8 +23,6 @@ from orderloom.sources.warehouse import Warehouse
 PURCHASE = ["customer_id", "product_id"]
 # Steps added to a product's own, so that a few coincidences do not make a strong affinity.
 PRIOR_STEPS = 10
-# Weaker affinities count as chance. A product's affinities add up to less than 1, so few exceed this.
-MIN_AFFINITY = 0.01
 # Popularity ranks are handed out in blocks of this size. Nearly all customers need only the first.
 RANK_BLOCK = 1024
 
@@ -50,7 +48,7 @@ def _affinities(orders: DataFrame, popularity: DataFrame) -> DataFrame:
     rated = lookup(repeated, popularity, ["product_id"], spread_by=["source"], keys_like=orders)
     by_chance = F.col("steps") * F.col("share")
     affinity = (F.col("count") - 1 - by_chance - 2 * F.sqrt(by_chance)) / (F.col("steps") + PRIOR_STEPS)
-    return rated.where(affinity >= MIN_AFFINITY).select("source", "product_id", "share", affinity.alias("affinity"))
+    return rated.where(affinity > 0).select("source", "product_id", "share", affinity.alias("affinity"))
 
 
 def _best_sellers(owned: DataFrame, popularity: DataFrame, count: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import with_doubles
 from orderloom.models import customer_outlook, demand, recommendations, return_risk, segments
-from orderloom.models.holdout import Holdout, model_folder
+from orderloom.models.holdout import Holdout, model_folder, score_with_stored, with_probability
 from orderloom.runtime.scratch import small_frame
 from orderloom.sources.warehouse import Warehouse
 from tests.support import data_folder, local_path, rows_of, stored_silver
@@ -143,3 +143,9 @@ def test_odd_orders_get_finite_scores_that_later_orders_do_not_change(odd_silver
     first, second = scores(odd_silver), scores(changed)
     assert len(set(first.values())) > 1 and all(0 <= value < np.inf for value in first.values())
     assert second == pytest.approx(first, rel=1e-6)
+
+
+def test_too_few_examples_still_store_a_model(spark, warehouse):
+    training = small_frame(spark, [(1.0, 1), (0.0, 5)], "label double, weight int")
+    with_probability(training, training, warehouse, "risk")
+    assert rows_of(score_with_stored(spark.range(1), warehouse, "risk")) == [(0, 0.25)]
