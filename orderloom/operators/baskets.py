@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
 from orderloom.operators.selection import first_n_per_group
-from orderloom.runtime.scratch import materialize, materialize_counted
+from orderloom.runtime.scratch import LoopState, materialize, materialize_counted
 from orderloom.runtime.sizing import shuffle_partitions
 
 TILE_ITEMS = 256
@@ -55,23 +55,26 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_items: int = TILE
 def _meetings(members: DataFrame, tile_items: int) -> DataFrame:
     """One row per basket and two of its items that have not both set it aside.
 
-    A basket is cut into tiles of about ``tile_items``, and each two tiles are a unit of work of their own.
+    A basket is cut into tiles of about ``tile_items``, and each meets the others in a task of its own.
     """
     is_aside = F.array_contains("aside", F.col("basket"))
-    tile = F.pmod(F.xxhash64("item"), F.ceil(F.col("width") / tile_items))
+    tile_count = F.ceil(F.col("width") / tile_items)
+    tile = F.pmod(F.xxhash64("item"), tile_count)
     tiles = materialize(
-        members.groupBy("basket", tile.alias("tile")).agg(
+        members.groupBy("basket", tile.alias("tile"), tile_count.alias("tile_count")).agg(
             F.collect_list(F.when(~is_aside, F.col("item"))).alias("active"),
             F.collect_list(F.when(is_aside, F.col("item"))).alias("passive"),
         )
     )
     probes = tiles.where(F.size("active") > 0).select(
-        "basket", F.col("tile").alias("probe_tile"), F.col("active").alias("probes")
+        "basket",
+        F.explode(F.sequence(F.lit(0), F.col("tile_count") - 1)).alias("tile"),
+        F.col("active").alias("probes"),
     )
     probe = F.col("probe")
     return (
-        probes.join(tiles, "basket")
-        .repartition(shuffle_partitions(tiles.sparkSession), "basket", "probe_tile", "tile")
+        probes.repartition(shuffle_partitions(tiles.sparkSession), "basket", "tile")
+        .join(tiles, ["basket", "tile"])
         .select(F.explode("probes").alias("probe"), "active", "passive")
         .select(probe, F.explode(F.concat(F.filter("active", lambda item: item > probe), "passive")).alias("partner"))
         .select(F.least(probe, "partner").alias("item_a"), F.greatest(probe, "partner").alias("item_b"))
@@ -97,10 +100,10 @@ def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
         .select("*", F.posexplode("rest").alias("index", "set_no"))
     )
     sets = items.select(F.col("item_no").alias("set_no"), F.array("item").alias("items"))
-    found = []
+    found, state = [], LoopState()
     while True:
         later_items = F.slice("rest", F.col("index") + 2, F.size("rest"))
-        open_sets = materialize(
+        open_sets, _ = state.advance(
             extensions.where(F.col("index") + 1 < F.size("rest")).select(
                 F.col("set_no").alias("parent"), later_items.alias("rest"), "weight", "origin"
             )
