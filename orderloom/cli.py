@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.jobs import bronze, gold, incremental, medallion
+from orderloom.jobs import audited, bronze, gold, incremental, medallion
 from orderloom.plans.inspection import check_headers
 from orderloom.queries import catalogue
 from orderloom.runtime.session import local_session
@@ -28,14 +28,17 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = _warehouse(spark, options)
+    if options.clean_only:
+        return audited.publish(options.landing, warehouse)
     (medallion.resume if options.resume else medallion.refresh)(options.landing, warehouse)
-    return medallion.measure(warehouse)
+    return medallion.report(warehouse)
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = _warehouse(spark, options)
     delivery = read_typed(spark, options.delivery, ORDERS, options.format)
     incremental.merge_delivery(delivery, bronze.stored_feeds(warehouse), warehouse)
+    bronze.append_order_files(delivery, warehouse)
     return medallion.measure(warehouse)
 
 
@@ -75,10 +78,12 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command("refresh", "rebuild Bronze, Silver and Gold from CSV files")
     refresh.add_argument("landing", help=landing_help)
-    refresh.add_argument("--resume", action="store_true", help="only finish the last refresh")
+    manner = refresh.add_mutually_exclusive_group()
+    manner.add_argument("--resume", action="store_true", help="only finish the last refresh")
+    manner.add_argument("--clean-only", action="store_true", help="keep corrupt records out; stop at a failed audit")
     refresh.set_defaults(run=_refresh)
 
-    merge = command("merge", "merge new and corrected orders into Silver and the daily sales")
+    merge = command("merge", "merge new and corrected orders into Bronze, Silver and the daily sales")
     merge.add_argument("delivery", help="a file or folder of order records")
     merge.add_argument("--format", choices=["csv", "json"], default="csv")
     merge.set_defaults(run=_merge)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import csv_field_count
@@ -16,7 +16,7 @@ from orderloom.plans.quality import with_broken_rules
 from orderloom.runtime.concurrency import run_together
 from orderloom.runtime.scratch import materialize, small_frame
 from orderloom.sources.feeds import FEED_SCHEMAS, Feeds
-from orderloom.sources.landing import CORRUPT_RECORD, RawCsv, feed_path, read_typed
+from orderloom.sources.landing import CORRUPT_RECORD, RawCsv, count_records, feed_path, hidden_files, read_typed
 from orderloom.sources.warehouse import Warehouse
 
 BRONZE_TABLES = {feed: f"bronze_{feed}" for feed in FEED_SCHEMAS}
@@ -34,18 +34,19 @@ class Audit(NamedTuple):
     status: str
 
 
-def _store(records: DataFrame, warehouse: Warehouse, feed: str) -> Audit:
-    """Records are counted on their way into the table, so the files are read once."""
-    scan = Observation()
-    stored = warehouse.reload(BRONZE_TABLES[feed], records.drop("file_name").observe(scan, F.count("*").alias("rows")))
+def _audit(stored: DataFrame, feed: str, path: str, file_format: str = "csv", held_back: int = 0) -> Audit:
+    """Compare a table with the lines of its files, so that whatever the parser or the scan loses is noticed."""
+    spark = stored.sparkSession
+    read = count_records(spark, path, file_format) - held_back
     written, corrupt = stored.agg(F.count("*"), F.count(CORRUPT_RECORD)).first()
-    read = scan.get["rows"]
-    return Audit(feed, read, written, corrupt, "Success" if read == written else "WARNING")
+    is_complete = not hidden_files(spark, path) and read == written
+    return Audit(feed, read, written, corrupt, "Success" if is_complete else "WARNING")
 
 
 def load_feed(path: str, warehouse: Warehouse, feed: str, file_format: str = "csv") -> Audit:
     """Replace the rows of a feed's Bronze table by all records in a file or folder, malformed or not."""
-    return _store(read_typed(warehouse.spark, path, FEED_SCHEMAS[feed], file_format), warehouse, feed)
+    records = read_typed(warehouse.spark, path, FEED_SCHEMAS[feed], file_format)
+    return _audit(warehouse.reload(BRONZE_TABLES[feed], records.drop("file_name")), feed, path, file_format)
 
 
 def _landed_records(landing: str, warehouse: Warehouse, feed: str) -> DataFrame:
@@ -54,7 +55,7 @@ def _landed_records(landing: str, warehouse: Warehouse, feed: str) -> DataFrame:
 
 def load_landed_feed(landing: str, warehouse: Warehouse, feed: str) -> Audit:
     """``load_feed`` from the feed's place in a landing folder."""
-    return _store(_landed_records(landing, warehouse, feed), warehouse, feed)
+    return load_feed(feed_path(warehouse.spark, landing, feed), warehouse, feed)
 
 
 def load_feeds(landing: str, warehouse: Warehouse) -> DataFrame:
@@ -73,9 +74,12 @@ def load_checked_feeds(landing: str, warehouse: Warehouse) -> DataFrame:
     held_back = warehouse.replace(HELD_BACK, verdicts.where(~is_fit))
 
     def load(feed: str) -> Audit:
-        unfit = held_back.where(F.col("feed") == feed).select("file_name")
+        unfit = held_back.where(F.col("feed") == feed)
         records = _landed_records(landing, warehouse, feed)
-        return _store(lookup(records, unfit, ["file_name"], "anti", spread_by=records.columns), warehouse, feed)
+        fit = lookup(records, unfit.select("file_name"), ["file_name"], "anti", spread_by=records.columns)
+        stored = warehouse.reload(BRONZE_TABLES[feed], fit.drop("file_name"))
+        unread = unfit.agg(F.zeroifnull(F.sum("record_count"))).first()[0]
+        return _audit(stored, feed, feed_path(warehouse.spark, landing, feed), held_back=unread)
 
     audits = small_frame(warehouse.spark, run_together(warehouse.spark, load, FEED_SCHEMAS), AUDIT_SCHEMA)
     losses = held_back.groupBy(F.col("feed").alias("table_name")).agg(
@@ -106,6 +110,23 @@ def append_delivery(delivery: DataFrame, delivery_no: int, warehouse: Warehouse)
         warehouse.append(table, delivery)
 
 
+def append_once(rows: DataFrame, table: str, row_id: str, warehouse: Warehouse) -> None:
+    """Append the rows whose unique ``row_id`` the table lacks. Only its files within the range of these ids are read."""
+    first, last = rows.agg(F.min(row_id), F.max(row_id)).first()
+    if warehouse.has(table) and row_id in (stored := warehouse.read(table)).columns:
+        rows = rows.join(stored.where(F.col(row_id).between(first, last)), row_id, "anti")
+    if first is not None:
+        warehouse.append(table, rows)
+
+
+def append_order_files(records: DataFrame, warehouse: Warehouse) -> None:
+    """Append records with a ``file_name`` to the Bronze orders, except those stored from a file of that name before."""
+    table = BRONZE_TABLES["orders"]
+    if "file_name" in (stored := warehouse.read(table)).columns:
+        records = records.exceptAll(stored.where(F.isnotnull("file_name")).select(*records.columns))
+    warehouse.append(table, records)
+
+
 def rows_per_load(warehouse: Warehouse) -> DataFrame:
     """The Bronze orders counted by delivery, with a running total. The first load has no delivery number."""
     stored = warehouse.read(BRONZE_TABLES["orders"])

@@ -2,51 +2,71 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup, narrowed
-from orderloom.operators.selection import first_per_group, nulls_last
+from orderloom.operators.lineup import Lineup
 from orderloom.plans.cleansing import cleanse_orders
-from orderloom.runtime.scratch import staged
+from orderloom.plans.dimensions import latest_edits, numbered
+from orderloom.runtime.scratch import scope, staged
 from orderloom.sources.feeds import CUSTOMERS
-from orderloom.sources.layout import SHARD, with_shard
+from orderloom.sources.layout import ID_RANGE, SHARD, with_shard
 from orderloom.sources.warehouse import Warehouse
 
 MASTER = "customer_master"
+# The first id of each range of the customer table, except of the lowest.
+MASTER_BOUNDS = "customer_master_bounds"
 PARKED = "parked_orders"
 RELEASED = "released_orders"
 
 
 def load_master(customers: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the customer table by one row per id of the feed: of several, the smallest."""
-    listed = first_per_group(customers.where(F.isnotnull("customer_id")), ["customer_id"], nulls_last(*CUSTOMERS.names))
-    rows = listed.select(
-        *CUSTOMERS.names,
-        F.lit(None).cast("timestamp_ntz").alias("changed_at"),
-        F.lit(None).cast("bigint").alias("change_id"),
-        F.lit("kept").alias("outcome"),
-    )
-    warehouse.replace(MASTER, with_shard(rows, "customer_id"), [SHARD])
+    """Replace the customer table by one row per id of the feed: of several, the smallest.
+
+    It is laid out in ranges of ids. Both their number and their size grow with the root of the table's size.
+    """
+    with scope(warehouse.spark):
+        listed = numbered(customers.select(*CUSTOMERS.names), "number")
+        range_size = 8 * math.isqrt(listed.count() + 1)
+        rows = listed.select(
+            *CUSTOMERS.names,
+            F.lit(None).cast("timestamp_ntz").alias("changed_at"),
+            F.lit(None).cast("bigint").alias("change_id"),
+            F.lit("kept").alias("outcome"),
+            F.floor(F.col("number") / range_size).cast("int").alias(ID_RANGE),
+        )
+        warehouse.replace(MASTER, rows, [ID_RANGE])
+        warehouse.replace(MASTER_BOUNDS, listed.where(F.col("number") % range_size == 0).select("customer_id"))
+
+
+def _with_master_range(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """A row's range is the number of bounds up to its id."""
+    bounds = warehouse.read(MASTER_BOUNDS).withColumn("bound", F.lit(1))
+    lineup = Lineup.of(rows.unionByName(bounds, allowMissingColumns=True), ["customer_id", F.asc_nulls_last("bound")])
+    placed = lineup.ahead(ID_RANGE, "bound").rows().where(F.isnull("bound")).drop("bound")
+    return placed.withColumn(ID_RANGE, F.col(ID_RANGE).cast("int"))
 
 
 def merge_edits(edits: DataFrame, warehouse: Warehouse) -> None:
     """Give each customer the profile of their latest edit, inserting customers that are not yet known.
 
-    A row remembers its edit, so edits can be merged in any order and any number of times.
+    A row remembers its edit, so edits can be merged in any order and any number of times. Only the
+    ranges with a change are rewritten.
     """
-    newest_first = [F.desc("changed_at"), F.desc("change_id")]
-    latest = first_per_group(edits.where(F.isnotnull("customer_id")), ["customer_id"], newest_first)
     edit = F.struct("changed_at", "change_id")
     stored = warehouse.read(MASTER).select("customer_id", edit.alias("stored_edit"), "outcome")
     current = narrowed(stored, edits, "customer_id")
     changes = (
-        latest.join(current, "customer_id", "left")
+        latest_edits(edits)
+        .join(current, "customer_id", "left")
         .where(F.isnull("stored_edit") | (edit > F.col("stored_edit")))
         .withColumn("outcome", F.when(F.col("outcome") != "inserted", "updated").otherwise("inserted"))
         .drop("stored_edit")
     )
-    with staged(with_shard(changes, "customer_id")) as rows:
+    with scope(warehouse.spark), staged(_with_master_range(changes, warehouse)) as rows:
         warehouse.merge(MASTER, rows, ["customer_id"])
 
 

@@ -11,7 +11,7 @@ from orderloom.functions.dates import MONTH_COLUMNS, order_month_columns
 from orderloom.jobs.silver import SILVER
 from orderloom.plans import cohorts, conversion, customers, loyalty, products, sales
 from orderloom.runtime.concurrency import run_together
-from orderloom.runtime.scratch import small_frame
+from orderloom.runtime.scratch import scope, small_frame
 from orderloom.sources.warehouse import Warehouse
 
 
@@ -37,7 +37,8 @@ class GoldTable:
 
     def build(self, silver: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Replace the table's rows and schema, and return the stored rows."""
-        warehouse.replace(self.name, self.rows(silver), self.partition_by)
+        with scope(warehouse.spark):
+            warehouse.replace(self.name, self.rows(silver), self.partition_by)
         return self.read(warehouse)
 
 
@@ -45,13 +46,14 @@ DAILY_SALES = GoldTable("gold_daily_sales", sales.daily_sales, MONTH_COLUMNS, da
 CUSTOMER_ANALYTICS = GoldTable("gold_customer_analytics", customers.customer_analytics)
 PRODUCT_PERFORMANCE = GoldTable("gold_product_performance", products.product_performance, MONTH_COLUMNS)
 COHORT_MATRIX = GoldTable("cohort_calendar_matrix", cohorts.calendar_matrix)
+LOYALTY_TIERS = GoldTable("loyalty_tiers", loyalty.loyalty_tiers)
 
 CORE_TABLES = (DAILY_SALES, CUSTOMER_ANALYTICS, PRODUCT_PERFORMANCE)
 REPORTS = (
     COHORT_MATRIX,
     GoldTable("rolling_revenue", sales.trailing_revenue, MONTH_COLUMNS, daily=True),
     GoldTable("abc_products", products.abc_classes),
-    GoldTable("loyalty_tiers", loyalty.loyalty_tiers),
+    LOYALTY_TIERS,
     GoldTable("order_funnel", conversion.funnel),
     GoldTable("payment_mix", conversion.payment_mix),
 )

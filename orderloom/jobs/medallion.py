@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import TOTAL, total
 from orderloom.jobs import bronze, gold, silver
+from orderloom.jobs.journal import Journal
 from orderloom.runtime.concurrency import run_together
 from orderloom.runtime.scratch import small_frame
 from orderloom.sources.warehouse import Warehouse
@@ -47,25 +48,33 @@ def resume(landing: str, warehouse: Warehouse) -> None:
 def finished_tables(warehouse: Warehouse) -> list[bronze.Audit]:
     """The log entries of the last refresh that still hold.
 
-    A table counts as finished if it has the rows that were logged for it and all layers before
-    its own are finished.
+    A table counts as finished if it is logged and intact, and all layers before its own are finished.
     """
     if not warehouse.has(REFRESH_LOG):
         return []
     logged = {row.table_name: bronze.Audit(*row) for row in warehouse.read(REFRESH_LOG).collect()}
     finished = []
     for layer in LAYERS:
-        intact = [
-            logged[table]
-            for table in layer
-            if table in logged and warehouse.has(table) and warehouse.read(table).count() == logged[table].rows_written
-        ]
+        intact = [logged[table] for table in layer if table in logged and _is_intact(logged[table], warehouse)]
         finished += intact
         if len(intact) < len(layer):
             break
     return finished
 
 
+def _is_intact(entry: bronze.Audit, warehouse: Warehouse) -> bool:
+    """Deliveries may add rows to a finished table, and only those that a journal records may remove any."""
+    table = entry.table_name
+    if not warehouse.has(table):
+        return False
+    return Journal(warehouse, table).is_active() or warehouse.read(table).count() >= entry.rows_written
+
+
+def report(warehouse: Warehouse) -> DataFrame:
+    """``measure`` with the audit of the last refresh."""
+    return measure(warehouse).join(warehouse.read(REFRESH_LOG).drop("rows_written"), "table_name", "left")
+
+
 def measure(warehouse: Warehouse) -> DataFrame:
     """The number of rows of each stored table, and its revenue if it has any."""
 
@@ -75,7 +84,7 @@ def measure(warehouse: Warehouse) -> DataFrame:
             F.lit(table).alias("table_name"), F.count("*").alias("row_count"), revenue.alias("revenue_total")
         )
 
-    return reduce(DataFrame.union, map(measured, TABLES))
+    return reduce(DataFrame.union, map(measured, filter(warehouse.has, TABLES)))
 
 
 def _build(table: str, landing: str, warehouse: Warehouse) -> bronze.Audit:

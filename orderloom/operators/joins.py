@@ -15,6 +15,8 @@ SAMPLED_ROWS_PER_PARTITION = 1000
 # A key is hot from this share of a shuffle partition's fair load, and is cut into pieces this big.
 HOT_LOAD = 0.5
 PIECE_LOAD = 0.125
+# Keys are grouped into ranges by leaving out this many of their last characters, from coarse to fine.
+_RANGE_CUTS = (1024, 16, 8, 6, 5, 4, 3)
 
 _PIECE = "_piece"
 
@@ -81,11 +83,13 @@ def lookup(
     spread_by: Sequence[str],
     keys_like: DataFrame | None = None,
     null_safe: bool = False,
+    strategy: str | None = None,
 ) -> DataFrame:
     """Join facts to a dimension (inner, left, semi or anti), however unevenly they use its keys.
 
     A dimension within the broadcast threshold is broadcast. A larger one is joined by a shuffle in
-    which the facts of each hot key are dealt out by a hash of ``spread_by``.
+    which the facts of each hot key are dealt out by a hash of ``spread_by``. A ``strategy`` of
+    ``merge`` or ``shuffle_hash`` asks for that kind of shuffle join at any size.
 
     Finding the hot keys scans the key columns of ``facts``. Where those are costly to compute, pass
     a stored table with a similar key distribution as ``keys_like``.
@@ -94,10 +98,13 @@ def lookup(
     def join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
         return join_null_safe(left, right, keys, how) if null_safe else left.join(right, list(keys), how)
 
-    if is_small(dimension):
+    if strategy not in (None, "merge", "shuffle_hash"):
+        raise ValueError(f"{strategy} is not a kind of shuffle join")
+    if not strategy and is_small(dimension):
         return join(facts, F.broadcast(dimension), on)
     salt = Salt.for_keys(facts if keys_like is None else keys_like, on)
-    return join(salt.deal(facts, spread_by), salt.copy(dimension), salt.keys).drop(_PIECE)
+    copies = salt.copy(dimension).hint(strategy) if strategy else salt.copy(dimension)
+    return join(salt.deal(facts, spread_by), copies, salt.keys).drop(_PIECE)
 
 
 def narrowed(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
@@ -108,6 +115,18 @@ def narrowed(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     return dimension.join(F.broadcast(used.distinct()), key, "semi")
 
 
+def covering_ranges(rows: DataFrame, key: str, max_ranges: int = 128) -> Column:
+    """A filter of a few ranges that all text keys of ``rows`` pass, with which a scan skips sorted data."""
+    keys = rows.select(key).dropna().withColumn("cut", F.explode(F.lit(list(_RANGE_CUTS))))
+    stems = keys.groupBy("cut", F.left(key, F.length(key) - F.col("cut")))
+    ranges = stems.agg(F.min(key).alias("low"), F.max(key).alias("high")).orderBy(F.desc("cut")).take(max_ranges + 1)
+    complete = [found for found in ranges if len(ranges) <= max_ranges or found.cut > ranges[-1].cut]
+    tests = [F.col(key).between(found.low, found.high) for found in complete if found.cut == complete[-1].cut]
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return tests[0] if tests else F.lit(bool(ranges))
+
+
 def flag_exists(rows: DataFrame, other: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: whether ``other`` has a row with the same key. Rows are never multiplied."""
     known = other.select(key).distinct().withColumn(flag, F.lit(True))

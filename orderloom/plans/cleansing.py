@@ -6,6 +6,7 @@ and is filled in before versions compete, so it also takes part in breaking ties
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import parse_day
 from orderloom.operators.ranking import exact_quantile
 from orderloom.operators.selection import first_per_group, nulls_last
-from orderloom.runtime.sizing import is_one_split
 from orderloom.sources.feeds import ORDERS
 
 DATE_COLUMNS = ("order_date", "shipped_date")
@@ -37,10 +37,10 @@ def median_discount(orders: DataFrame) -> float | None:
     return exact_quantile(orders.where(has_keys()), "discount_pct", Fraction(1, 2))
 
 
-def order_versions(orders: DataFrame, default_discount: float | None) -> DataFrame:
-    """Every raw row that has keys, with dates parsed and a missing discount filled."""
+def order_versions(orders: DataFrame, default_discount: float | None, carried: Sequence[str] = ()) -> DataFrame:
+    """Every raw row that has keys, with dates parsed and a missing discount filled, and any ``carried`` columns."""
     default = F.lit(default_discount).cast("double")
-    keyed = parse_dates(orders.select(*ORDERS.names).where(has_keys()))
+    keyed = parse_dates(orders.select(*ORDERS.names, *carried).where(has_keys()))
     return keyed.withColumn("discount_pct", F.coalesce(F.nanvl("discount_pct", default), default))
 
 
@@ -52,11 +52,8 @@ def version_precedence() -> list[Column]:
 def latest_versions(orders: DataFrame, default_discount: float | None) -> DataFrame:
     """The winning version of each order.
 
-    Every task passes on only its own winner of an order, so a storm of resent rows is never
-    shuffled. A feed so small that a single task would read it is spread over all cores instead.
+    Every task passes on only its own winner of an order, so a storm of resent rows is never shuffled.
     """
-    if is_one_split(orders):
-        orders = orders.repartition("order_id")
     return first_per_group(order_versions(orders, default_discount), ["order_id"], version_precedence())
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,9 @@ def feeds_for(orders: DataFrame, feeds: Feeds) -> Feeds:
     )
 
 
-def _joined(cleansed: DataFrame, feeds: Feeds, how: str) -> DataFrame:
+def _joined(
+    cleansed: DataFrame, feeds: Feeds, how: str, strategies: Mapping[str, str], carried: Sequence[str] = ()
+) -> DataFrame:
     price = exact_price("unit_price").alias("_price")
     products = feeds.products.select(*PRODUCTS.names, price, F.lit(True).alias("_known_product"))
     customers = feeds.customers.select(*CUSTOMERS.names, F.lit(True).alias("_known_customer"))
@@ -32,35 +36,38 @@ def _joined(cleansed: DataFrame, feeds: Feeds, how: str) -> DataFrame:
     # be broadcast comes last, so that its columns travel through no shuffle.
     orders = flag_exists(cleansed, feeds.returns, "order_id", "is_returned")
     for dimension, key in reversed(dimensions) if is_small(products) else dimensions:
-        orders = lookup(orders, dimension, [key], how, spread_by=["order_id"], keys_like=feeds.orders)
+        orders = lookup(
+            orders, dimension, [key], how, spread_by=["order_id"], keys_like=feeds.orders, strategy=strategies.get(key)
+        )
     measures = {
         "order_revenue": paid_units() * F.col("_price"),
         "days_to_ship": F.datediff("shipped_date", "order_date"),
         **order_month_columns(),
         "is_orphan": F.isnull("_known_product") | F.isnull("_known_customer"),
     }
-    passed = [*ORDERS.names, "is_returned", *PRODUCTS.names[1:], *CUSTOMERS.names[1:]]
+    passed = [*ORDERS.names, "is_returned", *PRODUCTS.names[1:], *CUSTOMERS.names[1:], *carried]
     return orders.select(*passed, *[measure.alias(name) for name, measure in measures.items()])
 
 
-def enrich(cleansed: DataFrame, feeds: Feeds) -> DataFrame:
+def enrich(cleansed: DataFrame, feeds: Feeds, strategies: Mapping[str, str] | None = None) -> DataFrame:
     """The Silver rows of cleansed orders. ``feeds.orders`` serves only to find the hot join keys.
 
     An unknown product or customer drops an order, and one that is listed twice repeats it.
     Revenue is quantity times catalogue price less the discount, as an exact decimal. It is gross:
-    status and returns do not change it.
+    status and returns do not change it. ``strategies`` may choose the kind of join by its key, as in
+    ``{"customer_id": "merge"}``; otherwise the dimension's size decides.
     """
-    return _joined(cleansed, feeds, "inner").drop("is_orphan")
+    return _joined(cleansed, feeds, "inner", strategies or {}).drop("is_orphan")
 
 
-def enrich_keeping_orphans(cleansed: DataFrame, feeds: Feeds) -> DataFrame:
-    """``enrich``, but the orders that it would drop stay, marked by ``is_orphan``."""
-    return _joined(cleansed, feeds, "left")
+def enrich_keeping_orphans(cleansed: DataFrame, feeds: Feeds, carried: Sequence[str] = ()) -> DataFrame:
+    """``enrich``, but the orders that it would drop stay, marked by ``is_orphan``, and so do ``carried`` columns."""
+    return _joined(cleansed, feeds, "left", {}, carried)
 
 
-def enriched_orders(feeds: Feeds) -> DataFrame:
+def enriched_orders(feeds: Feeds, strategies: Mapping[str, str] | None = None) -> DataFrame:
     """The Silver rows of four raw feeds."""
-    return enrich(cleanse_orders(feeds.orders), feeds)
+    return enrich(cleanse_orders(feeds.orders), feeds, strategies)
 
 
 def dated(orders: DataFrame) -> DataFrame:

@@ -136,10 +136,18 @@ def with_repaired_ids(orders: DataFrame, feeds: Feeds) -> DataFrame:
 
 
 def repairable_orders(feeds: Feeds) -> DataFrame:
-    """The orders that have a misspelt customer or product id, with the ids that they should have."""
+    """The orders that have a misspelt customer or product id, with the ids that they should have.
+
+    An order is ``recovered`` if both its ids are known after the repair, so that it would reach Silver.
+    """
     ids = ["customer_id", "repaired_customer_id", "product_id", "repaired_product_id"]
     repaired = with_repaired_ids(cleanse_orders(feeds.orders), feeds).dropna("all", subset=ids[1::2])
-    return repaired.select("order_id", "order_date", *ids)
+    recovered = F.lit(True)
+    for key, dimension in (("customer_id", feeds.customers), ("product_id", feeds.products)):
+        known = dimension.select(key, F.col(key).alias(f"known_{key}")).distinct()
+        repaired = lookup(repaired, known, [key], "left", spread_by=["order_id"], keys_like=feeds.orders)
+        recovered &= F.coalesce(f"known_{key}", f"repaired_{key}").isNotNull()
+    return repaired.select("order_id", "order_date", *ids, recovered.alias("recovered"))
 
 
 def _repeats(name: str, dimension: DataFrame) -> DataFrame:

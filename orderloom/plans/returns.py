@@ -68,7 +68,8 @@ def return_reasons(silver: DataFrame, returns: DataFrame) -> DataFrame:
 def refund_exceptions(silver: DataFrame, returns: DataFrame) -> DataFrame:
     """Returned orders whose refunds look wrong, with one row for each ``finding``, for finance to follow up.
 
-    An order that Silver lists at several prices is measured by the highest.
+    An order that Silver lists at several prices is measured by the highest. As in the funnel, one
+    without a status has not shipped.
     """
     orders = (
         silver.where("is_returned")
@@ -90,7 +91,7 @@ def refund_exceptions(silver: DataFrame, returns: DataFrame) -> DataFrame:
         "refund_exceeds_revenue": cents("refunded") > cents("order_revenue"),
         "negative_refund": F.col("least_refund") < 0,
         "returned_before_ordered": F.col("first_return_date") < F.col("order_date"),
-        "returned_unshipped": ~is_shipped(),
+        "returned_unshipped": ~is_shipped().eqNullSafe(True),
     }
     finding = F.explode(all_labels(findings)).alias("finding")
     return orders.join(refunds, "order_id").select("order_id", finding, "return_count", "refunded", "order_revenue")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import fraction, total
 from orderloom.operators.calendar import up_to
 from orderloom.operators.selection import first_per_group
-from orderloom.plans.cleansing import median_discount, order_versions, version_precedence
+from orderloom.plans.cleansing import order_versions, version_precedence
 from orderloom.plans.enrichment import dated
 from orderloom.runtime.scratch import materialize
 
@@ -83,7 +83,7 @@ def status_transitions(orders: DataFrame) -> DataFrame:
     An order's status on a day is that of the day's winning version. A move to the same status is
     a correction of something else.
     """
-    versions = dated(order_versions(orders, median_discount(orders)))
+    versions = dated(order_versions(orders, default_discount=None))
     days = first_per_group(versions, ["order_id", "order_date"], version_precedence())
     history = Window.partitionBy("order_id").orderBy("order_date")
     moves = days.select(

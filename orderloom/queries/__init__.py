@@ -19,6 +19,7 @@ from orderloom.queries import (
     gold,
     landing,
     predictions,
+    privacy,
     products,
     profiles,
     quality,
@@ -40,6 +41,7 @@ _TOPICS = (
     customers,
     retention,
     profiles,
+    privacy,
     estimates,
     predictions,
     streams,

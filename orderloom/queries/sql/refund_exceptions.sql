@@ -12,7 +12,7 @@ WITH sold AS (
                CASE WHEN round(sum(amount), 2) > round(order_revenue, 2) THEN 'refund_exceeds_revenue' END,
                CASE WHEN min(amount) < 0 THEN 'negative_refund' END,
                CASE WHEN min(day) < order_date THEN 'returned_before_ordered' END,
-               CASE WHEN status NOT IN ('Shipped', 'Delivered') THEN 'returned_unshipped' END
+               CASE WHEN coalesce(status, '') NOT IN ('Shipped', 'Delivered') THEN 'returned_unshipped' END
            ]) AS finding,
            count(*) AS return_count,
            sum(amount)::DOUBLE AS refunded,

@@ -32,6 +32,13 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(target) if entry.isDirectory()]
 
 
+def entries(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """The names directly inside a folder that match a glob pattern."""
+    system, target = resolve(spark, path)
+    matching = system.listStatus(target, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return [entry.getPath().getName() for entry in matching]
+
+
 def entry_count(spark: SparkSession, path: str) -> int:
     """The number of files and folders directly inside a folder; 0 if it is missing."""
     system, target = resolve(spark, path)

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -19,6 +20,8 @@ from orderloom.runtime import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folders: ContextVar[list[str]] = ContextVar("scope_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -31,25 +34,39 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a folder with a name of its own inside the shared folder."""
-    folder = filesystem.qualified(spark, f"{shared_folder(spark)}/orderloom-{purpose}-{uuid.uuid4().hex}")
+def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """Make a folder with a name of its own, by default inside the shared folder."""
+    folder = filesystem.qualified(spark, f"{parent or shared_folder(spark)}/orderloom-{purpose}-{uuid.uuid4().hex}")
     filesystem.make_folder(spark, folder)
     return folder
 
 
 def session_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a ``new_folder`` that is removed when the application ends."""
+    """Make a ``new_folder`` that is removed when the enclosing ``scope`` or the application ends."""
     folder = new_folder(spark, purpose)
     system, path = filesystem.resolve(spark, folder)
     system.deleteOnExit(path)
+    _scope_folders.get([]).append(folder)
     return folder
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate results that this thread stores within the block, at its end."""
+    folders: list[str] = []
+    token = _scope_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(token)
+        for folder in folders:
+            _remove(spark, folder)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
     """Make a ``new_folder`` that is removed at the end of the block."""
-    folder = new_folder(spark, purpose)
+    folder = new_folder(spark, purpose, parent)
     try:
         yield folder
     finally:
@@ -67,7 +84,7 @@ def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and continue from a stored copy, which lasts as long as the application.
+    """Compute ``rows`` once and continue from a copy in a ``session_folder``.
 
     This cuts the lineage like a checkpoint. Unlike a checkpoint the copy is columnar and has a
     true size, so later steps read only the columns they need and joins can check it before they

@@ -22,11 +22,6 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
-def is_one_split(rows: DataFrame) -> bool:
-    """Whether a scan is too small for Spark to split it among tasks."""
-    return estimated_bytes(rows) <= _byte_setting(rows.sparkSession, "spark.sql.files.openCostInBytes")
-
-
 def _byte_setting(spark: SparkSession, key: str) -> int:
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

@@ -54,7 +54,9 @@ FEED_SCHEMAS = {"orders": ORDERS, "customers": CUSTOMERS, "products": PRODUCTS,
 INPUT_SCHEMAS = {
     **{f"feed_{feed}": schema for feed, schema in FEED_SCHEMAS.items()},
     "order_updates": StructType([*_schema(update_id=LONG, delivery_no=INT, received_at=TIME), *ORDERS]),
+    "return_updates": StructType([*_schema(update_id=LONG, delivery_no=INT, received_at=TIME), *RETURNS]),
     "customer_updates": StructType([*_schema(change_id=LONG, changed_at=TIME), *CUSTOMERS]),
+    "erasure_requests": _schema(request_id=LONG, requested_at=TIME, customer_id=TEXT),
     "landing_csv": _schema(file_name=TEXT, feed=TEXT, line_no=LONG, line_text=TEXT),
     "landing_json": _schema(file_name=TEXT, line_no=LONG, line_text=TEXT),
 }

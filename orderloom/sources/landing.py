@@ -12,11 +12,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import FractionalType, IntegralType, StringType, StructField, StructType
 
-from orderloom.functions.text import csv_field_count
+from orderloom.functions.text import INTEGER_PATTERN, NUMBER_PATTERN, csv_field_count
 from orderloom.runtime import filesystem
 from orderloom.runtime.scratch import materialize_measured, small_frame
+from orderloom.sources.file_names import HIDDEN_DATA_FILES, unescaped
 
 log = logging.getLogger(__name__)
 
@@ -24,10 +25,13 @@ CORRUPT_RECORD = "_corrupt_record"
 # Within a quoted field a quote is doubled, and a backslash means nothing special.
 CSV_DIALECT = {"escape": '"'}
 _KEEP_MALFORMED = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
-TYPED_OPTIONS = {
-    "csv": {**_KEEP_MALFORMED, **CSV_DIALECT, "header": "true"},
-    "json": {**_KEEP_MALFORMED, "allowNonNumericNumbers": "false"},
-}
+# With Unicode noncharacters as separator and quote, the CSV source gives whole lines after the header.
+_WHOLE_LINES = {**_KEEP_MALFORMED, "header": "true", "sep": "\ufffe", "quote": "\uffff"}
+# The CSV source takes a line of tabs or other control characters for blank.
+_CONTROL_LINE = r"\A *+[\x00-\x1F][\x00-\x20]*+\z"
+
+# A batch or stream reader's ``load``, bound to its paths.
+Scan = Callable[..., DataFrame]
 
 
 def _path_part(position: int) -> Column:
@@ -37,7 +41,7 @@ def _path_part(position: int) -> Column:
 
 
 def _file_name() -> Column:
-    return _path_part(-1).alias("file_name")
+    return unescaped(_path_part(-1)).alias("file_name")
 
 
 def _existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
@@ -58,14 +62,71 @@ def _with_text(schema: StructType, *names: str) -> StructType:
     return StructType([*schema, *(StructField(name, StringType()) for name in names)])
 
 
+def _is_filled() -> Column:
+    return F.ltrim("value") != ""
+
+
+def _batch_scan(spark: SparkSession, paths: list[str]) -> Scan:
+    return lambda *source, **options: spark.read.load(paths, *source, **options)
+
+
+def _csv_lines(scan: Scan) -> DataFrame:
+    """The ``line`` and ``file_name`` of every line after a header that holds more than spaces."""
+    lines = scan("csv", _with_text(StructType(), "line", CORRUPT_RECORD), **_WHOLE_LINES)
+    passed_over = scan("text").where((F.col("value") < "!") & F.col("value").rlike(_CONTROL_LINE))
+    return lines.select(F.coalesce(CORRUPT_RECORD, "line").alias("line"), _file_name()).union(
+        passed_over.select("value", _file_name())
+    )
+
+
+def _typed_value(text: Column, field: StructField) -> Column:
+    """Spark's own parsing would also accept Java's notations, such as ``15d`` and ``0x1p3``."""
+    for kind, pattern in ((IntegralType, INTEGER_PATTERN), (FractionalType, NUMBER_PATTERN)):
+        if isinstance(field.dataType, kind):
+            return F.when(text.rlike(pattern), text.try_cast(field.dataType))
+    return text.try_cast(field.dataType)
+
+
+def _typed_records(scan: Scan, schema: StructType, file_format: str) -> DataFrame:
+    if file_format == "json":
+        records = scan("json", _with_text(schema, CORRUPT_RECORD), **_KEEP_MALFORMED, allowNonNumericNumbers="false")
+        return records.select("*", _file_name())
+    texts = _with_text(StructType(), *schema.names, CORRUPT_RECORD).toDDL()
+    split = _csv_lines(scan).withColumn("fields", F.from_csv("line", texts, {**_KEEP_MALFORMED, **CSV_DIALECT}))
+    fields = F.col("fields")
+    values = {field.name: _typed_value(fields[field.name], field) for field in schema}
+    faults = [fields[name].isNotNull() & value.isNull() for name, value in values.items()]
+    is_corrupt = reduce(lambda a, b: a | b, faults, fields[CORRUPT_RECORD].isNotNull())
+    typed = [value.alias(name) for name, value in values.items()]
+    return split.select(*typed, F.when(is_corrupt, F.col("line")).alias(CORRUPT_RECORD), "file_name")
+
+
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """Log and return a folder's data files that no scan reads, as their names start with a dot or an underscore."""
+    hidden = filesystem.entries(spark, folder, HIDDEN_DATA_FILES) if filesystem.exists(spark, folder) else []
+    for name in hidden:
+        log.warning("%s in %s is not read until it is renamed", name, folder)
+    return hidden
+
+
+def count_records(spark: SparkSession, path: str, file_format: str = "csv") -> int:
+    """The lines of a file or folder that are neither blank nor a CSV file's header, counted without parsing them."""
+    if not filesystem.exists(spark, path):
+        return 0
+    files = spark.read.text(path).where(_is_filled()).groupBy("_metadata.file_path").count()
+    return files.agg(F.zeroifnull(F.sum(F.col("count") - int(file_format == "csv")))).first()[0]
+
+
 def list_files(spark: SparkSession, landing: str) -> DataFrame:
     """Subfolder, name and size of every file under ``landing``, without opening any.
 
-    Like every Spark scan, this passes over empty files and names that start with a dot or an
-    underscore. A missing folder is logged and gives no rows.
+    Like every Spark scan, this passes over empty files and ``hidden_files``, which are logged.
+    A missing folder is logged and gives no rows.
     """
     if not _existing(spark, [landing]):
         return small_frame(spark, [], "folder string, file_name string, size_bytes bigint")
+    for folder in ("", *filesystem.subfolders(spark, landing)):
+        hidden_files(spark, f"{landing}/{folder}")
     files = spark.read.load(landing, "binaryFile", recursiveFileLookup=True)
     return files.select(_path_part(-2).alias("folder"), _file_name(), F.col("length").alias("size_bytes"))
 
@@ -74,13 +135,12 @@ def read_typed(spark: SparkSession, path: str, schema: StructType, file_format:
     """Every record of a file or folder under ``schema``, with ``_corrupt_record`` and ``file_name``.
 
     CSV fields bind by position and JSON keys by name. A malformed line keeps the fields that
-    parse, and its text in ``_corrupt_record``. Spark checks only the fields that a query uses, so
-    store the records before asking which are corrupt. A missing path is logged and gives no rows.
+    parse, and its text in ``_corrupt_record``. Spark checks only the JSON fields that a query uses, so
+    store such records before asking which are corrupt. A missing path is logged and gives no rows.
     """
-    schema = _with_text(schema, CORRUPT_RECORD)
     if not _existing(spark, [path]):
-        return small_frame(spark, [], _with_text(schema, "file_name"))
-    return spark.read.load(path, file_format, schema, **TYPED_OPTIONS[file_format]).select("*", _file_name())
+        return small_frame(spark, [], _with_text(schema, CORRUPT_RECORD, "file_name"))
+    return _typed_records(_batch_scan(spark, [path]), schema, file_format)
 
 
 def read_inferred(spark: SparkSession, path: str, file_format: str = "csv", required: Sequence[str] = ()) -> DataFrame:
@@ -96,11 +156,16 @@ def read_inferred(spark: SparkSession, path: str, file_format: str = "csv", requ
     return records
 
 
-def stream_typed(spark: SparkSession, folder: str, schema: StructType, file_format: str = "csv") -> DataFrame:
-    """``read_typed`` as a stream of the files that appear anywhere under ``folder``."""
-    options = {**TYPED_OPTIONS[file_format], "recursiveFileLookup": "true"}
-    records = spark.readStream.load(folder, file_format, _with_text(schema, CORRUPT_RECORD), **options)
-    return records.select("*", _file_name())
+def stream_typed(
+    spark: SparkSession, folder: str, schema: StructType, file_format: str = "csv", batch_bytes: int = 64 << 30
+) -> DataFrame:
+    """``read_typed`` as a stream of the files that appear anywhere under ``folder``, ``batch_bytes`` at a time."""
+
+    def scan(*source: object, **options: str) -> DataFrame:
+        reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+        return reader.load(folder, *source, **options)
+
+    return _typed_records(scan, schema, file_format)
 
 
 class RawCsv:
@@ -123,14 +188,12 @@ class RawCsv:
     def records(self) -> DataFrame:
         """One row per line after a header: ``feed``, ``file_name`` and the ``fields``, null where empty."""
         schema = self._text_schema()
-        reader = self._spark.read.schema(schema).options(header=True, **CSV_DIALECT)
-        return self._scan(reader.csv, F.array(*schema.names).alias("fields"))
+        split = self._of_all_feeds(_csv_lines).withColumn("split", F.from_csv("line", schema.toDDL(), CSV_DIALECT))
+        return split.select("feed", "file_name", F.array(*(f"split.{name}" for name in schema.names)).alias("fields"))
 
-    def _scan(self, read: Callable[[list[str]], DataFrame], *columns: Column | str) -> DataFrame:
-        feeds = [
-            read(paths).select(F.lit(feed).alias("feed"), _file_name(), *columns) for feed, paths in self._paths.items()
-        ]
-        return reduce(DataFrame.union, feeds)
+    def _of_all_feeds(self, read: Callable[[Scan], DataFrame]) -> DataFrame:
+        scans = {feed: _batch_scan(self._spark, paths) for feed, paths in self._paths.items()}
+        return reduce(DataFrame.union, [read(scan).withColumn("feed", F.lit(feed)) for feed, scan in scans.items()])
 
     def _text_schema(self) -> StructType:
         return _with_text(StructType(), *(f"field_{index}" for index in range(self._width)))
@@ -138,8 +201,8 @@ class RawCsv:
     def _scan_first_lines(self) -> DataFrame:
         # A large file is read in several blocks, and the ids rise within each.
         position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-        is_filled = F.col("value").rlike(r"[^\x00-\x20]")
-        lines = self._scan(self._spark.read.text, "value", F.when(is_filled, position).alias("position"))
+        columns = _file_name(), "value", F.when(_is_filled(), position).alias("position")
+        lines = self._of_all_feeds(lambda scan: scan("text").select(*columns))
         return (
             lines.groupBy("feed", "file_name")
             .agg(

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 SHARD = "shard"
 SHARD_COUNT = 16
+ID_RANGE = "id_range"
+_SERIAL_CHARS = 4
+_MAX_ID_RANGES = 4096
 
 
 class SchemaConflict(ValueError):
@@ -21,20 +24,12 @@ class SchemaConflict(ValueError):
 
 @dataclass(frozen=True)
 class Layout:
-    """A folder per value of the ``partition_by`` columns, which must be integers or dates.
-
-    With ``bucket_by``, rows are also hashed by that column into ``buckets`` files, so that a join
-    on it does not shuffle the table.
-    """
+    """A folder per value of the ``partition_by`` columns, which must be integers or dates."""
 
     partition_by: Sequence[str] = ()
-    bucket_by: str | None = None
-    buckets: int = 0
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of a file together. Unlike a repartition, rebalancing splits a huge partition."""
-        if self.bucket_by:
-            return rows.repartition(self.buckets, self.bucket_by)
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def folder(self) -> Column:
@@ -48,9 +43,7 @@ class Layout:
 
     def clauses(self) -> str:
         """The layout as part of a ``CREATE TABLE`` statement."""
-        partitions = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        buckets = f"CLUSTERED BY ({self.bucket_by}) INTO {self.buckets} BUCKETS" if self.bucket_by else ""
-        return f"{partitions} {buckets}"
+        return f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
 
 
 def with_shard(rows: DataFrame, key: str) -> DataFrame:
@@ -58,6 +51,12 @@ def with_shard(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn(SHARD, F.pmod(F.xxhash64(key), F.lit(SHARD_COUNT)).cast("int"))
 
 
+def with_id_range(rows: DataFrame, key: str) -> DataFrame:
+    """Add a partition column that ids share if they differ only in their last characters, as recent serial ids do."""
+    stem = F.left(key, F.length(key) - _SERIAL_CHARS)
+    return rows.withColumn(ID_RANGE, F.pmod(F.xxhash64(stem), F.lit(_MAX_ID_RANGES)).cast("int"))
+
+
 def united_schema(stored: StructType, offered: StructType) -> StructType:
     """The stored columns in their order, followed by the offered columns that are new."""
     known = {field.name.lower(): field.dataType.simpleString() for field in stored}

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.runtime.scratch import session_folder, temporary_folder
+from orderloom.sources.file_names import escaped
 
 # The task functions below travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,11 +80,11 @@ def unpack(lines: DataFrame) -> str:
 
     The folder is new, has a subfolder per feed and lasts as long as the application. Lines are
     sorted and encoded in evenly sized ranges, however large one file is. All that is left to a
-    single task is to copy a file's finished pieces end to end.
+    single task is to copy a file's finished pieces end to end. Names that Spark would not read are escaped.
     """
     spark = lines.sparkSession
     landing = session_folder(spark, "landing")
-    path, text = F.concat_ws("/", "feed", "file_name"), F.concat("line_text", F.lit("\n"))
+    path, text = F.concat_ws("/", "feed", escaped(F.col("file_name"))), F.concat("line_text", F.lit("\n"))
     ordered = (
         lines.select(path.alias("path"), "line_no", text.alias("text"))
         .repartitionByRange("path", "line_no")

@@ -14,8 +14,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.operators.joins import join_null_safe
 from orderloom.runtime import filesystem
-from orderloom.runtime.scratch import new_folder, small_frame
-from orderloom.runtime.sizing import shuffle_partitions
+from orderloom.runtime.scratch import new_folder, small_frame, temporary_folder
 from orderloom.sources.layout import Layout, united_schema
 
 DEFINITION_FILE = "_definition.json"
@@ -45,7 +44,7 @@ class Warehouse:
     def open(
         cls, spark: SparkSession, database: str, location: str | None = None, table_format: str = "parquet"
     ) -> Warehouse:
-        """Use a database, creating it at ``location`` or in the catalog's own folder if it is missing."""
+        """Use ``schema`` or ``catalog.schema``, creating it at ``location`` or in the catalog's folder if missing."""
         statement, arguments = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database}
         if location:
             statement += " LOCATION :location"
@@ -85,45 +84,45 @@ class Warehouse:
 
     def sql(self, statement: str) -> DataFrame:
         """Answer a SQL query in which the tables go by their plain names."""
-        for table in filesystem.subfolders(self.spark, self.location):
+        for table in filter(str.isidentifier, filesystem.subfolders(self.spark, self.location)):
             self.has(table)
-        current = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(self.database)
+        current = f"`{self.spark.catalog.currentCatalog()}`.{self.spark.catalog.currentDatabase()}"
+        self.spark.sql(f"USE {self.database}")
         try:
             return self.spark.sql(statement)
         finally:
-            self.spark.catalog.setCurrentDatabase(current)
+            self.spark.sql(f"USE {current}")
 
     def ensure(self, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create the table without rows unless it exists."""
         if not self.has(table):
             self.clear(table, schema, partition_by)
 
-    def clear(
-        self, table: str, schema: StructType, partition_by: Sequence[str] = (), bucket_by: str | None = None
-    ) -> None:
-        """Start the table anew without rows. With ``bucket_by`` it has a bucket per shuffle partition."""
+    def clear(self, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+        """Start the table anew without rows."""
+        layout = Layout(partition_by)
         if self.has(table):
-            self.replace(table, small_frame(self.spark, [], schema), partition_by)
-            self.spark.sql(f"DROP TABLE {self.name_of(table)}")
-        layout = Layout(partition_by, bucket_by, shuffle_partitions(self.spark) if bucket_by else 0)
-        self._save_definition(table, schema, layout)
-        self._register(table, schema, layout)
+            self._overwrite(table, small_frame(self.spark, [], schema), layout)
+        else:
+            self._save_definition(table, schema, layout)
+            self._register(table, schema, layout)
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the table's rows, columns and layout, and return the stored rows."""
+        """Replace the table's rows, columns and layout, and return the stored rows.
+
+        The new files are written beside an existing table and moved in when all are complete. So a
+        write that fails leaves the earlier rows, and ``rows`` may read from the table.
+        """
         layout = Layout(partition_by)
-        layout.arranged(rows).write.saveAsTable(
-            self.name_of(table),
-            format=self.table_format,
-            mode="overwrite",
-            partitionBy=list(partition_by),
-            path=self.folder_of(table),
-            partitionOverwriteMode="static",
-        )
-        if partition_by:
-            self.spark.sql(f"ALTER TABLE {self.name_of(table)} SET SERDEPROPERTIES {_OVERWRITE_BY_PARTITION}")
-        self._save_definition(table, rows.schema, layout)
+        if not self.has(table):
+            self._overwrite(table, rows, layout)
+            return self.read(table)
+        with temporary_folder(self.spark, "replacement", self.location) as aside:
+            layout.arranged(rows).write.save(aside, self.table_format, "append", list(partition_by))
+            self.clear(table, rows.schema, partition_by)
+            for name in filesystem.entries(self.spark, aside, "{part-*,*=*}"):
+                filesystem.move(self.spark, f"{aside}/{name}", f"{self.folder_of(table)}/{name}")
+        self._discover_files(table, layout)
         return self.read(table)
 
     def reload(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -136,7 +135,9 @@ class Warehouse:
         return self.replace(table, rows, partition_by)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a table without buckets, touching no stored file. New columns are null in earlier rows."""
+        """Add rows to a table, touching no stored file. New columns are null in earlier rows."""
+        if filesystem.exists(self.spark, f"{self.folder_of(table)}/_spark_metadata"):
+            raise ValueError(f"{self.name_of(table)} is written by a stream, whose file log would hide appended rows")
         self.ensure(table, rows.schema)
         stored, layout = self._definition(table)
         schema = united_schema(stored, rows.schema)
@@ -183,12 +184,25 @@ class Warehouse:
         kept = join_null_safe(self.read(table), outdated.select(*key), key, "anti")
         self.replace_partitions(table, kept.unionByName(rows), outdated)
 
+    def _overwrite(self, table: str, rows: DataFrame, layout: Layout) -> None:
+        layout.arranged(rows).write.saveAsTable(
+            self.name_of(table),
+            format=self.table_format,
+            mode="overwrite",
+            partitionBy=list(layout.partition_by),
+            path=self.folder_of(table),
+            partitionOverwriteMode="static",
+        )
+        if layout.partition_by:
+            self.spark.sql(f"ALTER TABLE {self.name_of(table)} SET SERDEPROPERTIES {_OVERWRITE_BY_PARTITION}")
+        self._save_definition(table, rows.schema, layout)
+
     def _definition_path(self, table: str) -> str:
         return f"{self.folder_of(table)}/{DEFINITION_FILE}"
 
     def _definition(self, table: str) -> tuple[StructType, Layout]:
         definition = json.loads(filesystem.read_text(self.spark, self._definition_path(table)))
-        return StructType.fromJson(definition.pop("schema")), Layout(**definition)
+        return StructType.fromJson(definition["schema"]), Layout(definition["partition_by"])
 
     def _save_definition(self, table: str, schema: StructType, layout: Layout) -> None:
         definition = {"schema": schema.jsonValue(), **asdict(layout)}

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.functions.dates import month_start, parse_day
+from orderloom.functions.dates import parse_day
 from orderloom.plans.cleansing import has_keys
+from orderloom.sources.layout import ID_RANGE, with_id_range
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.sinks import update_table
 
@@ -39,20 +40,15 @@ def match_returns(
         )
         .where(F.col("return_rows") > 0)
         .withColumn("days_to_return", F.datediff("first_return_date", "order_date"))
-        .withColumn("return_month", month_start("first_return_date"))
     )
-
-    def merge(rows: DataFrame) -> None:
-        stored = warehouse.read(MATCHES)
-        # A further return can move an order's row to an earlier month, so its old month is rewritten too.
-        movable = stored.join(rows.where(F.col("return_rows") > 1), "order_id", "semi")
-        merged = stored.join(rows, "order_id", "anti").unionByName(rows)
-        warehouse.replace_partitions(MATCHES, merged, scope=rows.unionByName(movable))
-
-    warehouse.ensure(MATCHES, matches.schema, ["return_month"])
-    return update_table(matches, warehouse, MATCHES, merge, available_now)
+    # Laid out by the order id, which never changes, so a batch reads only the partitions of its own rows.
+    placed = with_id_range(matches, "order_id")
+    warehouse.ensure(MATCHES, placed.schema, [ID_RANGE])
+    return update_table(
+        placed, warehouse, MATCHES, lambda rows: warehouse.merge(MATCHES, rows, ["order_id"]), available_now
+    )
 
 
 def return_matches(warehouse: Warehouse) -> DataFrame:
     """The rows that ``match_returns`` keeps."""
-    return warehouse.read(MATCHES).drop("return_month")
+    return warehouse.read(MATCHES).drop(ID_RANGE)

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from orderloom.runtime.session import local_session
 from orderloom.sources.feeds import Feeds, read_feeds
 from orderloom.sources.warehouse import Warehouse
-from tests.shops import EXTREME_SHOP, SMALL_SHOP, TINY_SHOP, OddShop, write_landing, write_tables
+from tests.shops import EXTREME_SHOP, SMALL_SHOP, TINY_SHOP, OddShop, with_late_arrivals, write_landing, write_tables
 from tests.support import CLUSTER_LIKE, session_with
 
 hypothesis_settings.register_profile(
@@ -51,12 +51,12 @@ def small_landing(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def odd_shop(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("odd"), OddShop().tables())
+    return write_tables(tmp_path_factory.mktemp("odd"), with_late_arrivals(OddShop().tables()))
 
 
 @pytest.fixture(scope="session")
 def extreme_shop(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("extreme"), EXTREME_SHOP)
+    return write_tables(tmp_path_factory.mktemp("extreme"), with_late_arrivals(EXTREME_SHOP))
 
 
 @pytest.fixture(scope="session")

@@ -87,6 +87,23 @@ def write_tables(folder: Path, tables: Tables) -> str:
     return str(folder)
 
 
+def with_late_arrivals(tables: Tables) -> Tables:
+    """Add late returns and erasure requests for some of a shop's own ids, and for null, unknown and repeated ones."""
+    noon = datetime.datetime(2024, 6, 1, 12)
+    order_ids = [row[0] for row in tables["feed_orders"][::7]]
+    order_ids += [row[3] for row in tables.get("order_updates", [])[::3]]
+    customer_ids = [row[0] for row in tables["feed_customers"][::4]]
+    return {
+        **tables,
+        "return_updates": [
+            (n, n % 2, noon, None, order_id, None, None, None) for n, order_id in enumerate([*order_ids, None, "?"] * 2)
+        ],
+        "erasure_requests": [
+            (n, noon - datetime.timedelta(hours=n), who) for n, who in enumerate([*customer_ids, None, "?"] * 2)
+        ],
+    }
+
+
 def order(order_id: str | None, day: str | None, customer: str | None = "c1", product: str = "p1", **other) -> tuple:
     """A raw order row with plain values in the columns that a test does not care about."""
     row = dict(zip(ORDERS.names, (order_id, customer, product, 1, day, "Shipped", "Card", 0.0, None), strict=True))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from orderloom.jobs import bronze
 from orderloom.queries import landing as landing_queries
 from orderloom.runtime.scratch import materialize, small_frame
-from orderloom.sources.landing import RawCsv, list_files, read_inferred, read_typed
+from orderloom.sources.landing import RawCsv, list_files, read_inferred, read_typed, stream_typed
 from orderloom.sources.line_archive import unpack
 from tests.shops import SMALL_SHOP, write_landing
 from tests.support import assert_same_rows, local_path, rows_of, session_with
@@ -31,6 +31,29 @@ def test_malformed_csv_lines_keep_their_text_and_the_fields_that_parse(spark, tm
     assert_same_rows(materialize(read_typed(spark, str(tmp_path), SCHEMA)).drop("file_name"), list(expected.values()))
 
 
+def test_java_numbers_and_control_characters_are_corrupt_in_batch_and_stream(spark, tmp_path):
+    expected = [("a", 1, None, f"a,1,{number}") for number in ("15d", "0.5f", "0x1p3")]
+    expected += [("\t", None, None, "\t"), ("#\x01", 2, None, "#\x01,2"), ("\x00b", 3, 4.0, None)]
+    (tmp_path / "a.csv").write_text("\n".join(["k,n,v", *(row[3] for row in expected[:-1]), "\x00b,3,4"]))
+    assert_same_rows(read_typed(spark, str(tmp_path), SCHEMA).drop("file_name"), expected)
+    writer = stream_typed(spark, str(tmp_path), SCHEMA).writeStream.trigger(availableNow=True)
+    writer.start(format="memory", queryName="odd_numbers").awaitTermination()
+    assert_same_rows(spark.table("odd_numbers").drop("file_name"), expected)
+
+
+def test_the_audit_notices_a_line_that_the_reader_loses(warehouse, small_landing, monkeypatch):
+    monkeypatch.setattr(bronze, "read_typed", lambda *source: read_typed(*source).where("order_id IS NOT NULL"))
+    assert bronze.load_feed(f"{small_landing}/orders", warehouse, "orders") == ("orders", 13, 12, 1, "WARNING")
+
+
+def test_files_with_names_that_spark_avoids_are_listed_and_loaded(spark):
+    names = ["_late.csv", ".late.csv", "orders_2024-01-01T10:30.csv", "~escaped~%3A~", "_50%25.csv"]
+    lines = [("orders", name, number, "a,1,2") for name in names for number in (1, 2)]
+    folder = unpack(small_frame(spark, lines, LINES))
+    for files in (list_files(spark, folder), read_typed(spark, f"{folder}/orders", SCHEMA)):
+        assert sorted(rows_of(files, "file_name")) == sorted(zip(names))
+
+
 def test_a_missing_json_key_is_null_but_a_wrong_type_is_corrupt(spark, tmp_path):
     expected = {
         '{"v": 2, "k": "a", "other": [1]}': ("a", None, 2.0, None),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from orderloom.runtime.scratch import materialize, shared_folder, small_frame, staged
 from orderloom.sources.layout import SchemaConflict
 from orderloom.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, executed_plan, local_path, rows_of, session_with, table_files
+from tests.support import assert_same_rows, local_path, rows_of, session_with, table_files
 
 ROWS = [(1, "a", 1), (2, "b", 1), (3, "c", 2), (4, "d", None)]
 
@@ -62,14 +62,12 @@ def test_append_does_not_commit_what_a_crashed_write_left_behind(warehouse, fram
     assert_same_rows(warehouse.read("t"), ROWS)
 
 
-def test_a_bucketed_table_is_not_shuffled_by_its_key_even_in_a_later_session(warehouse, frame):
+def test_a_cleared_table_takes_partitions_in_its_new_layout(warehouse, frame):
     warehouse.replace("t", frame(ROWS[:1]))
-    warehouse.clear("t", frame([]).schema, ["month"], bucket_by="id")
+    warehouse.clear("t", frame([]).schema, ["month"])
     assert sorted(warehouse.overwrite_partitions("t", frame(ROWS[1:3]))) == ["month=1", "month=2"]
     reopened = Warehouse.open(warehouse.spark, f"{warehouse.database}_again", warehouse.location)
-    counted = reopened.read("t").groupBy("id").count()
-    assert sorted(rows_of(counted)) == [(2, 1), (3, 1)]
-    assert "Exchange" not in executed_plan(counted)
+    assert_same_rows(reopened.read("t"), ROWS[1:3])
 
 
 def test_replacing_partitions_empties_those_without_rows_and_spares_the_others(warehouse, frame):
