@@ -29,7 +29,10 @@ def map_batches(
 def _batches(values: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy(), dtype=np.int64)
     bounds = [0, *(np.flatnonzero(np.diff(ends // max_bytes)) + 1).tolist(), len(values)]
-    return (values[start:end] for start, end in zip(bounds, bounds[1:]))
+    for start, end in zip(bounds, bounds[1:]):
+        yield values[start:end]
+        # Arrow would otherwise keep a batch's working memory from numpy and from the executor's other workers.
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,7 @@ from orderloom.llm.pretokenizing import BYTE_OF, PreTokenizer, split_into_words,
 
 ID_TYPE = np.dtype("<u4")
 # Each distinct word of a batch is encoded once, so larger batches save work but need more memory.
-_BATCH_BYTES = 12 * MEGABYTE
+_BATCH_BYTES = 8 * MEGABYTE
 
 
 def load_vocabulary(file_name: str, folder: str | None = None) -> Mapping:

@@ -20,6 +20,8 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
     chr(256 + number): byte for number, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))
 }
+# As Python objects, words and their pieces take twenty times their own size.
+_WORDS_AT_ONCE = 8192
 _ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
@@ -59,7 +61,10 @@ class PreTokenizer:
 
     def pieces(self, words: pa.Array) -> pa.Array:
         """The list of normalised pieces of each word. A special token is a piece of its own."""
-        words = words.cast(pa.large_string())
+        words, starts = words.cast(pa.large_string()), range(0, len(words) + 1, _WORDS_AT_ONCE)
+        return pa.concat_arrays([self._pieces(words[start : start + _WORDS_AT_ONCE]) for start in starts])
+
+    def _pieces(self, words: pa.Array) -> pa.Array:
         unusual = pc.match_substring_regex(words, r"[^\t-\r\x20-\x{24F}]")
         for special in self._specials:
             unusual = pc.or_(unusual, pc.match_substring(words, special))
