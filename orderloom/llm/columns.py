@@ -47,4 +47,5 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Compute a struct once and add its fields as columns, replacing those of the same names."""
     name = private_name()
     extended = rows.withColumn(name, struct)
-    return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
+    fields = extended.schema[name].dataType.names
+    return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)

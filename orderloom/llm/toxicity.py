@@ -69,7 +69,7 @@ def train_toxicity_model(
 
 
 def train_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from an audit of random documents: ``toxic`` = 1 confirms one, and the share of such labels is the prior."""
+    """Learn from an audit of random documents: ``toxic`` = 1 confirms one, and their share is the prior."""
     is_toxic = F.col("toxic") == 1
     prior = labels.agg(F.zeroifnull(F.avg(is_toxic.cast("int")))).first()[0]
     return train_toxicity_model(docs, labels.where(is_toxic), prior)

@@ -30,7 +30,8 @@ def test_each_stage_removes_exactly_its_own_cases(spark, tmp_path):
     for done, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1], 1):
         docs = materialize(stage(spark, docs, folder))
         assert docs.dtypes == columns
-        assert sorted(str(row.doc_id) for row in docs.collect()) == sorted(str(row[0]) for row in sum(groups[done:], []))
+        expected = sum(groups[done:], [])
+        assert sorted(str(row.doc_id) for row in docs.collect()) == sorted(str(row[0]) for row in expected)
     leaking = docs.where("doc_id = 500").first()
     assert leaking.text.endswith(" password=[SECRET]") and leaking.n_chars == len(leaking.text)
     pieces = corpus_pipeline.pack(spark, docs, folder)

@@ -49,6 +49,7 @@ def test_without_evidence_every_text_scores_the_prior(spark, labels, score):
 
 def test_held_out_accuracy_on_the_sample(spark):
     folder = data_folder("sf0.1")
-    scored = queries.toxicity_scores(spark, folder).where("held_out").join(read_input(spark, folder, "labels"), "doc_id")
+    labels = read_input(spark, folder, "labels")
+    scored = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
     flagged = dict(scored.groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.8 and flagged[0] < 0.02
