@@ -111,7 +111,7 @@ def append_delivery(delivery: DataFrame, delivery_no: int, warehouse: Warehouse)
 
 
 def append_once(rows: DataFrame, table: str, row_id: str, warehouse: Warehouse) -> None:
-    """Append the rows whose unique ``row_id`` the table lacks. Only its files within the range of these ids are read."""
+    """Append the rows whose unique ``row_id`` the table lacks, reading only its files in the range of these ids."""
     first, last = rows.agg(F.min(row_id), F.max(row_id)).first()
     if warehouse.has(table) and row_id in (stored := warehouse.read(table)).columns:
         rows = rows.join(stored.where(F.col(row_id).between(first, last)), row_id, "anti")

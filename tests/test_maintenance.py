@@ -102,7 +102,8 @@ def test_folded_steps_are_emptied(spark, feeds, warehouse, monkeypatch):
 def test_a_few_edits_leave_most_customer_files_untouched(spark, warehouse):
     customers.load_master(serial_rows(spark, 20_000, CUSTOMERS, profile("")), warehouse)
     before = table_files(warehouse, customers.MASTER)
-    edits = [(number, NOON, *profile(who, "B2B")) for number, who in enumerate(["A", "ID-00001127", "ID-00009000", "Z"])]
+    edited = ["A", "ID-00001127", "ID-00009000", "Z"]
+    edits = [(number, NOON, *profile(who, "B2B")) for number, who in enumerate(edited)]
     customers.merge_edits(small_frame(spark, edits, INPUT_SCHEMAS["customer_updates"]), warehouse)
     assert len(before) == 18 and len(before - table_files(warehouse, customers.MASTER)) == 4
     outcomes = customers.read_master(warehouse).groupBy("outcome").count()

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.jobs.incremental import IncrementalSilver
+from orderloom.jobs.journal import Journal
+from orderloom.operators.baskets import frequent_pairs
 from orderloom.plans import conversion, customers, loyalty, products, sales
 from orderloom.queries.inputs import silver_rows
 from orderloom.sources.feeds import read_feeds
 from orderloom.sources.warehouse import Warehouse
-from tests.support import executed_plan, stored_silver
+from tests.support import CLUSTER_LIKE, executed_plan, session_with, stored_silver
 
 
 @pytest.fixture(scope="module")
@@ -51,10 +53,16 @@ def test_rankings_and_histories_end_in_several_tasks(silver, plan):
     assert largest_share(plan(silver)) < 0.5
 
 
-def test_a_delivery_meets_the_journal_bucket_by_bucket(cluster, odd_shop, monkeypatch):
+def test_the_id_ranges_of_a_delivery_reach_the_scan_of_the_journal(spark, odd_shop, monkeypatch):
+    cluster = session_with(spark, {**CLUSTER_LIKE, "spark.sql.maxMetadataStringLength": "10000"})
     feeds, plans = read_feeds(cluster, odd_shop), []
     table = IncrementalSilver(feeds, Warehouse.fresh(cluster))
     table.load()
-    monkeypatch.setattr(Warehouse, "overwrite_partitions", lambda _, __, rows: plans.append(executed_plan(rows)))
+    monkeypatch.setattr(Journal, "_write", lambda _, __, rows: plans.append(executed_plan(rows)))
     table.merge(feeds.orders.withColumn("order_date", F.lit("2025-01-01")))
-    assert "Bucketed: true" in plans[0]
+    assert re.search(r"PushedFilters: \[.*(GreaterThanOrEqual|EqualTo)\(order_id", plans[0])
+
+
+def test_the_tiles_of_a_wide_basket_meet_in_tasks_of_their_own(cluster):
+    contents = cluster.range(90).select((F.col("id") % 3).alias("basket"), F.floor(F.col("id") / 3).alias("item"))
+    assert re.search(r"Join\S* \[basket#\d+L?, tile#", executed_plan(frequent_pairs(contents, 2, tile_items=5)))
