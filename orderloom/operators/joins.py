@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -18,7 +19,8 @@ PIECE_LOAD = 0.125
 # Keys are grouped into ranges by leaving out this many of their last characters, from coarse to fine.
 _RANGE_CUTS = (1024, 16, 8, 6, 5, 4, 3)
 
-_PIECE = "_piece"
+# A name that no input has.
+_PIECE = f"_piece_{uuid.uuid4().hex}"
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -74,6 +76,12 @@ class Salt:
         return F.when(key.isin(hashes), by_key[key])
 
 
+def in_key_sample(rows: DataFrame, by: str) -> Column:
+    """Picks, by a hash of a column, about as many rows as ``Salt`` needs to find their hot keys."""
+    wanted = SAMPLED_ROWS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return F.pmod(F.xxhash64(by), F.lit(max(rows.count(), 1))) < wanted
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

@@ -41,15 +41,21 @@ def with_group_total(rows: DataFrame, group: Sequence[str], value: str, name: st
 
 
 def exact_quantile(
-    rows: DataFrame, column: str, quantile: Fraction, max_collected: int = MAX_COLLECTED_VALUES
+    rows: DataFrame,
+    column: str,
+    quantile: Fraction,
+    max_collected: int = MAX_COLLECTED_VALUES,
+    weight: str | None = None,
 ) -> float | None:
     """The value at position ``ceil(quantile * n)`` of the n numbers in a column; None if n is 0.
 
     Nulls and NaN are not numbers. The rows are reduced to a histogram first. One of up to
     ``max_collected`` entries is read directly, and a longer one is searched on the cluster.
+    A row stands for as many numbers as its ``weight`` column says, by default for one.
     """
-    value = F.col(column)
-    histogram = rows.where(value.isNotNull() & ~F.isnan(value)).groupBy(value.alias("value")).count()
+    value, occurrences = F.col(column), F.sum(weight) if weight else F.count("*")
+    numbers = rows.where(value.isNotNull() & ~F.isnan(value))
+    histogram = numbers.groupBy(value.alias("value")).agg(occurrences.alias("count"))
     entries = sorted(histogram.limit(max_collected + 1).collect())
     if len(entries) <= max_collected:
         reached = list(accumulate(count for _, count in entries))

@@ -17,6 +17,7 @@ from orderloom.operators.ranking import exact_quantile
 from orderloom.operators.selection import first_per_group, nulls_last
 from orderloom.sources.feeds import ORDERS
 
+MEDIAN = Fraction(1, 2)
 DATE_COLUMNS = ("order_date", "shipped_date")
 # Versions of one date are compared in these columns, so the winner does not depend on row order.
 TIE_BREAKERS = tuple(name for name in ORDERS.names if name not in ("order_id", "order_date"))
@@ -34,7 +35,7 @@ def parse_dates(orders: DataFrame) -> DataFrame:
 
 def median_discount(orders: DataFrame) -> float | None:
     """The exact lower median of the discounts of all raw rows that have keys."""
-    return exact_quantile(orders.where(has_keys()), "discount_pct", Fraction(1, 2))
+    return exact_quantile(orders.where(has_keys()), "discount_pct", MEDIAN)
 
 
 def order_versions(orders: DataFrame, default_discount: float | None, carried: Sequence[str] = ()) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import order_month_columns
 from orderloom.functions.money import exact_price, paid_units
-from orderloom.operators.joins import flag_exists, lookup, narrowed
-from orderloom.plans.cleansing import cleanse_orders
+from orderloom.operators.joins import flag_exists, in_key_sample, lookup, narrowed
+from orderloom.operators.ranking import exact_quantile
+from orderloom.plans.cleansing import MEDIAN, cleanse_orders, has_keys, latest_versions
+from orderloom.runtime.scratch import staged
 from orderloom.runtime.sizing import is_small
 from orderloom.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feeds
 
@@ -66,8 +68,17 @@ def enrich_keeping_orphans(cleansed: DataFrame, feeds: Feeds, carried: Sequence[
 
 
 def enriched_orders(feeds: Feeds, strategies: Mapping[str, str] | None = None) -> DataFrame:
-    """The Silver rows of four raw feeds."""
-    return enrich(cleanse_orders(feeds.orders), feeds, strategies)
+    """The Silver rows of four raw feeds.
+
+    One narrow scan of the orders comes first. It gives the median discount and, if a dimension is
+    joined by a shuffle, also the sample on which the hot keys are found.
+    """
+    if not strategies and is_small(feeds.products) and is_small(feeds.customers):
+        return enrich(cleanse_orders(feeds.orders), feeds)
+    sampled = F.when(in_key_sample(feeds.orders, "order_id"), F.struct("order_id", "customer_id", "product_id"))
+    with staged(feeds.orders.where(has_keys()).groupBy("discount_pct", sampled.alias("keys")).count()) as outline:
+        cleansed = latest_versions(feeds.orders, exact_quantile(outline, "discount_pct", MEDIAN, weight="count"))
+        return enrich(cleansed, feeds._replace(orders=outline.dropna(subset="keys").select("keys.*")), strategies)
 
 
 def dated(orders: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from orderloom.plans import conversion, customers, loyalty, products, sales
 from orderloom.queries.inputs import silver_rows
 from orderloom.sources.feeds import read_feeds
 from orderloom.sources.warehouse import Warehouse
+from tests.shops import order, profile, write_tables
 from tests.support import CLUSTER_LIKE, executed_plan, session_with, stored_silver
 
 
@@ -46,6 +47,23 @@ def test_resent_rows_are_dropped_before_orders_are_shuffled_once_by_their_id(clu
     assert len(re.findall(r"Exchange hashpartitioning\(order_id", plan)) == 2, "one for orders, one for returns"
 
 
+@pytest.mark.parametrize("resent", [0, 20_000])
+def test_one_scan_finds_the_median_and_the_customer_with_a_third_of_the_orders(cluster, tmp_path, resent):
+    owners = ["guest" if number % 3 == 0 else f"c{number}" for number in range(9000)]
+    orders = [order(f"o{number}", "2024-01-01", owner, discount_pct=0.1) for number, owner in enumerate(owners)]
+    orders += [order("storm", "2024-01-01", "c1", discount_pct=0.2)] * resent
+    tables = {
+        "feed_orders": [*orders, order("bare", "2024-01-01", "c1", discount_pct=None)],
+        "feed_customers": [profile(owner) for owner in set(owners)],
+        "feed_products": [("p1", "Thing", "A", None, 1.0, None, None)],
+    }
+    silver = silver_rows(cluster, write_tables(tmp_path, tables))
+    rows = silver.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 9001 + bool(resent)
+    assert [row.discount_pct for row in rows if row.order_id == "bare"] == [0.2 if resent else 0.1]
+    assert len({row.task for row in rows if row.customer_id == "guest"}) > 2
+
+
 @pytest.mark.parametrize(
     "plan", [customers.customer_analytics, customers.purchase_gaps, loyalty.loyalty_tiers, products.abc_classes]
 )
