@@ -70,15 +70,28 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of ``near_duplicate_groups``, with all its columns.
 
     The smallest id stays, and a null id only if the group has no other. Of rows that are equal in id
-    and text, any one stays.
+    and text, any one stays. Texts are shuffled at most once, and not at all if no row is repeated and
+    the list of dropped rows is within the session's limit for broadcasts.
     """
-    classes = _classes(_fingerprinted(docs, shingle_words), max_distance, shard_size)
-    identity, copy = private_name(), private_name()
-    keepers = classes.groupBy("component").agg(F.min("identity").alias(identity)).select(identity)
-    numbered = docs.withColumn(identity, _identity()).withColumn(
-        copy, F.row_number().over(Window.partitionBy(identity).orderBy(F.col("text").isNull()))
-    )
-    return numbered.where(F.col(copy) == 1).join(keepers, identity, "semi").drop(identity, copy)
+    prints = _fingerprinted(docs, shingle_words)
+    losers, any_repeated = _losers(prints, _classes(prints, max_distance, shard_size))
+    identity, dropped, copy = private_name(), private_name(), private_name()
+    # With the stored, nullable type the join needs no cast of its own, and so keeps the window's partitioning.
+    rows = docs.withColumn(identity, _identity().cast(losers.schema["identity"].dataType))
+    if any_repeated:
+        # Every task passes on only its own first copy, so a flood of one row never meets in a task.
+        number = F.row_number().over(Window.partitionBy(identity).orderBy(F.col("text").isNull()))
+        rows = rows.withColumn(copy, number).where(F.col(copy) == 1)
+    # Spark would move an anti join below the window, where repeated rows are not yet folded.
+    listed = losers.select(F.col("identity").alias(identity), F.lit(True).alias(dropped))
+    return rows.join(listed, identity, "left").where(F.col(dropped).isNull()).drop(identity, dropped, copy)
+
+
+def _losers(prints: DataFrame, classes: DataFrame) -> tuple[DataFrame, bool]:
+    """The stored identities that do not lead their group, and whether any identity occurs twice."""
+    leaders = classes.groupBy("component").agg(F.min("identity").alias("identity"))
+    identities = prints.groupBy("identity").count()
+    return materialize(identities.join(leaders, "identity", "anti")), not identities.where("count > 1").isEmpty()
 
 
 def _identity() -> Column:

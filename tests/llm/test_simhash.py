@@ -13,7 +13,7 @@ from orderloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from orderloom.runtime.scratch import small_frame
 from orderloom.sources.feeds import read_input
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clutter
-from tests.support import data_folder
+from tests.support import data_folder, executed_plan
 
 
 def plain_simhash(text: str | None) -> int:
@@ -90,7 +90,9 @@ def test_the_sample_matches_brute_force(spark):
     assert sorted(queries.simhash_groups(spark, folder).collect()) == [(a, f"{b:016x}", c) for a, b, c in expected]
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+def test_one_row_of_each_group_stays(request, session):
+    spark = request.getfixturevalue(session)
     first, second, third = map(prose, range(3))
     rows = [(5, first), (2, first), (2, first), (None, first), (None, second), (5, third), (8, None), (7, "")]
     docs = with_clutter(small_frame(spark, rows, "doc_id long, text string"), "component")
@@ -103,5 +105,14 @@ def test_one_row_of_each_group_stays(spark):
     assert {row.component_id for row in unnamed.collect()} == {2, None}
 
 
+@pytest.mark.parametrize(("session", "repeats", "shuffles"), [("spark", 1, 0), ("cluster", 1, 1), ("cluster", 30, 1)])
+def test_texts_are_shuffled_at_most_once(request, session, repeats, shuffles):
+    rows = [(1, prose(1))] * repeats + [(2, prose(1)), (3, prose(3))]
+    docs = small_frame(request.getfixturevalue(session), rows, "doc_id long, text string")
+    kept = drop_near_duplicates(docs)
+    assert executed_plan(kept).count("Exchange hashpartitioning") == 2 * shuffles
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
