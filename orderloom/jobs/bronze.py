@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial, reduce
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -34,11 +35,20 @@ class Audit(NamedTuple):
     status: str
 
 
-def _audit(stored: DataFrame, feed: str, path: str, file_format: str = "csv", held_back: int = 0) -> Audit:
-    """Compare a table with the lines of its files, so that whatever the parser or the scan loses is noticed."""
-    spark = stored.sparkSession
-    read = count_records(spark, path, file_format) - held_back
-    written, corrupt = stored.agg(F.count("*"), F.count(CORRUPT_RECORD)).first()
+def _store_and_audit(
+    records: DataFrame, warehouse: Warehouse, feed: str, path: str, file_format: str = "csv", held_back: int = 0
+) -> Audit:
+    """Compare the table with the lines of its files, so that whatever the parser or the scan loses is noticed."""
+    spark = warehouse.spark
+
+    def store() -> tuple[int, int]:
+        stored = warehouse.reload(BRONZE_TABLES[feed], records.drop("file_name"))
+        return stored.agg(F.count("*"), F.count(CORRUPT_RECORD)).first()
+
+    def count_lines() -> int:
+        return count_records(spark, path, file_format) - held_back
+
+    (written, corrupt), read = run_together(spark, call, [store, count_lines])
     is_complete = not hidden_files(spark, path) and read == written
     return Audit(feed, read, written, corrupt, "Success" if is_complete else "WARNING")
 
@@ -46,7 +56,7 @@ def _audit(stored: DataFrame, feed: str, path: str, file_format: str = "csv", he
 def load_feed(path: str, warehouse: Warehouse, feed: str, file_format: str = "csv") -> Audit:
     """Replace the rows of a feed's Bronze table by all records in a file or folder, malformed or not."""
     records = read_typed(warehouse.spark, path, FEED_SCHEMAS[feed], file_format)
-    return _audit(warehouse.reload(BRONZE_TABLES[feed], records.drop("file_name")), feed, path, file_format)
+    return _store_and_audit(records, warehouse, feed, path, file_format)
 
 
 def _landed_records(landing: str, warehouse: Warehouse, feed: str) -> DataFrame:
@@ -77,9 +87,8 @@ def load_checked_feeds(landing: str, warehouse: Warehouse) -> DataFrame:
         unfit = held_back.where(F.col("feed") == feed)
         records = _landed_records(landing, warehouse, feed)
         fit = lookup(records, unfit.select("file_name"), ["file_name"], "anti", spread_by=records.columns)
-        stored = warehouse.reload(BRONZE_TABLES[feed], fit.drop("file_name"))
         unread = unfit.agg(F.zeroifnull(F.sum("record_count"))).first()[0]
-        return _audit(stored, feed, feed_path(warehouse.spark, landing, feed), held_back=unread)
+        return _store_and_audit(fit, warehouse, feed, feed_path(warehouse.spark, landing, feed), held_back=unread)
 
     audits = small_frame(warehouse.spark, run_together(warehouse.spark, load, FEED_SCHEMAS), AUDIT_SCHEMA)
     losses = held_back.groupBy(F.col("feed").alias("table_name")).agg(
