@@ -29,6 +29,8 @@ _KEEP_MALFORMED = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RE
 _WHOLE_LINES = {**_KEEP_MALFORMED, "header": "true", "sep": "\ufffe", "quote": "\uffff"}
 # The CSV source takes a line of tabs or other control characters for blank.
 _CONTROL_LINE = r"\A *+[\x00-\x1F][\x00-\x20]*+\z"
+# Hadoop's usual local file system cannot name the checksum file of ``10:30.csv``. Landed files have none anyway.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 # A batch or stream reader's ``load``, bound to its paths.
 Scan = Callable[..., DataFrame]
@@ -67,7 +69,7 @@ def _is_filled() -> Column:
 
 
 def _batch_scan(spark: SparkSession, paths: list[str]) -> Scan:
-    return lambda *source, **options: spark.read.load(paths, *source, **options)
+    return lambda *source, **options: spark.read.load(paths, *source, **options, **_WITHOUT_CHECKSUMS)
 
 
 def _csv_lines(scan: Scan) -> DataFrame:
@@ -113,7 +115,7 @@ def count_records(spark: SparkSession, path: str, file_format: str = "csv") -> i
     """The lines of a file or folder that are neither blank nor a CSV file's header, counted without parsing them."""
     if not filesystem.exists(spark, path):
         return 0
-    files = spark.read.text(path).where(_is_filled()).groupBy("_metadata.file_path").count()
+    files = _batch_scan(spark, [path])("text").where(_is_filled()).groupBy("_metadata.file_path").count()
     return files.agg(F.zeroifnull(F.sum(F.col("count") - int(file_format == "csv")))).first()[0]
 
 
@@ -149,7 +151,7 @@ def read_inferred(spark: SparkSession, path: str, file_format: str = "csv", requ
     Raises ``ValueError`` if a ``required`` column is missing, ignoring case.
     """
     options = {**CSV_DIALECT, "header": True, "inferSchema": True} if file_format == "csv" else {}
-    records = spark.read.load(path, file_format, **options)
+    records = _batch_scan(spark, [path])(file_format, **options)
     found = {name.lower() for name in records.columns}
     if missing := [name for name in required if name.lower() not in found]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
@@ -163,7 +165,7 @@ def stream_typed(
 
     def scan(*source: object, **options: str) -> DataFrame:
         reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
-        return reader.load(folder, *source, **options)
+        return reader.load(folder, *source, **options, **_WITHOUT_CHECKSUMS)
 
     return _typed_records(scan, schema, file_format)
 
