@@ -27,11 +27,12 @@ def up_to(position: str, *group: str) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(position).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def recently_active(events: DataFrame, key: str, day: str, spans: Mapping[str, int]) -> DataFrame:
+def recently_active(events: DataFrame, key: str, day: str, spans: Mapping[str, int], sparse: bool = False) -> DataFrame:
     """For every day from the first event to the last, count exactly how many keys were recently active.
 
     Each entry of ``spans`` names a column and the number of days, ending with that day, that it
-    covers. Column ``ever_active`` counts the keys seen so far.
+    covers. Column ``ever_active`` counts the keys seen so far. A ``sparse`` result has only the days
+    with events and the ends of their months, so that a stray date in the year 9999 adds just two rows.
 
     A key enters a count on a day that follows a pause longer than the span, and leaves it when
     the span has passed without another event. The counts are running sums of these entries and
@@ -53,7 +54,11 @@ def recently_active(events: DataFrame, key: str, day: str, spans: Mapping[str, i
         for pause, move in (("before", "entries"), ("after", "exits"))
     ]
     moves = materialize(pauses.groupBy(day).agg(F.count_if(F.isnull("before")).alias("ever_active"), *counters))
-    calendar = moves.agg(F.sequence(F.min(day), F.max(day)).alias("days")).select(F.explode("days").alias(day))
+    if sparse:
+        month_ends = moves.select(F.least(F.last_day(day), moves.agg(F.max(day)).scalar()))
+        calendar = moves.select(day).union(month_ends).distinct()
+    else:
+        calendar = moves.agg(F.sequence(F.min(day), F.max(day)).alias("days")).select(F.explode("days").alias(day))
 
     def until(column: str, days_back: int) -> Column:
         return F.zeroifnull(F.sum(column).over(day_range(day, Window.unboundedPreceding, -days_back)))

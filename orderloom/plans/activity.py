@@ -40,13 +40,13 @@ def buyer_movement(silver: DataFrame) -> DataFrame:
 def active_buyers(silver: DataFrame, spans: Sequence[int] = (7, 30)) -> DataFrame:
     """For each day with orders, the exact number of buyers on that day and in the trailing ``spans``."""
     columns = {f"buyers_{span}d": span for span in (1, *spans)}
-    days = recently_active(dated(silver), "customer_id", "order_date", columns)
+    days = recently_active(dated(silver), "customer_id", "order_date", columns, sparse=True)
     return days.where(F.col("buyers_1d") > 0).select("order_date", *columns)
 
 
 def churn_history(silver: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
     """The churn signal as it stood at the end of each month with orders, or on the latest order date."""
-    days = recently_active(dated(silver), "customer_id", "order_date", {"buyers": 1, "active": churn_days})
+    days = recently_active(dated(silver), "customer_id", "order_date", {"buyers": 1, "active": churn_days}, sparse=True)
     customers, active = F.max("ever_active"), F.max_by("active", "order_date")
     return (
         days.groupBy(month_start("order_date").alias("month"))

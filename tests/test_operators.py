@@ -157,6 +157,13 @@ def test_recently_active_keys_equal_a_count_per_day(spark, events):
     assert_same_rows(recently_active(rows, "key", "day", {"today": 1, "week": 7}), expected)
 
 
+def test_a_stray_date_does_not_fill_a_sparse_calendar(spark):
+    first, month_end, stray = datetime.date(2024, 1, 25), datetime.date(2024, 1, 31), datetime.date(9999, 12, 30)
+    rows = small_frame(spark, [(1, first), (2, stray)], "key int, day date")
+    counts = recently_active(rows, "key", "day", {"today": 1, "week": 7}, sparse=True)
+    assert_same_rows(counts, [(first, 1, 1, 1), (month_end, 1, 0, 1), (stray, 2, 1, 1)])
+
+
 @pytest.fixture(scope="module")
 def baskets() -> dict[int, list[int]]:
     chance = random.Random(1)
