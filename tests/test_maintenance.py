@@ -15,7 +15,7 @@ from orderloom.jobs.incremental import IncrementalSilver
 from orderloom.operators.joins import covering_ranges
 from orderloom.plans.enrichment import enriched_orders
 from orderloom.runtime.scratch import LoopState, materialize, scope, small_frame
-from orderloom.sources.feeds import CUSTOMERS, INPUT_SCHEMAS, ORDERS, RETURNS
+from orderloom.sources.feeds import CUSTOMERS, INPUT_SCHEMAS, ORDERS, PRODUCTS, RETURNS
 from orderloom.sources.layout import ID_RANGE, with_id_range
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.ingest import ingest_files
@@ -48,6 +48,24 @@ def test_a_backfill_after_a_merge_keeps_the_merged_orders(spark, feeds, warehous
     assert_same_rows(rows_of(table.read()), merged)
 
 
+def test_a_new_catalogue_restates_only_the_months_of_its_changed_products(spark, feeds, warehouse):
+    orders = [order(f"o{month}", f"2024-0{month}-10", product=f"p{month}") for month in (1, 2, 3, 4)]
+    products = [(f"p{number}", "Thing", "A", None, 10.0, None, "s1") for number in (1, 2, 3)]
+    shop = feeds._replace(orders=small_frame(spark, orders, ORDERS), products=small_frame(spark, products, PRODUCTS))
+    export = small_frame(spark, [("p1", 12.0), ("p2", 10.0), ("p4", 5.0)], "product_id string, unit_price double")
+    deliveries.load(shop, warehouse, gold_tables=())
+    untouched = february_files(warehouse, silver.SILVER)
+
+    deliveries.apply_catalogue(warehouse, export, gold_tables=())
+    stored = rows_of(warehouse.read(silver.SILVER), "order_id", "order_revenue", "supplier_id")
+    assert sorted(stored) == [("o1", 12.0, "s1"), ("o2", 10.0, "s1"), ("o4", 5.0, None)]
+    assert untouched and february_files(warehouse, silver.SILVER) == untouched
+
+    restated = table_files(warehouse, silver.SILVER)
+    deliveries.apply_catalogue(warehouse, export, gold_tables=())
+    assert table_files(warehouse, silver.SILVER) == restated
+
+
 def test_a_resume_after_a_merge_keeps_the_merged_orders(spark, small_landing, warehouse, tmp_path, capsys):
     (tmp_path / "delivery.csv").write_text("header\nnew,c1,p1,1,2024-02-01,,,,\n")
     merge = ["merge", str(tmp_path / "delivery.csv")]
