@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +27,9 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
 
 
-def terms(text: Column, among: Sequence[str] | None = None) -> Column:
-    """The distinct runs of letters, marks and digits in lower case, or only those ``among`` a vocabulary."""
-    runs = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.array_distinct(runs if among is None else F.filter(runs, lambda run: run.isin(list(among))))
+def terms(text: Column) -> Column:
+    """The distinct runs of letters, marks and digits in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
 
 def hex64(number: Column) -> Column:

@@ -15,25 +15,28 @@ _INITIAL_WEIGHT = 2.0
 
 
 class Examples(NamedTuple):
-    """A sparse binary matrix, in which each row stands for a ``share`` of the examples."""
+    """A sparse matrix of counts, in which each row has a size and stands for a share of the examples."""
 
     rows: np.ndarray
     features: np.ndarray
+    sizes: np.ndarray
     shares: np.ndarray
 
     @classmethod
     def of(cls, table: pa.Table) -> Examples:
-        """From the distinct lists of ``features`` and the ``count`` of each."""
+        """From the distinct pairs of a list of ``features`` and a ``size``, and the ``count`` of each."""
         lists, counts = table["features"].combine_chunks(), table["count"].to_numpy()
-        return cls(lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy(), counts / counts.sum())
+        rows, features = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+        return cls(rows, features, table["size"].to_numpy(), counts / counts.sum())
 
     def mean_score(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean sigmoid score and its gradient."""
-        margins = np.bincount(self.rows, parameters[self.features], len(self.shares)) + parameters[-1]
+        allowance, bias = parameters[-2:]
+        margins = np.bincount(self.rows, parameters[self.features], len(self.shares)) - allowance * self.sizes + bias
         scores = (1 + np.tanh(margins / 2)) / 2
         slopes = self.shares * scores * (1 - scores)
-        by_feature = np.bincount(self.features, slopes[self.rows], len(parameters) - 1)
-        return float((self.shares * scores).sum()), np.append(by_feature, slopes.sum())
+        by_feature = np.bincount(self.features, slopes[self.rows], len(parameters) - 2)
+        return float((self.shares * scores).sum()), np.append(by_feature, [-(slopes * self.sizes).sum(), slopes.sum()])
 
 
 def log_odds(share: float) -> float:
@@ -42,12 +45,12 @@ def log_odds(share: float) -> float:
 
 
 def fit(positive: Examples, unlabelled: Examples, feature_count: int, prior: float, penalty: float) -> np.ndarray:
-    """Non-negative feature weights followed by the bias, found with Adam under the sigmoid loss.
+    """Non-negative feature weights, a non-negative allowance for size and the bias, by Adam under the sigmoid loss.
 
     The risk on negatives is that on the unlabelled examples less the ``prior`` share that positives
     contribute. It counts only while it is not below zero, which it could reach only by overfitting.
     """
-    parameters = np.append(np.full(feature_count, _INITIAL_WEIGHT), log_odds(prior))
+    parameters = np.append(np.full(feature_count, _INITIAL_WEIGHT), [0, log_odds(prior)])
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
         positive_score, positive_slope = positive.mean_score(parameters)

@@ -5,7 +5,7 @@ Moderation confirms toxic texts far more reliably than clean ones, so no documen
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm import pu_learning
-from orderloom.llm.columns import or_empty, terms
+from orderloom.llm.columns import let, or_empty, terms
 from orderloom.llm.pu_learning import Examples
 from orderloom.runtime.scratch import staged
 from orderloom.runtime.sizing import shuffle_partitions
@@ -23,22 +23,32 @@ THRESHOLD = 0.3
 _MIN_EVIDENCE, _MIN_TOXIC_SHARE = 7.0, 0.5
 # The cost of a squared weight, in misjudged positives.
 _WEIGHT_PENALTY = 0.005
+# Inflections that are each too rare to learn share a stem: the term without an ending of one of these lengths.
+_ENDING_CHARS, _MIN_STEM_CHARS = (1, 2), 3
+# The size of a text grows with its distinct terms up to about this many, and logarithmically beyond.
+_SIZE_UNIT = 500
 
 
 class ToxicityModel(NamedTuple):
-    """A text's log odds of being toxic are the ``bias`` plus the ``weights`` of its distinct terms."""
+    """A text's log odds of being toxic are the ``bias`` plus the ``weights`` of each distinct term and of its stems.
+
+    A stem ends in ``*``. A long text holds more suspect terms by chance, so its size times ``allowance`` is deducted.
+    """
 
     weights: Mapping[str, float]
     bias: float
+    allowance: float = 0.0
 
     def score(self, text: Column) -> Column:
         """From 0 to 1, for a non-null text."""
-        margin = F.lit(self.bias)
-        if self.weights:
-            weight_of = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
-            margin = F.aggregate(terms(text, list(self.weights)), margin, lambda total, term: total + weight_of[term])
+        margin = let(terms(text), self._margin) if self.weights else F.lit(self.bias)
         return 1 / (1 + F.exp(-margin))
 
+    def _margin(self, own_terms: Column) -> Column:
+        weight_of = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
+        start = self.bias - self.allowance * _size(own_terms)
+        return F.aggregate(_features(own_terms, self.weights), start, lambda total, term: total + weight_of[term])
+
 
 def train_toxicity_model(
     docs: DataFrame,
@@ -64,8 +74,8 @@ def train_toxicity_model(
         vocabulary = _telling_terms(corpus, positive_count / size, prior, max_terms) if positive_count else []
         if not vocabulary:
             return ToxicityModel({}, pu_learning.log_odds(prior))
-        *weights, bias = _mean_classifier(corpus, vocabulary, -(-size // bag_size), prior, positive_count)
-    return ToxicityModel({term: weight for term, weight in zip(vocabulary, weights) if weight}, bias)
+        *weights, allowance, bias = _mean_classifier(corpus, vocabulary, -(-size // bag_size), prior, positive_count)
+    return ToxicityModel({term: weight for term, weight in zip(vocabulary, weights) if weight}, bias, allowance)
 
 
 def train_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -85,11 +95,43 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score(or_empty()) < threshold)
 
 
+def _with_stems(term: Column) -> Column:
+    """A term followed by its stems, with null for those that would be too short."""
+    lengths = [F.length(term) - ending for ending in _ENDING_CHARS]
+    stems = [F.when(length >= _MIN_STEM_CHARS, F.concat(F.left(term, length), F.lit("*"))) for length in lengths]
+    return F.array(term, *stems)
+
+
+def _features(own_terms: Column, vocabulary: Iterable[str]) -> Column:
+    """The terms and stems that a vocabulary holds. A stem comes once for each term that has it."""
+    return F.filter(F.flatten(F.transform(own_terms, _with_stems)), lambda term: term.isin(list(vocabulary)))
+
+
+def _size(own_terms: Column) -> Column:
+    """In steps of a tenth, so that texts with equal features still fold into few examples."""
+    return F.round(F.log1p(F.size(own_terms) / _SIZE_UNIT), 1)
+
+
+def _term_counts(corpus: DataFrame) -> DataFrame:
+    """For each ``term`` or stem of a confirmed text, the confirmed texts that hold it (``hits``) and all ``texts``.
+
+    Stems are cut from the counted terms, not from every text. Their ``texts`` thus suppose that all
+    texts with a stem have as many inflections of it as the confirmed ones do.
+    """
+    own_terms = terms(F.col("text"))
+    occurrences = corpus.select("confirmed", F.explode(own_terms).alias("term"))
+    counted = occurrences.groupBy("term").agg(F.count("confirmed").alias("hits"), F.count("*").alias("texts"))
+    families = counted.withColumn("term", F.explode(_with_stems(F.col("term")))).groupBy("term")
+    rates = families.agg(F.try_divide(F.sum("texts"), F.sum("hits")).alias("texts_per_hit")).dropna()
+    held = F.array_distinct(F.flatten(F.transform(own_terms, _with_stems)))
+    confirmed = corpus.where("confirmed").select(F.explode(held).alias("term"))
+    hits = confirmed.groupBy("term").agg(F.count("*").alias("hits"))
+    return hits.join(rates, "term").select("term", "hits", (F.col("hits") * F.col("texts_per_hit")).alias("texts"))
+
+
 def _telling_terms(corpus: DataFrame, confirmed_share: float, prior: float, limit: int) -> list[str]:
-    """The terms whose texts are most clearly more often confirmed than others, by a binomial likelihood ratio."""
-    occurrences = corpus.select("confirmed", F.explode(terms(F.col("text"))).alias("term"))
-    counts = occurrences.groupBy("term").agg(F.count("confirmed").alias("hits"), F.count("*").alias("texts"))
-    hits, texts = F.col("hits"), F.col("texts")
+    """The terms and stems whose texts are most clearly more often confirmed than others, by a likelihood ratio."""
+    counts, hits, texts = _term_counts(corpus), F.col("hits"), F.col("texts")
 
     def surprise(count: Column, expected_share: float) -> Column:
         return F.zeroifnull(count * F.log(F.try_divide(count, texts * expected_share)))
@@ -102,13 +144,17 @@ def _telling_terms(corpus: DataFrame, confirmed_share: float, prior: float, limi
 
 def _mean_classifier(corpus: DataFrame, vocabulary: list[str], bags: int, prior: float, positives: int) -> list[float]:
     known, feature_count = F.lit(vocabulary), len(vocabulary)
-    numbers = F.transform(terms(F.col("text"), vocabulary), lambda term: F.array_position(known, term) - 1)
+
+    def example(own_terms: Column) -> Column:
+        numbers = F.transform(_features(own_terms, vocabulary), lambda term: F.array_position(known, term) - 1)
+        return F.struct(F.sort_array(numbers).cast("array<int>").alias("features"), _size(own_terms).alias("size"))
+
     featured = corpus.select(
         "confirmed",
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(bags)).cast("int").alias("bag"),
-        F.sort_array(numbers).cast("array<int>").alias("features"),
+        F.inline(F.array(let(terms(F.col("text")), example))),
     )
-    with staged(featured.groupBy("bag", "confirmed", "features").count()) as examples:
+    with staged(featured.groupBy("bag", "confirmed", "features", "size").count()) as examples:
         positive = Examples.of(examples.where("confirmed").toArrow())
 
         def train(bag: pa.Table) -> pa.Table:

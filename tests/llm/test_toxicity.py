@@ -30,6 +30,22 @@ def test_unconfirmed_toxic_texts_are_not_learned_as_clean(cluster, options):
     assert all(score > 0.8 if number % 5 == 0 else score < 0.2 for number, score in zip(unseen, scores))
 
 
+def test_an_unseen_inflection_is_caught_by_its_stem(spark):
+    # No inflection of the made-up insult occurs twice.
+    endings = [first + second for first in "abcdefghijkl" for second in "mnopqrstuv"]
+    texts = [prose(number, 60) + ("" if number % 5 else f" grobnik{endings[number // 5]}") for number in range(600)]
+    confirmed = small_frame(spark, zip(range(0, 600, 10)), "doc_id long")
+    model = toxicity.train_toxicity_model(documents(spark, texts), confirmed, prior=0.2)
+    unseen = documents(spark, [f"{prose(7000, 60)} {word}" for word in ("grobnikzz", "grobnikology", "grob")])
+    assert by_id(toxicity.drop_toxic(unseen, model), "doc_id") == [1, 2]
+
+
+def test_a_long_text_needs_more_evidence_but_cannot_hide_much(spark):
+    model = toxicity.ToxicityModel({"grobnik*": 6.0}, -4.0, allowance=3.0)
+    texts = ["grobniks", f"{prose(1, 5000)} grobniks", f"{prose(1, 50_000)} grobniks grobniky grobniken"]
+    assert by_id(toxicity.drop_toxic(documents(spark, texts), model), "doc_id") == [1]
+
+
 def test_whole_texts_count_and_odd_ones_are_clean(spark):
     model = toxicity.ToxicityModel({"grobnik": 8.0}, -4.0)
     docs = with_clutter(documents(spark, [prose(1, 50_000) + " (GROBNIK)", *ODD_TEXTS]), "toxicity")
