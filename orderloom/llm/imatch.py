@@ -16,12 +16,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.columns import or_empty, private_name, terms
+from orderloom.llm.columns import let, or_empty, private_name, terms
 from orderloom.operators.joins import lookup
 from orderloom.runtime.scratch import materialize_counted
 
 # For each lexicon subset, how often the lexicon is halved to get it. The first is the whole lexicon.
-SUBSET_HALVINGS = (0, 1, 1, 2, 2, 3, 3, 4, 4, 4, 5, 5, 5, 5, 6, 6, 6, 6, 6, 6, 7, 7, 7, 7, 7, 7, 8, 8, 8, 8, 9, 9)
+# Overlap shows in the subsets that hold about one term of a text, so every length of text needs several of its own.
+SUBSET_HALVINGS = (0, *[1] * 2, *[2] * 3, *[3] * 5, *sorted([*range(4, 15)] * 7))
+# Subsets of at least so many halvings are cut from one pool, chosen by these bits, and so scan few terms.
+_POOLED_HALVINGS, _POOL_BITS = 7, range(59, 63)
 # About 50 MB as a hash table.
 MAX_BROADCAST_TERMS = 1_000_000
 
@@ -71,10 +74,9 @@ def fingerprint_documents(
     # Each text's first row stays in any case, so that a text without known terms is not lost.
     wanted = matched.where(F.col(known).isNotNull() | (F.zeroifnull(position) == 0))
     gathered = wanted.groupBy(*keys, text_hash).agg(F.sort_array(F.collect_set(known)).alias(known))
-    draws = random.Random(seed)
-    hashes = [_subset_hash(F.col(known), times, draws) for times in halvings]
-    exact = [F.col(text_hash), *[F.lit(None).cast("long")] * (len(hashes) - 1)]
-    fingerprint = F.when(F.size(known) >= min_terms, _without_empty(F.array(*hashes))).otherwise(F.array(*exact))
+    hashes = _subset_hashes(F.col(known), halvings, random.Random(seed))
+    exact = [F.col(text_hash), *[F.lit(None).cast("long")] * (len(halvings) - 1)]
+    fingerprint = F.when(F.size(known) >= min_terms, hashes).otherwise(F.array(*exact))
     return gathered.select(*keys, fingerprint.alias("fingerprint"))
 
 
@@ -85,13 +87,17 @@ def likeness(left: Column, right: Column) -> Column:
     return F.zeroifnull(F.try_divide(F.size(agreeing), F.size(compared)))
 
 
-def _subset_hash(sorted_terms: Column, halvings: int, draws: random.Random) -> Column:
-    """A subset holds the terms whose hashes have given values at ``halvings`` randomly chosen bits."""
-    mask = sum(1 << bit for bit in draws.sample(range(63), halvings))
-    values = draws.getrandbits(63) & mask
-    return F.xxhash64(F.filter(sorted_terms, lambda term: term.bitwiseAND(mask) == values))
+def _subset_hashes(sorted_terms: Column, halvings: Sequence[int], draws: random.Random) -> Column:
+    """A subset holds the terms whose hashes have random values at as many random bits as it has halvings."""
 
+    def halved(source: Column, bits: Sequence[int]) -> Column:
+        mask = sum(1 << bit for bit in bits)
+        values = draws.getrandbits(63) & mask
+        return F.filter(source, lambda term: term.bitwiseAND(mask) == values)
 
-def _without_empty(hashes: Column) -> Column:
-    of_nothing = F.xxhash64(F.array().cast("array<long>"))
-    return F.transform(hashes, lambda value: F.when(value != of_nothing, value))
+    def subset(pool: Column, times: int) -> Column:
+        source, left = (pool, times - len(_POOL_BITS)) if times >= _POOLED_HALVINGS else (sorted_terms, times)
+        return halved(source, draws.sample(range(_POOL_BITS.start), left))
+
+    subsets = let(halved(sorted_terms, _POOL_BITS), lambda pool: F.array(*(subset(pool, times) for times in halvings)))
+    return F.transform(subsets, lambda held: F.when(F.size(held) > 0, F.xxhash64(held)))

@@ -61,6 +61,15 @@ def test_likeness_falls_as_more_is_rewritten(spark, lexicon):
     assert slightly > 0.6 and 0.05 < half < 0.4 and wholly < 0.02
 
 
+@pytest.mark.parametrize("length", [40, 1000, 8000])
+def test_a_shared_half_shows_in_texts_of_any_length(spark, length):
+    halves = [" ".join(f"w{number}x{place}" for place in range(length // 2)) for number in range(42)]
+    texts = [f"{first} {second}" for first, second in zip(halves, halves[1:])]
+    lexicon = imatch.build_lexicon(documents(spark, texts), **BAND)
+    found = likeness(spark, lexicon, [*zip(texts, texts[1:]), *zip(texts, texts[2:])])
+    assert sum(map(bool, found[:40])) >= 36 and not any(found[40:])
+
+
 def test_odd_rows_each_get_a_fingerprint(spark, lexicon):
     docs = with_clutter(documents(spark, ODD_TEXTS), "fingerprint")
     prints = by_id(imatch.fingerprint_documents(docs.union(docs), lexicon), "fingerprint")
