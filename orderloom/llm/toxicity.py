@@ -5,7 +5,9 @@ Moderation confirms toxic texts far more reliably than clean ones, so no documen
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -102,9 +104,18 @@ def _with_stems(term: Column) -> Column:
     return F.array(term, *stems)
 
 
-def _features(own_terms: Column, vocabulary: Iterable[str]) -> Column:
+def _features(own_terms: Column, vocabulary: Collection[str]) -> Column:
     """The terms and stems that a vocabulary holds. A stem comes once for each term that has it."""
-    return F.filter(F.flatten(F.transform(own_terms, _with_stems)), lambda term: term.isin(list(vocabulary)))
+    openings = sorted({entry[:_MIN_STEM_CHARS] for entry in vocabulary})
+    stems = [entry[:-1] for entry in vocabulary if entry.endswith("*")]
+
+    # Few terms have a feature, so they are picked out before any stem is spelled.
+    def has_feature(term: Column) -> Column:
+        by_stem = [F.substring(term, 1, F.length(term) - ending).isin(stems) for ending in _ENDING_CHARS]
+        return F.substring(term, 1, _MIN_STEM_CHARS).isin(openings) & reduce(or_, by_stem, term.isin(list(vocabulary)))
+
+    forms = F.flatten(F.transform(F.filter(own_terms, has_feature), _with_stems))
+    return F.filter(forms, lambda form: form.isin(list(vocabulary)))
 
 
 def _size(own_terms: Column) -> Column:
