@@ -5,19 +5,21 @@ Moderation confirms toxic texts far more reliably than clean ones, so no documen
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
-from functools import reduce
-from operator import or_
+from collections.abc import Mapping
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm import pu_learning
-from orderloom.llm.columns import let, or_empty, terms
+from orderloom.llm.batches import map_batches
+from orderloom.llm.columns import or_empty, terms
+from orderloom.llm.copies import WeightedTexts, count_texts, weigh_copies
 from orderloom.llm.pu_learning import Examples
-from orderloom.runtime.scratch import staged
+from orderloom.runtime.scratch import materialize, materialize_counted, scope, staged
 from orderloom.runtime.sizing import shuffle_partitions
 
 THRESHOLD = 0.3
@@ -43,13 +45,18 @@ class ToxicityModel(NamedTuple):
 
     def score(self, text: Column) -> Column:
         """From 0 to 1, for a non-null text."""
-        margin = let(terms(text), self._margin) if self.weights else F.lit(self.bias)
+        margin = self._margin(text) if self.weights else F.lit(self.bias)
         return 1 / (1 + F.exp(-margin))
 
-    def _margin(self, own_terms: Column) -> Column:
-        weight_of = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
-        start = self.bias - self.allowance * _size(own_terms)
-        return F.aggregate(_features(own_terms, self.weights), start, lambda total, term: total + weight_of[term])
+    def _margin(self, text: Column) -> Column:
+        vocabulary, weights = pa.array(list(self.weights)), np.array(list(self.weights.values()), float)
+        bias, allowance = self.bias, self.allowance
+
+        def margins(spaced_terms: pa.Array) -> pa.Array:
+            rows, features, sizes = _features(spaced_terms, vocabulary)
+            return pa.array(np.bincount(rows, weights[features], len(sizes)) - allowance * sizes + bias)
+
+        return map_batches(_spaced_terms(text), margins, "double")
 
 
 def train_toxicity_model(
@@ -57,26 +64,32 @@ def train_toxicity_model(
     confirmed: DataFrame,
     prior: float,
     max_positives: int = 50_000,
-    max_terms: int = 2_000,
     bag_size: int = 100_000,
 ) -> ToxicityModel:
     """Learn from the ``doc_id`` of ``confirmed`` toxic documents, given that a ``prior`` share of ``docs`` is toxic.
 
-    At most ``max_positives`` confirmed documents are used, chosen by a hash. All of ``docs`` serve
-    as unlabelled text. They choose the ``max_terms`` features and are dealt into bags of about
+    Exact copies count as one text, which is confirmed if any of them is. At most ``max_positives``
+    confirmed texts are used, chosen by a hash. All of ``docs`` serve as unlabelled text, and every
+    term or stem that they show to be telling is a feature. They are dealt into bags of about
     ``bag_size``; each bag trains a classifier in a task of its own, and the classifiers are averaged.
 
     Null texts are empty. Null, unknown and repeated confirmed ids are ignored. Without a confirmed
     document or a telling term, every text scores the prior.
     """
-    chosen = confirmed.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id")).limit(max_positives)
-    with staged(chosen.withColumn("confirmed", F.lit(True))) as positives:
-        corpus = docs.select("doc_id", or_empty().alias("text")).join(F.broadcast(positives), "doc_id", "left")
-        size, positive_count = corpus.agg(F.count("*"), F.count("confirmed")).first()
-        vocabulary = _telling_terms(corpus, positive_count / size, prior, max_terms) if positive_count else []
+    untrained = ToxicityModel({}, pu_learning.log_odds(prior))
+    with scope(docs.sparkSession):
+        texts = weigh_copies(docs, "doc_id")
+        known = materialize(texts.rows.drop("text").join(confirmed.select("doc_id").distinct(), "doc_id"))
+        chosen = known.select("text_hash").distinct().orderBy("text_hash").limit(max_positives)
+        positives, positive_count = materialize_counted(chosen.withColumn("confirmed", F.lit(True)))
+        if not positive_count:
+            return untrained
+        corpus = texts.rows.join(F.broadcast(positives), "text_hash", "left")
+        text_prior, bags = _prior_of_texts(prior, texts, known), -(-texts.text_count // bag_size)
+        vocabulary = _telling_terms(corpus, positive_count / texts.text_count, text_prior)
         if not vocabulary:
-            return ToxicityModel({}, pu_learning.log_odds(prior))
-        *weights, allowance, bias = _mean_classifier(corpus, vocabulary, -(-size // bag_size), prior, positive_count)
+            return untrained
+        *weights, allowance, bias = _mean_classifier(corpus, vocabulary, bags, text_prior, positive_count)
     return ToxicityModel({term: weight for term, weight in zip(vocabulary, weights) if weight}, bias, allowance)
 
 
@@ -97,6 +110,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score(or_empty()) < threshold)
 
 
+def _prior_of_texts(prior: float, texts: WeightedTexts, confirmed_rows: DataFrame) -> float:
+    """The toxic share of distinct texts, supposing that toxic rows are copied as often as the confirmed ones."""
+    mean_weight = confirmed_rows.agg(F.avg(F.col("weight").cast("decimal(19, 18)"))).first()[0]
+    return min(1.0, prior * texts.row_count * float(mean_weight) / texts.text_count)
+
+
 def _with_stems(term: Column) -> Column:
     """A term followed by its stems, with null for those that would be too short."""
     lengths = [F.length(term) - ending for ending in _ENDING_CHARS]
@@ -104,44 +123,52 @@ def _with_stems(term: Column) -> Column:
     return F.array(term, *stems)
 
 
-def _features(own_terms: Column, vocabulary: Collection[str]) -> Column:
-    """The terms and stems that a vocabulary holds. A stem comes once for each term that has it."""
-    openings = sorted({entry[:_MIN_STEM_CHARS] for entry in vocabulary})
-    stems = [entry[:-1] for entry in vocabulary if entry.endswith("*")]
+def _spaced_terms(text: Column) -> Column:
+    return F.array_join(terms(text), " ")
 
-    # Few terms have a feature, so they are picked out before any stem is spelled.
-    def has_feature(term: Column) -> Column:
-        by_stem = [F.substring(term, 1, F.length(term) - ending).isin(stems) for ending in _ENDING_CHARS]
-        return F.substring(term, 1, _MIN_STEM_CHARS).isin(openings) & reduce(or_, by_stem, term.isin(list(vocabulary)))
 
-    forms = F.flatten(F.transform(F.filter(own_terms, has_feature), _with_stems))
-    return F.filter(forms, lambda form: form.isin(list(vocabulary)))
+def _features(spaced_terms: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted pairs of a row and a place in the vocabulary for the texts' terms and stems, and each text's size.
 
-
-def _size(own_terms: Column) -> Column:
-    """In steps of a tenth, so that texts with equal features still fold into few examples."""
-    return F.round(F.log1p(F.size(own_terms) / _SIZE_UNIT), 1)
+    A stem comes once for each term that has it. Sizes go in steps of a tenth, so that texts with equal
+    features still fold into few examples.
+    """
+    lists = pc.split_pattern(spaced_terms, " ")
+    encoded = lists.flatten().dictionary_encode()
+    distinct, numbers = encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy()
+    forms = [distinct]
+    for ending in _ENDING_CHARS:
+        stems = pc.utf8_replace_slice(distinct, -ending, np.iinfo(np.int32).max, "*")
+        forms.append(pc.if_else(pc.greater(pc.utf8_length(stems), _MIN_STEM_CHARS), stems, None))
+    places = pc.index_in(pa.concat_arrays(forms), vocabulary).fill_null(-1).to_numpy().reshape(len(forms), -1)
+    found = places[:, numbers]
+    form, occurrence = np.nonzero(found >= 0)
+    rows, features = lists.value_parent_indices().to_numpy()[occurrence], found[form, occurrence]
+    order = np.lexsort((features, rows))
+    return rows[order], features[order], np.log1p(lists.value_lengths().to_numpy() / _SIZE_UNIT).round(1)
 
 
 def _term_counts(corpus: DataFrame) -> DataFrame:
     """For each ``term`` or stem of a confirmed text, the confirmed texts that hold it (``hits``) and all ``texts``.
 
     Stems are cut from the counted terms, not from every text. Their ``texts`` thus suppose that all
-    texts with a stem have as many inflections of it as the confirmed ones do.
+    texts with a stem have as many inflections of it as the confirmed ones do. Copies count once.
     """
-    own_terms = terms(F.col("text"))
-    occurrences = corpus.select("confirmed", F.explode(own_terms).alias("term"))
-    counted = occurrences.groupBy("term").agg(F.count("confirmed").alias("hits"), F.count("*").alias("texts"))
+    own_terms, weight = terms(F.col("text")), F.col("weight")
+    occurrences = corpus.select("confirmed", "weight", F.explode(own_terms).alias("term"))
+    counted = occurrences.groupBy("term").agg(
+        count_texts(F.when(F.col("confirmed"), weight)).alias("hits"), count_texts(weight).alias("texts")
+    )
     families = counted.withColumn("term", F.explode(_with_stems(F.col("term")))).groupBy("term")
     rates = families.agg(F.try_divide(F.sum("texts"), F.sum("hits")).alias("texts_per_hit")).dropna()
     held = F.array_distinct(F.flatten(F.transform(own_terms, _with_stems)))
-    confirmed = corpus.where("confirmed").select(F.explode(held).alias("term"))
-    hits = confirmed.groupBy("term").agg(F.count("*").alias("hits"))
+    confirmed = corpus.where("confirmed").select("weight", F.explode(held).alias("term"))
+    hits = confirmed.groupBy("term").agg(count_texts(weight).alias("hits"))
     return hits.join(rates, "term").select("term", "hits", (F.col("hits") * F.col("texts_per_hit")).alias("texts"))
 
 
-def _telling_terms(corpus: DataFrame, confirmed_share: float, prior: float, limit: int) -> list[str]:
-    """The terms and stems whose texts are most clearly more often confirmed than others, by a likelihood ratio."""
+def _telling_terms(corpus: DataFrame, confirmed_share: float, prior: float) -> list[str]:
+    """All terms and stems whose texts are clearly more often confirmed than others, by a likelihood ratio."""
     counts, hits, texts = _term_counts(corpus), F.col("hits"), F.col("texts")
 
     def surprise(count: Column, expected_share: float) -> Column:
@@ -149,23 +176,24 @@ def _telling_terms(corpus: DataFrame, confirmed_share: float, prior: float, limi
 
     evidence = surprise(hits, confirmed_share) + surprise(texts - hits, 1 - confirmed_share)
     seems_toxic = (hits > texts * confirmed_share) & (hits / (texts + 1) * prior / confirmed_share >= _MIN_TOXIC_SHARE)
-    best = counts.where(seems_toxic & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "term").limit(limit)
-    return [row.term for row in best.collect()]
+    telling = counts.where(seems_toxic & (evidence >= _MIN_EVIDENCE)).select("term")
+    return sorted(row.term for row in telling.collect())
 
 
 def _mean_classifier(corpus: DataFrame, vocabulary: list[str], bags: int, prior: float, positives: int) -> list[float]:
-    known, feature_count = F.lit(vocabulary), len(vocabulary)
+    known, feature_count = pa.array(vocabulary), len(vocabulary)
 
-    def example(own_terms: Column) -> Column:
-        numbers = F.transform(_features(own_terms, vocabulary), lambda term: F.array_position(known, term) - 1)
-        return F.struct(F.sort_array(numbers).cast("array<int>").alias("features"), _size(own_terms).alias("size"))
+    def describe(spaced_terms: pa.Array) -> pa.Array:
+        rows, features, sizes = _features(spaced_terms, known)
+        lists = pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(sizes) + 1)).astype(np.int32), features)
+        return pa.StructArray.from_arrays([lists, pa.array(sizes)], ["features", "size"])
 
+    example = map_batches(_spaced_terms(F.col("text")), describe, "struct<features: array<int>, size: double>")
     featured = corpus.select(
-        "confirmed",
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(bags)).cast("int").alias("bag"),
-        F.inline(F.array(let(terms(F.col("text")), example))),
-    )
-    with staged(featured.groupBy("bag", "confirmed", "features", "size").count()) as examples:
+        "confirmed", "weight", F.pmod("text_hash", F.lit(bags)).cast("int").alias("bag"), example.alias("example")
+    ).select("bag", "confirmed", "weight", "example.*")
+    folded = featured.groupBy("bag", "confirmed", "features", "size").agg(count_texts(F.col("weight")).alias("count"))
+    with staged(folded) as examples:
         positive = Examples.of(examples.where("confirmed").toArrow())
 
         def train(bag: pa.Table) -> pa.Table:

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from orderloom.llm import queries, toxicity
+from orderloom.llm import copies, queries, toxicity
 from orderloom.runtime.scratch import small_frame
 from orderloom.sources.feeds import read_input
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clutter
@@ -10,6 +10,8 @@ from tests.support import data_folder
 
 # Made-up insults. Every fifth text has one.
 INSULTS = ["Grobnik", "snarfle", "VEXTUB!"]
+# A long toxic text, made up for the test: one insult among harmless words.
+RANT = " ".join(f"filler{number}" for number in range(2500)) + " grobnik"
 
 
 def text_of(number: int) -> str:
@@ -30,6 +32,30 @@ def test_unconfirmed_toxic_texts_are_not_learned_as_clean(cluster, options):
     assert all(score > 0.8 if number % 5 == 0 else score < 0.2 for number, score in zip(unseen, scores))
 
 
+def train_with_rants(spark, rants: list[str]) -> toxicity.ToxicityModel:
+    texts = [*map(text_of, range(1200)), *rants]
+    confirmed = small_frame(spark, zip([*range(0, 1200, 10), *range(1200, len(texts), 2)]), "doc_id long")
+    return toxicity.train_toxicity_model(documents(spark, texts), confirmed, prior=(240 + len(rants)) / len(texts))
+
+
+def assert_drops_just_the_insults(spark, model: toxicity.ToxicityModel) -> None:
+    unseen = documents(spark, [*map(text_of, range(5000, 5300)), RANT])
+    assert by_id(toxicity.drop_toxic(unseen, model), "doc_id") == [number for number in range(300) if number % 5]
+
+
+@pytest.mark.parametrize("broadcast_texts", [copies.MAX_BROADCAST_TEXTS, 0], ids=["broadcast", "shuffled"])
+def test_hundreds_of_copies_of_a_long_toxic_text_count_once(cluster, monkeypatch, broadcast_texts):
+    monkeypatch.setattr(copies, "MAX_BROADCAST_TEXTS", broadcast_texts)
+    model = train_with_rants(cluster, [RANT] * 300)
+    assert not any(term.startswith("filler") for term in model.weights)
+    assert_drops_just_the_insults(cluster, model)
+
+
+def test_thousands_of_more_telling_terms_do_not_crowd_out_the_insults(spark):
+    model = train_with_rants(spark, [f"{RANT} post{number}" for number in range(300)])
+    assert_drops_just_the_insults(spark, model)
+
+
 def test_an_unseen_inflection_is_caught_by_its_stem(spark):
     # No inflection of the made-up insult occurs twice.
     endings = [first + second for first in "abcdefghijkl" for second in "mnopqrstuv"]
