@@ -3,7 +3,8 @@
 Very common and very rare terms say little about what a document is, so only those within a band of
 inverse document frequency count. One changed term alters the hash of all such terms, but not that
 of a lexicon subset which lacks it. Large subsets therefore find near copies, and small ones partial
-overlap. Only built-in Spark functions are used.
+overlap. A text that the band hardly covers is hashed with its other terms too. Only built-in Spark
+functions are used.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.columns import let, or_empty, private_name, terms
+from orderloom.llm.copies import count_texts, weigh_copies
 from orderloom.operators.joins import lookup
 from orderloom.runtime.scratch import materialize_counted
 
@@ -37,13 +39,14 @@ class Lexicon(NamedTuple):
 
 
 def build_lexicon(docs: DataFrame, min_idf: float = math.log(10), max_idf: float = math.log(2000)) -> Lexicon:
-    """The terms of ``text`` whose ln(rows / rows with the term) lies within the band, counted over all rows.
+    """The terms of ``text`` whose ln(texts / texts with the term) lies within the band. Exact copies count once.
 
-    The lexicon has at most e ** max_idf times as many terms as the average row, however many rows there are.
+    The lexicon has at most e ** max_idf times as many terms as the average text, however many texts there are.
     """
-    occurrences = docs.select(F.explode(terms(or_empty())).alias("term"))
-    frequencies = occurrences.groupBy(F.xxhash64("term").alias("term")).count()
-    in_band = frequencies.where(F.log(docs.count() / F.col("count")).between(min_idf, max_idf))
+    texts = weigh_copies(docs)
+    occurrences = texts.rows.select("weight", F.explode(terms(F.col("text"))).alias("term"))
+    frequencies = occurrences.groupBy(F.xxhash64("term").alias("term")).agg(count_texts(F.col("weight")).alias("count"))
+    in_band = frequencies.where(F.log(texts.text_count / F.col("count")).between(min_idf, max_idf))
     return Lexicon(*materialize_counted(in_band.select("term")))
 
 
@@ -54,30 +57,38 @@ def fingerprint_documents(
     halvings: Sequence[int] = SUBSET_HALVINGS,
     min_terms: int = 5,
     seed: int = 0,
+    min_share: float = 0.1,
 ) -> DataFrame:
     """The ``keys`` and the ``fingerprint`` of every whole text: one hash of its sorted terms per lexicon subset.
 
-    A subset that holds none of the text's terms gives null. With fewer than ``min_terms`` terms in
-    the lexicon, the first hash is that of the text itself and the others are null, so that short
-    texts match only their exact copies. Null counts as the empty text. Rows that are equal in keys
-    and text give one row, and null is a key like any other.
+    A subset that holds none of the text's terms gives null. If the lexicon holds fewer than
+    ``min_terms`` of a text's terms, or less than ``min_share`` of them, the same subsets are taken of
+    all its terms. This serves short texts, and near copies so numerous that their shared terms leave
+    the band and only their edits stay in it. Without any term, the first hash is that of the text
+    itself and the others are null. Null counts as the empty text. Rows that are equal in keys and
+    text give one row, and null is a key like any other.
     """
-    text_hash, position, term, known = (private_name() for _ in range(4))
-    texts = docs.select(*keys, F.xxhash64(or_empty()).alias(text_hash), terms(or_empty()).alias(term))
-    occurrences = texts.select(*keys, text_hash, F.posexplode_outer(term).alias(position, term))
-    occurrences = occurrences.withColumn(term, F.xxhash64(term))
+    text_hash, own, term, known = (private_name() for _ in range(4))
+    term_hashes = F.transform(terms(or_empty()), lambda word: F.xxhash64(word))
+    texts = docs.select(*keys, F.xxhash64(or_empty()).alias(text_hash), term_hashes.alias(term))
+    # Only a text's first row carries the list of all its terms.
+    occurrences = texts.select(*keys, text_hash, F.inline_outer(F.arrays_zip(term, F.array(term))).alias(term, own))
     entries = lexicon.hashes.select(F.col("term").alias(term), F.col("term").alias(known))
     if lexicon.size <= MAX_BROADCAST_TERMS:
         matched = occurrences.join(F.broadcast(entries), term, "left")
     else:
         matched = lookup(occurrences, entries, [term], "left", spread_by=keys)
     # Each text's first row stays in any case, so that a text without known terms is not lost.
-    wanted = matched.where(F.col(known).isNotNull() | (F.zeroifnull(position) == 0))
-    gathered = wanted.groupBy(*keys, text_hash).agg(F.sort_array(F.collect_set(known)).alias(known))
-    hashes = _subset_hashes(F.col(known), halvings, random.Random(seed))
+    wanted = matched.where(F.col(known).isNotNull() | F.col(own).isNotNull())
+    gathered = wanted.groupBy(*keys, text_hash).agg(
+        F.collect_set(known).alias(known), F.first(own, ignorenulls=True).alias(own)
+    )
+    covered = (F.size(known) >= min_terms) & (F.size(known) >= min_share * F.size(own))
+    chosen = gathered.withColumn(term, F.sort_array(F.when(covered, F.col(known)).otherwise(F.col(own))))
+    hashes = _subset_hashes(F.col(term), halvings, random.Random(seed))
     exact = [F.col(text_hash), *[F.lit(None).cast("long")] * (len(halvings) - 1)]
-    fingerprint = F.when(F.size(known) >= min_terms, hashes).otherwise(F.array(*exact))
-    return gathered.select(*keys, fingerprint.alias("fingerprint"))
+    fingerprint = F.when(F.size(term) > 0, hashes).otherwise(F.array(*exact))
+    return chosen.select(*keys, fingerprint.alias("fingerprint"))
 
 
 def likeness(left: Column, right: Column) -> Column:

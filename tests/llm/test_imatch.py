@@ -70,6 +70,32 @@ def test_a_shared_half_shows_in_texts_of_any_length(spark, length):
     assert sum(map(bool, found[:40])) >= 36 and not any(found[40:])
 
 
+@pytest.mark.parametrize(("edited_words", "least_mean"), [(1, 0.7), (10, 0.3)])
+def test_near_copies_that_are_a_third_of_the_rows_are_alike(spark, edited_words, least_mean):
+    original = prose(1000, 300).split()
+    edits = [
+        " ".join([*original[:place], prose(2000 + place, edited_words), *original[place + edited_words :]])
+        for place in range(100)
+    ]
+    lexicon = imatch.build_lexicon(documents(spark, CORPUS + edits), **BAND)
+    found = likeness(spark, lexicon, [*zip(edits, edits[1:]), *zip(edits, CORPUS)])
+    within, across = found[:99], found[99:]
+    assert min(within) > max(across)
+    assert sum(within) / len(within) > least_mean and sum(across) / len(across) < 0.02
+
+
+def test_exact_copies_do_not_move_the_band(spark, lexicon):
+    flooded = imatch.build_lexicon(documents(spark, CORPUS + [CORPUS[0]] * 100 + CORPUS[1:8] * 2), **BAND)
+    assert sorted(flooded.hashes.collect()) == sorted(lexicon.hashes.collect())
+
+
+def test_a_text_outside_the_band_is_compared_by_all_its_terms(spark, lexicon):
+    unheard = " ".join(f"unheard{number}" for number in range(40))
+    pairs = [("th er unheardof", "Unheardof, ER th"), (f"{unheard} one", f"{unheard} two"), ("?", "!")]
+    reordered, overlapping, without_terms = likeness(spark, lexicon, pairs)
+    assert reordered == 1 and 0 < overlapping < 1 and without_terms == 0
+
+
 def test_odd_rows_each_get_a_fingerprint(spark, lexicon):
     docs = with_clutter(documents(spark, ODD_TEXTS), "fingerprint")
     prints = by_id(imatch.fingerprint_documents(docs.union(docs), lexicon), "fingerprint")
