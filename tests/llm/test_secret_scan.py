@@ -41,7 +41,7 @@ BORDERLINE = [
 
 def full_scan(text: str | None, rules=RULES) -> list[tuple]:
     found = [
-        (match.start(rule.group), place, rule.kind, match.end(rule.group))
+        (match.start(0 if rule.kind == "assign" else rule.group), place, rule.kind, match.end(rule.group))
         for place, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -59,7 +59,12 @@ def test_the_index_finds_what_a_full_scan_finds(spark):
     found = by_id(scan_secrets(with_clutter(documents(spark, texts), "secrets")), "secrets")
     assert [list(map(tuple, spans)) for spans in found] == list(map(full_scan, texts))
     assert [spans[0].kind for spans in found[: len(PLANTED)]] == list(PLANTED)
-    assert tuple(found[0][0]) == ("assign", 15, 23)
+    assert tuple(found[0][0]) == ("assign", 2, 23)
+
+
+def test_an_assignment_is_reported_from_its_keyword_on(spark):
+    docs = documents(spark, [f'😀 token = "{HEX}"', "password = abcde"])
+    assert by_id(scan_secrets(docs), "secrets") == [[("assign", 2, 43), ("hex", 11, 43)], []]
 
 
 def test_only_rules_without_mandatory_trigrams_scan_fully():
