@@ -3,21 +3,28 @@
 A product's score for a customer is its share of all purchases, plus its affinity to each product
 that the customer has. Affinities come from successive orders, so training is linear in the orders
 and never pairs up a customer's whole history.
+
+A best seller has both many buyers and many related products, too many to pair up. So its weak
+affinities are only looked up where they can matter, as in the threshold algorithm (Fagin, Lotem and
+Naor, 2001). The result is that of scoring every product for every customer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import fraction
 from orderloom.models.holdout import Holdout, report
 from orderloom.operators.joins import lookup
+from orderloom.operators.late_lookup import lookup_across
 from orderloom.operators.lineup import Lineup
 from orderloom.operators.ranking import with_group_total
 from orderloom.operators.selection import first_n_per_group
 from orderloom.plans.affinity import purchase_steps
-from orderloom.runtime.scratch import materialize
+from orderloom.runtime.scratch import materialize, materialize_counted, materialize_measured
 from orderloom.sources.warehouse import Warehouse
 
 PURCHASE = ["customer_id", "product_id"]
@@ -25,6 +32,13 @@ PURCHASE = ["customer_id", "product_id"]
 PRIOR_STEPS = 10
 # Popularity ranks are handed out in blocks of this size. Nearly all customers need only the first.
 RANK_BLOCK = 1024
+# The first pass reads this many affinities of each product, and every further pass this many times more.
+DEPTH = 16
+CANDIDATES_PER_TASK = 2_000_000
+# Affinities are added as whole numbers of these parts, so that ties do not depend on the order of addition.
+AFFINITY_PARTS = 10**7
+
+_TERM = [*PURCHASE, "share", "affinity"]
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
@@ -43,12 +57,17 @@ def _neighbours(orders: DataFrame) -> DataFrame:
 
 
 def _affinities(orders: DataFrame, popularity: DataFrame) -> DataFrame:
-    """The share of a ``source`` product's steps that lead to a product beyond what its popularity explains."""
+    """The share of a ``source`` product's steps that lead to a product beyond what its popularity explains.
+
+    ``place`` numbers the affinities of a source from 0, strongest first.
+    """
     repeated = _neighbours(orders).where(F.col("count") > 1)
     rated = lookup(repeated, popularity, ["product_id"], spread_by=["source"], keys_like=orders)
     by_chance = F.col("steps") * F.col("share")
     affinity = (F.col("count") - 1 - by_chance - 2 * F.sqrt(by_chance)) / (F.col("steps") + PRIOR_STEPS)
-    return rated.where(affinity > 0).select("source", "product_id", "share", affinity.alias("affinity"))
+    parts = (affinity.cast("decimal(8,7)") * AFFINITY_PARTS).cast("bigint")
+    positive = rated.where(affinity > 0).select("source", "product_id", "share", parts.alias("affinity"))
+    return Lineup.of(positive, [F.desc("affinity"), "product_id"], ["source"]).ahead("place").rows()
 
 
 def _best_sellers(owned: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
@@ -68,26 +87,117 @@ def _best_sellers(owned: DataFrame, popularity: DataFrame, count: int) -> DataFr
     return first.unionByName(ranks(later_blocks, F.col("start")).join(popularity, "rank"))
 
 
+def _ranked(terms: DataFrame, count: int, *carried: str) -> DataFrame:
+    """Add up the terms of each score and keep a customer's best. A term without a share marks a bought product."""
+    totals = [F.max("share").alias("share"), F.zeroifnull(F.sum("affinity")).alias("affinity")]
+    summed = terms.groupBy(*PURCHASE, *carried).agg(*totals, F.every(F.isnotnull("share")).alias("is_new"))
+    scored = summed.where("is_new").withColumn("score", F.col("share") + F.col("affinity") / AFFINITY_PARTS)
+    return first_n_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], count, "rank_no")
+
+
+def _all_terms(owned: DataFrame, popularity: DataFrame, affinities: DataFrame, count: int) -> DataFrame:
+    """Every term of some customers' scores, spread over all tasks however much a customer has bought."""
+    related = lookup(owned.withColumnRenamed("product_id", "source"), affinities, ["source"], spread_by=["customer_id"])
+    candidates = related.unionByName(_best_sellers(owned, popularity, count), allowMissingColumns=True)
+    return candidates.unionByName(owned, allowMissingColumns=True)
+
+
+def _strong_terms(
+    bought: DataFrame, popularity: DataFrame, affinities: DataFrame, depth: int, count: int, tasks: int
+) -> DataFrame:
+    """The terms from each source's first ``depth`` affinities, and from enough best sellers that ``count`` are new.
+
+    A customer's ``slack`` is the most that all other affinities could add to any one score.
+    """
+
+    def term(product: Column, share: Column, affinity: Column) -> Column:
+        return F.struct(product.alias("product_id"), share.alias("share"), affinity.cast("bigint").alias("affinity"))
+
+    product, share, affinity, is_strong = *map(F.col, _TERM[1:]), F.col("place") < depth
+    lists = affinities.groupBy("source").agg(
+        F.collect_list(F.when(is_strong, term(product, share, affinity))).alias("related"),
+        F.max(F.when(~is_strong, affinity)).alias("slack"),
+    )
+    listed = lookup_across(
+        lambda rows: rows.repartition(tasks, "customer_id"),
+        bought,
+        materialize(lists),
+        "source",
+        "left",
+        spread_by=["customer_id"],
+        keys_like=bought,
+    )
+    customers = listed.groupBy("customer_id").agg(
+        F.collect_list(term(F.col("source"), F.lit(None).cast("double"), F.lit(0))).alias("own"),
+        F.flatten(F.collect_list("related")).alias("related"),
+        F.zeroifnull(F.sum("slack")).alias("slack"),
+    )
+    by_rank = F.sort_array(F.collect_list(F.struct("rank", term(product, share, F.lit(0)).alias("term"))))["term"]
+    best_sellers = popularity.where(F.col("rank") < RANK_BLOCK + count).agg(by_rank).scalar()
+    terms = F.concat("own", "related", F.slice(best_sellers, 1, F.size("own") + count))
+    return customers.withColumn("terms", terms).select("customer_id", "slack", F.inline_outer("terms"))
+
+
+def _finalists(terms: DataFrame, count: int, listed: int) -> DataFrame:
+    """The products that may be among a customer's best ``count``, out of the ``listed`` that lead by ``terms``.
+
+    A customer ``is_open`` if the slack could lift an unlisted product among the best, and then has a single row.
+    """
+
+    def score_at(rank: int) -> Column:
+        return F.max(F.when(F.col("rank_no") == rank, F.col("score"))).over(Window.partitionBy("customer_id"))
+
+    def may_rise(score: Column) -> Column:
+        # One more part makes up for rounding.
+        reach = score + (F.col("slack") + 1) / AFFINITY_PARTS
+        return F.coalesce((F.col("slack") > 0) & (reach >= score_at(count)), F.lit(False))
+
+    is_close = (F.col("rank_no") <= count) | may_rise(F.col("score"))
+    judged = _ranked(terms, listed, "slack").withColumns({"is_open": may_rise(score_at(listed)), "is_close": is_close})
+    is_kept = F.when(F.col("is_open"), F.col("rank_no") == 1).otherwise(F.col("is_close"))
+    return judged.where(is_kept).select(*_TERM, (F.col("slack") > 0).alias("has_slack"), "is_open")
+
+
+def _weak_terms(finalists: DataFrame, bought: DataFrame, weak: DataFrame) -> DataFrame:
+    """What the ``weak`` affinities add to the scores of the finalists."""
+    sources = lookup(bought, weak.select("source").distinct(), ["source"], "semi", spread_by=["customer_id"])
+    links = finalists.where("has_slack").select(*PURCHASE).join(sources, "customer_id")
+    return lookup(links, weak, ["source", "product_id"], spread_by=["customer_id"]).select(*_TERM)
+
+
+def _deciding_terms(owned: DataFrame, popularity: DataFrame, affinities: DataFrame, count: int) -> DataFrame:
+    """All terms of the few products that may be among a customer's best. Open customers get a deeper pass."""
+    bought, size, depth, found = owned.withColumnRenamed("product_id", "source"), owned.count(), DEPTH, []
+    while True:
+        listed = count + 1 + depth // 4
+        tasks = max(size * depth // CANDIDATES_PER_TASK, owned.sparkSession.sparkContext.defaultParallelism)
+        terms = _strong_terms(bought, popularity, affinities, depth, listed, tasks)
+        judged, open_customers = materialize_measured(_finalists(terms, count, listed), F.count_if("is_open"))
+        finalists = judged.where(~F.col("is_open"))
+        found.append(finalists.select(*_TERM))
+        weak, unread = materialize_counted(affinities.where(F.col("place") >= depth).drop("place"))
+        if unread:
+            found.append(_weak_terms(finalists, bought, weak))
+        if not open_customers:
+            return reduce(DataFrame.union, found)
+        bought, size = materialize_counted(bought.join(judged.where("is_open"), "customer_id", "semi"))
+        depth *= DEPTH
+
+
 def recommend(orders: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` best-scoring products that each customer has not bought, ranked from 1.
 
     A product without affinity to a customer's own scores by popularity alone, so the best ones
-    are all among the related products and the best sellers.
+    are all among the related products and the best sellers. A customer is scored within one task,
+    unless they have more than ``RANK_BLOCK`` products, as a guest account does.
     """
     owned = materialize(orders.select(*PURCHASE).distinct())
     popularity = materialize(_popularity(owned))
     affinities = materialize(_affinities(orders, popularity))
-    related = lookup(owned.withColumnRenamed("product_id", "source"), affinities, ["source"], spread_by=["customer_id"])
-    # Affinities are added as decimals, so that ties do not depend on the order of addition.
-    score = F.max("share") + F.zeroifnull(F.sum(F.col("affinity").cast("decimal(8,7)")))
-    scored = (
-        related.unionByName(_best_sellers(owned, popularity, count), allowMissingColumns=True)
-        .unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*PURCHASE)
-        .agg(score.alias("score"), F.count("owned").alias("owned"))
-        .where(F.col("owned") == 0)
-    )
-    ranked = first_n_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], count, "rank_no")
+    largest = materialize(owned.groupBy("customer_id").count().where(F.col("count") > RANK_BLOCK).drop("count"))
+    wide, ordinary = (lookup(owned, largest, ["customer_id"], how, spread_by=PURCHASE) for how in ("semi", "anti"))
+    ranked = _ranked(_deciding_terms(ordinary, popularity, affinities, count).repartition("customer_id"), count)
+    ranked = ranked.unionByName(_ranked(_all_terms(wide, popularity, affinities, count), count))
     return ranked.select("customer_id", "rank_no", "product_id", "score")
 
 

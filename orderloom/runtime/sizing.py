@@ -17,9 +17,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that the session allows a broadcast; negative if it allows none."""
+    return _byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the session's limit for broadcasts."""
-    return estimated_bytes(rows) <= _byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def _byte_setting(spark: SparkSession, key: str) -> int:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import json
 import math
 import os
 from collections.abc import Mapping
@@ -95,5 +96,23 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles(rows: DataFrame) -> list[tuple[dict[str, str], int]]:
+    """Run a DataFrame and return the column types and the number of rows of each of its shuffles."""
+    rows._jdf.collect()
+    pending, found = [rows._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        kind, children = node.nodeName(), node.children()
+        pending += [children.apply(at) for at in range(children.size())]
+        if kind == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif kind.endswith("QueryStage"):
+            pending.append(node.plan())
+        elif kind == "Exchange":
+            columns = {field["name"]: field["type"] for field in json.loads(node.schema().json())["fields"]}
+            found.append((columns, node.metrics().apply("shuffleRecordsWritten").value()))
+    return found
+
+
 def stored_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(silver_rows(spark, data_dir))
