@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.operators.key_filter import sifted
 from orderloom.runtime.sizing import is_small, shuffle_partitions
 
 SAMPLED_ROWS_PER_PARTITION = 1000
@@ -116,11 +117,19 @@ def lookup(
 
 
 def narrowed(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-    """Spare a large dimension the shuffle of the rows that a small set of facts does not refer to."""
+    """Spare a large dimension the shuffle of most rows that the facts do not refer to."""
     used = facts.select(key)
-    if is_small(dimension) or not is_small(used):
+    if is_small(dimension):
         return dimension
-    return dimension.join(F.broadcast(used.distinct()), key, "semi")
+    return dimension.join(F.broadcast(used.distinct()), key, "semi") if is_small(used) else sifted(dimension, used)[0]
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that have none of the ``keys``, where null matches null. Few of them are shuffled."""
+    if is_small(keys):
+        return join_null_safe(rows, F.broadcast(keys), keys.columns, "anti")
+    suspects, others = sifted(rows, keys)
+    return others.unionByName(lookup(suspects, keys, keys.columns, "anti", spread_by=rows.columns, null_safe=True))
 
 
 def covering_ranges(rows: DataFrame, key: str, max_ranges: int = 128) -> Column:

@@ -121,6 +121,13 @@ def test_recommendations_are_exact_without_pairing_a_best_seller_with_all_its_bu
     assert_same_rows(recommended, expected)
 
 
+def test_keys_that_are_too_many_to_broadcast_still_narrow_a_table(tight):
+    table, facts = (materialize(tight.range(0, 50_000, step)) for step in (1, 50))
+    kept = narrowed(table, facts, "id")
+    assert rows_with(shuffles(kept), "id") == 0
+    assert set(facts.collect()) <= set(kept.collect()) and kept.count() < 2000
+
+
 @pytest.mark.parametrize("name", SILVER_WRITERS)
 def test_silver_is_written_without_shuffling_its_finished_rows(tight, shop, name):
     with shuffled_by("saveAsTable", "insertInto") as found:
