@@ -29,6 +29,7 @@ from tests.support import assert_same_rows, rows_of, run_sql, session_with, shuf
 
 ORDER_COUNT = 3000
 SILVER_WRITERS = [
+    "silver_enriched_orders",
 ]
 
 
@@ -133,3 +134,14 @@ def test_silver_is_written_without_shuffling_its_finished_rows(tight, shop, name
     with shuffled_by("saveAsTable", "insertInto") as found:
         check_query(tight, name, shop)
     assert rows_with(found, "email", "order_revenue") < ORDER_COUNT / 3
+
+
+@pytest.mark.parametrize("step", [2, 20])
+def test_a_merge_of_many_keys_removes_exactly_their_rows(tight, step):
+    warehouse, key = Warehouse.fresh(tight), F.nullif("id", F.lit(0)).alias("key")
+    stored = tight.range(20_000).select(key, F.lit("old").alias("value"), (F.col("id") % 3).alias("part"))
+    warehouse.replace("things", stored.union(stored), ["part"])
+    is_new = F.zeroifnull("key") % step == 0
+    rows = materialize(stored.where(is_new).withColumn("value", F.lit("new")))
+    warehouse.merge("things", rows, ["key"], gather=False)
+    assert_same_rows(warehouse.read("things"), stored.union(stored).where(~is_new).union(rows))
