@@ -145,3 +145,13 @@ def test_a_merge_of_many_keys_removes_exactly_their_rows(tight, step):
     rows = materialize(stored.where(is_new).withColumn("value", F.lit("new")))
     warehouse.merge("things", rows, ["key"], gather=False)
     assert_same_rows(warehouse.read("things"), stored.union(stored).where(~is_new).union(rows))
+
+
+def test_a_large_step_of_the_journal_is_shuffled_only_once(tight, shop):
+    orders, journal = read_feeds(tight, shop).orders, Journal(Warehouse.fresh(tight), "sales")
+    journal.start(latest_versions(orders, 0.0).schema)
+    with shuffled_by("save") as found:
+        for delivery in (orders.where("order_id < 'o11'"), orders):
+            journal.record(latest_versions(delivery, 0.0), delivery.select("order_id"))
+    assert rows_with(found, "order_id", "status") < 1.5 * ORDER_COUNT
+    assert_same_rows(journal.current_versions(), latest_versions(orders, 0.0))
