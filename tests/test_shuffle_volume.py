@@ -31,6 +31,7 @@ ORDER_COUNT = 3000
 SILVER_WRITERS = [
     "silver_enriched_orders",
     "silver_catalogue_refresh",
+    "silver_customer_refresh",
 ]
 
 
