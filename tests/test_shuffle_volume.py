@@ -32,6 +32,7 @@ SILVER_WRITERS = [
     "silver_enriched_orders",
     "silver_catalogue_refresh",
     "silver_customer_refresh",
+    "stream_silver_upsert",
 ]
 
 
