@@ -33,6 +33,7 @@ SILVER_WRITERS = [
     "silver_catalogue_refresh",
     "silver_customer_refresh",
     "stream_silver_upsert",
+    "silver_incremental_upsert",
 ]
 
 
