@@ -81,7 +81,7 @@ def _erase_from(table: str, requested: DataFrame, warehouse: Warehouse) -> None:
         has_data |= line != ERASED_LINE
     erased, affected = rows.withColumns(blanks).select(*stored.columns), rows.where(is_due & has_data)
     if set(MONTH_COLUMNS) <= set(stored.columns):
-        warehouse.replace_partitions(table, erased, affected)
+        warehouse.replace_partitions(table, erased, affected, gather=warehouse.is_small(table))
     elif not affected.isEmpty():
         warehouse.replace(table, erased)
 

@@ -34,6 +34,7 @@ SILVER_WRITERS = [
     "silver_customer_refresh",
     "stream_silver_upsert",
     "silver_incremental_upsert",
+    "customer_erasure",
 ]
 
 
