@@ -35,6 +35,7 @@ SILVER_WRITERS = [
     "stream_silver_upsert",
     "silver_incremental_upsert",
     "customer_erasure",
+    "silver_late_returns",
 ]
 
 
