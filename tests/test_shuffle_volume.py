@@ -161,3 +161,8 @@ def test_a_large_step_of_the_journal_is_shuffled_only_once(tight, shop):
             journal.record(latest_versions(delivery, 0.0), delivery.select("order_id"))
     assert rows_with(found, "order_id", "status") < 1.5 * ORDER_COUNT
     assert_same_rows(journal.current_versions(), latest_versions(orders, 0.0))
+
+
+def test_names_and_segments_are_not_shuffled_for_every_day_of_a_customer(tight, shop):
+    found = shuffles(customers.customer_value(stored_silver(tight, shop)))
+    assert rows_with(found, "name", "segment") < ORDER_COUNT
