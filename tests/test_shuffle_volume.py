@@ -36,6 +36,7 @@ SILVER_WRITERS = [
     "silver_incremental_upsert",
     "customer_erasure",
     "silver_late_returns",
+    "silver_month_backfill",
 ]
 
 
