@@ -37,6 +37,7 @@ SILVER_WRITERS = [
     "customer_erasure",
     "silver_late_returns",
     "silver_month_backfill",
+    "sql_over_layers",
 ]
 
 
