@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, narrowed
 from orderloom.operators.selection import first_n_per_group
 from orderloom.runtime.scratch import LoopState, materialize, materialize_counted
 from orderloom.runtime.sizing import shuffle_partitions
@@ -41,7 +41,7 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_items: int = TILE
     items = materialize(set_aside.join(_frequent_items(contents, min_baskets), "item"))
 
     members = lookup(members, items, ["item"], spread_by=["basket"], keys_like=contents)
-    pairs = _meetings(members, tile_items).groupBy("item_a", "item_b").count()
+    pairs = _promising(_meetings(members, tile_items).groupBy("item_a", "item_b").count(), items)
     for side, other in ("ab", "ba"):
         facts = items.toDF(*[f"{name}_{side}" for name in items.columns])
         keys = contents.withColumnRenamed("item", f"item_{side}")
@@ -52,6 +52,17 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_items: int = TILE
     )
 
 
+def _promising(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Most pairs meet once, and are frequent only if both items have set the very same baskets aside."""
+    lists = items.select("item", F.xxhash64(F.sort_array("aside")).alias("list"))
+    shared = lists.groupBy("list").count().where(F.col("count") > 1)
+    twins = materialize(lookup(lists, shared, ["list"], "semi", spread_by=["item"]).select("item"))
+    once = pairs.where(F.col("count") == 1)
+    for side in ("item_a", "item_b"):
+        once = narrowed(once, twins.toDF(side), side)
+    return pairs.where(F.col("count") > 1).unionByName(once)
+
+
 def _meetings(members: DataFrame, tile_items: int) -> DataFrame:
     """One row per basket and two of its items that have not both set it aside.
 

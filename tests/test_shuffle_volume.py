@@ -168,3 +168,13 @@ def test_a_large_step_of_the_journal_is_shuffled_only_once(tight, shop):
 def test_names_and_segments_are_not_shuffled_for_every_day_of_a_customer(tight, shop):
     found = shuffles(customers.customer_value(stored_silver(tight, shop)))
     assert rows_with(found, "name", "segment") < ORDER_COUNT
+
+
+def test_pairs_that_meet_once_are_dropped_before_their_lookups(tight):
+    draw = random.Random(0)
+    baskets = [sorted(draw.sample(range(500), 8)) for _ in range(600)] + [[500, 501]] * 5
+    rows = [(number, item) for number, items in enumerate(baskets) for item in items]
+    pairs = frequent_pairs(materialize(small_frame(tight, rows, "basket long, item long")), 5)
+    counts = Counter((a, b) for items in baskets for a in items for b in items if a < b)
+    assert rows_with(shuffles(pairs), "item_b", "aside_a") < len(counts) / 10
+    assert_same_rows(pairs.select("item_a", "item_b", "shared"), [(*pair, n) for pair, n in counts.items() if n >= 5])
