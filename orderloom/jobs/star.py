@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,13 @@ from pyspark.sql.types import StructType
 
 from orderloom.functions.dates import MONTH_COLUMNS, order_month_columns
 from orderloom.functions.money import exact_price, paid_units
-from orderloom.operators.joins import flag_exists, lookup
+from orderloom.operators.joins import flag_exists
+from orderloom.operators.late_lookup import lookup_across
 from orderloom.plans.cleansing import cleanse_orders
 from orderloom.plans.dimensions import calendar, date_key, numbered
 from orderloom.runtime.concurrency import run_together
 from orderloom.runtime.scratch import materialize, scope, small_frame
+from orderloom.runtime.sizing import is_small
 from orderloom.sources.feeds import Feeds
 from orderloom.sources.warehouse import Warehouse
 
@@ -37,13 +40,12 @@ def publish(feeds: Feeds, warehouse: Warehouse) -> None:
         orders = materialize(flag_exists(cleanse_orders(feeds.orders), feeds.returns, "order_id", "is_returned"))
         members = numbered(feeds.customers, "customer_key"), numbered(feeds.products, "product_key"), calendar(orders)
         customers, products, _ = run_together(warehouse.spark, store, zip(DIMENSION_KEYS, members))
-        facts = orders
-        for keys in customers["customer_id", "customer_key"], products["product_id", "product_key", "unit_price"]:
-            facts = lookup(facts, keys, keys.columns[:1], "left", spread_by=["order_id"], keys_like=orders)
+        keys = customers["customer_id", "customer_key"], products["product_id", "product_key", "unit_price"]
+        facts = _looked_up(orders, keys, "left")
         derived = {"date_key": date_key("order_date"), "order_revenue": paid_units() * exact_price("unit_price")}
         facts = facts.withColumns(derived | order_month_columns()).fillna(UNKNOWN_KEY, list(DIMENSION_KEYS.values()))
         columns = "order_id", *DIMENSION_KEYS.values(), *_ORDER_FACTS, *MONTH_COLUMNS
-        warehouse.replace(FACTS, facts.select(*columns), MONTH_COLUMNS)
+        warehouse.replace(FACTS, facts.select(*columns), MONTH_COLUMNS, gather=is_small(orders))
     check_keys(warehouse)
 
 
@@ -58,9 +60,21 @@ def check_keys(warehouse: Warehouse) -> None:
 
 def facts_with(warehouse: Warehouse, attributes: Sequence[str]) -> DataFrame:
     """The stored facts, followed by some columns of their dimensions."""
-    facts = described = warehouse.read(FACTS).drop(*MONTH_COLUMNS)
+    facts, dimensions = warehouse.read(FACTS).drop(*MONTH_COLUMNS), []
     for table, key in DIMENSION_KEYS.items():
         dimension = warehouse.read(table)
         if wanted := [name for name in attributes if name in dimension.columns]:
-            described = lookup(described, dimension[key, *wanted], [key], spread_by=["order_id"], keys_like=facts)
-    return described.select(*facts.columns, *attributes)
+            dimensions.append(dimension[key, *wanted])
+    return _looked_up(facts, dimensions, "inner").select(*facts.columns, *attributes)
+
+
+def _looked_up(facts: DataFrame, dimensions: Sequence[DataFrame], how: str) -> DataFrame:
+    """Join each dimension on its first column. Stored facts are shuffled only for its rarely used rows."""
+
+    def join(rows: DataFrame, count: int) -> DataFrame:
+        if not count:
+            return rows
+        last, earlier = dimensions[count - 1], partial(join, count=count - 1)
+        return lookup_across(earlier, rows, last, last.columns[0], how, spread_by=["order_id"], keys_like=facts)
+
+    return join(facts, len(dimensions))

@@ -170,6 +170,12 @@ def test_names_and_segments_are_not_shuffled_for_every_day_of_a_customer(tight,
     assert rows_with(found, "name", "segment") < ORDER_COUNT
 
 
+def test_finished_facts_are_not_shuffled(tight, shop):
+    with shuffled_by("saveAsTable") as found:
+        assert catalogue()["gold_star_schema"](tight, shop).count() == ORDER_COUNT
+    assert rows_with(found, "order_id", "order_revenue") == 0
+
+
 def test_pairs_that_meet_once_are_dropped_before_their_lookups(tight):
     draw = random.Random(0)
     baskets = [sorted(draw.sample(range(500), 8)) for _ in range(600)] + [[500, 501]] * 5
