@@ -165,6 +165,12 @@ def test_a_large_step_of_the_journal_is_shuffled_only_once(tight, shop):
     assert_same_rows(journal.current_versions(), latest_versions(orders, 0.0))
 
 
+def test_streamed_sales_reach_the_journal_without_a_shuffle_to_sort_them(tight, shop):
+    with shuffled_by("save") as found:
+        check_query(tight, "stream_daily_sales", shop)
+    assert rows_with(found, "order_id", "order_revenue") < ORDER_COUNT
+
+
 def test_names_and_segments_are_not_shuffled_for_every_day_of_a_customer(tight, shop):
     found = shuffles(customers.customer_value(stored_silver(tight, shop)))
     assert rows_with(found, "name", "segment") < ORDER_COUNT
