@@ -182,6 +182,13 @@ def test_finished_facts_are_not_shuffled(tight, shop):
     assert rows_with(found, "order_id", "order_revenue") == 0
 
 
+def test_orders_are_added_up_by_customer_before_they_meet_the_tiers(tight, shop):
+    silver = stored_silver(tight, shop)
+    cells = loyalty.class_by_tier(silver)
+    assert rows_with(shuffles(cells), "customer_id", "abc_class", "order_revenue") == 0
+    assert sum(cell.order_count for cell in cells.collect()) == silver.count()
+
+
 def test_pairs_that_meet_once_are_dropped_before_their_lookups(tight):
     draw = random.Random(0)
     baskets = [sorted(draw.sample(range(500), 8)) for _ in range(600)] + [[500, 501]] * 5
