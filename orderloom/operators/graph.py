@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import Salt, lookup
-from orderloom.runtime.scratch import LoopState, materialize_counted, staged
-from orderloom.runtime.sizing import shuffle_partitions
+from orderloom.runtime.scratch import LoopState, materialize, materialize_counted, staged
+
+LINKS_PER_TASK = 4_000_000
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -55,21 +56,23 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     does not flow along an edge, by damping or from a node without any, goes evenly to all nodes.
 
     The edges are partitioned once, with those of a hub dealt to several tasks, and then stay in
-    place. An iteration shuffles only scores.
+    place. An iteration shuffles only scores, and knows nodes by numbers, which are faster to match than names.
     """
-    nodes, size = materialize_counted(nodes)
+    nodes, size = materialize_counted(nodes.withColumn("_number", F.monotonically_increasing_id()))
     salt = Salt.for_keys(edges, ["source"])
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    # An empty loop on every node keeps those that nothing links to among the scores.
-    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0).alias("weight"))
-    links = (
-        salt.deal(edges.unionByName(loops), ["target"])
-        .repartition(shuffle_partitions(edges.sparkSession), *salt.keys)
-        .join(salt.copy(outgoing), salt.keys, "left")
-        .select(*salt.keys, "target", F.zeroifnull(damping * F.try_divide("weight", "outgoing")).alias("share"))
-        .persist()
+    senders = nodes.select(F.col("node").alias("source"), F.col("_number").alias("sender"))
+    receivers = nodes.select(F.col("node").alias("target"), F.col("_number").alias("receiver"))
+    numbered = salt.deal(lookup(edges, receivers, ["target"], spread_by=["source"]), ["receiver"]).join(
+        salt.copy(senders.join(outgoing, "source")), salt.keys
     )
-    inflows, even_share = nodes.select(F.col("node").alias("source"), F.lit(0.0).alias("inflow")), 1 / max(size, 1)
+    share = F.zeroifnull(damping * F.try_divide("weight", "outgoing"))
+    # An empty loop on every node keeps those that nothing links to among the scores.
+    loops = nodes.select("_number", "_number", F.lit(0.0))
+    shares = materialize(numbered.select("sender", "receiver", share).union(loops).toDF("source", "target", "share"))
+    salt = Salt.for_keys(shares, ["source"])
+    links = salt.deal(shares, ["target"]).repartition(_link_tasks(shares), *salt.keys).persist()
+    inflows, even_share = nodes.select(F.col("_number").alias("source"), F.lit(0.0).alias("inflow")), 1 / max(size, 1)
     state = LoopState()
     try:
         for _ in range(iterations):
@@ -83,5 +86,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
             even_share = (1 - passed_on) / max(size, 1)
     finally:
         links.unpersist()
-    scores = inflows.select(F.col("source").alias("node"), (F.col("inflow") + even_share).alias("score"))
-    return nodes.join(scores, "node")
+    scores = inflows.select(F.col("source").alias("_number"), (F.col("inflow") + even_share).alias("score"))
+    return nodes.join(scores, "_number").drop("_number")
+
+
+def _link_tasks(links: DataFrame) -> int:
+    """Few enough that a task adds up most flows to a node before it sends them, and a multiple of the cores."""
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    return cores * (links.count() // (cores * LINKS_PER_TASK) + 1)

@@ -197,3 +197,11 @@ def test_pairs_that_meet_once_are_dropped_before_their_lookups(tight):
     counts = Counter((a, b) for items in baskets for a in items for b in items if a < b)
     assert rows_with(shuffles(pairs), "item_b", "aside_a") < len(counts) / 10
     assert_same_rows(pairs.select("item_a", "item_b", "shared"), [(*pair, n) for pair, n in counts.items() if n >= 5])
+
+
+def test_page_rank_shuffles_no_names_while_it_iterates(tight):
+    edges = small_frame(tight, [("a", "b", 1), ("b", "a", 1)], "source string, target string, weight long")
+    with shuffled_by("parquet") as found:
+        ranked = page_rank(edges.select(F.col("source").alias("node")), edges, iterations=2)
+    assert "string" not in found[-1][0].values()
+    assert_same_rows(ranked, [("a", 0.5), ("b", 0.5)])
