@@ -205,3 +205,22 @@ def test_page_rank_shuffles_no_names_while_it_iterates(tight):
         ranked = page_rank(edges.select(F.col("source").alias("node")), edges, iterations=2)
     assert "string" not in found[-1][0].values()
     assert_same_rows(ranked, [("a", 0.5), ("b", 0.5)])
+
+
+@pytest.fixture
+def without_sorting_writes(monkeypatch) -> None:
+    """A task that writes files by partition first sorts all its rows in memory."""
+    write = DataFrameWriter.parquet
+
+    def unsorted(writer, path, mode=None, partitionBy=None):
+        assert not partitionBy
+        write(writer, path, mode)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", unsorted)
+
+
+def test_a_replay_keeps_the_order_of_rows_without_sorting_them(spark, without_sorting_writes):
+    replay = Replay.of_table(spark.range(0, 900, 1, 2))
+    waves = [sorted(rows_of(spark.read.parquet(f"{replay.waiting}/wave={wave}"))) for wave in range(WAVES)]
+    assert sum(waves, []) == [(number,) for number in range(900)]
+    assert min(map(len, waves)) >= 200
