@@ -224,3 +224,7 @@ def test_a_replay_keeps_the_order_of_rows_without_sorting_them(spark, without_so
     waves = [sorted(rows_of(spark.read.parquet(f"{replay.waiting}/wave={wave}"))) for wave in range(WAVES)]
     assert sum(waves, []) == [(number,) for number in range(900)]
     assert min(map(len, waves)) >= 200
+
+
+def test_returns_are_matched_over_replays_that_sort_nothing(spark, shop, without_sorting_writes):
+    check_query(spark, "stream_order_return_match", shop)
