@@ -30,6 +30,7 @@ from tests.support import assert_same_rows, rows_of, run_sql, session_with, shuf
 ORDER_COUNT = 3000
 SILVER_WRITERS = [
     "silver_enriched_orders",
+    "medallion_apply_deliveries",
     "silver_catalogue_refresh",
     "silver_customer_refresh",
     "stream_silver_upsert",
