@@ -12,16 +12,18 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.jobs import deliveries
 from orderloom.jobs.journal import Journal
+from orderloom.jobs.silver import SILVER
 from orderloom.models import recommendations
 from orderloom.operators.baskets import frequent_pairs
 from orderloom.operators.graph import page_rank
-from orderloom.operators.joins import narrowed
-from orderloom.plans import customers, loyalty
+from orderloom.operators.joins import narrowed, without_keys
+from orderloom.plans import customers, loyalty, products
 from orderloom.plans.cleansing import latest_versions
 from orderloom.queries import catalogue, sql
 from orderloom.runtime.scratch import materialize, small_frame
-from orderloom.sources.feeds import read_feeds
+from orderloom.sources.feeds import read_feeds, read_input
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.replay import WAVES, Replay
 from tests.shops import order, write_tables
@@ -229,3 +231,40 @@ def test_a_replay_keeps_the_order_of_rows_without_sorting_them(spark, without_so
 
 def test_returns_are_matched_over_replays_that_sort_nothing(spark, shop, without_sorting_writes):
     check_query(spark, "stream_order_return_match", shop)
+
+
+def test_a_mixed_run_rewrites_silver_once_and_equals_its_parts_even_after_a_failure(spark, shop, monkeypatch):
+    tables = {"orders": "order_updates", "returns": "return_updates", "edits": "customer_updates"}
+    run = {kind: read_input(spark, shop, table) for kind, table in tables.items()}
+    together, apart = Warehouse.fresh(spark), Warehouse.fresh(spark)
+    for warehouse in (together, apart):
+        deliveries.load(read_feeds(spark, shop), warehouse, gold_tables=())
+    for kind, rows in run.items():
+        deliveries.apply_run(apart, **{kind: rows}, gold_tables=())
+    overwrite, attempts = Warehouse.overwrite_partitions, []
+
+    def failing_once(warehouse, table, *arguments):
+        attempts.append(table)
+        if len(attempts) == 1:
+            raise OSError("the cluster is gone")
+        return overwrite(warehouse, table, *arguments)
+
+    monkeypatch.setattr(Warehouse, "overwrite_partitions", failing_once)
+    with pytest.raises(OSError):
+        deliveries.apply_run(together, **run, gold_tables=())
+    deliveries.apply_run(together, **run, gold_tables=())
+    assert attempts == [SILVER, SILVER]
+    assert_same_rows(together.read(SILVER), apart.read(SILVER))
+
+
+def test_rows_are_not_shuffled_just_to_be_dropped(tight):
+    rows = materialize(tight.range(20_000).withColumn("value", F.col("id") * 2))
+    kept = without_keys(rows, materialize(tight.range(0, 20_000, 20)))
+    assert rows_with(shuffles(kept), "value") < 500
+    assert_same_rows(kept, rows.where("id % 20 != 0"))
+
+
+def test_only_leading_products_are_shuffled_for_their_history(tight, shop):
+    silver = stored_silver(tight, shop)
+    found = shuffles(products.product_performance(silver))
+    assert rows_with(found, "product_name", "product_revenue") < products.monthly_product_revenue(silver).count() / 2
