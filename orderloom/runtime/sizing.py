@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Rows take many times more space in a sort than in their files.
+SORTED_SPLIT_BYTES = 32 * 1024**2
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions into which the session shuffles."""
@@ -27,6 +33,20 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
+@contextmanager
+def sortable_splits(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task reads no more of the files than it can sort without spilling."""
+    if _byte_setting(spark, _SPLIT_SETTING) <= SORTED_SPLIT_BYTES:
+        yield
+        return
+    usual = spark.conf.get(_SPLIT_SETTING)
+    spark.conf.set(_SPLIT_SETTING, SORTED_SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SPLIT_SETTING, usual)
+
+
 def _byte_setting(spark: SparkSession, key: str) -> int:
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

@@ -15,11 +15,13 @@ from pyspark.sql.types import StructType
 from orderloom.operators.joins import without_keys
 from orderloom.runtime import filesystem, scratch
 from orderloom.runtime.scratch import new_folder, small_frame, temporary_folder
-from orderloom.runtime.sizing import broadcast_limit
+from orderloom.runtime.sizing import broadcast_limit, sortable_splits
 from orderloom.sources.layout import Layout, united_schema
 
 DEFINITION_FILE = "_definition.json"
 _CODEC_SETTING = "spark.sql.parquet.compression.codec"
+# Higher levels take much longer and save little more.
+_DENSE_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": "9"}
 # With this table option, an overwriting insert replaces only the partitions for which it has rows.
 _OVERWRITE_BY_PARTITION = {"partitionOverwriteMode": "dynamic"}
 
@@ -169,7 +171,9 @@ class Warehouse:
         rows = rows.select(*self.read(table).columns)
         arranged = layout.arranged(rows) if gather else rows
         observed = arranged.observe(written, F.collect_set(layout.folder()).alias("folders"))
-        observed.write.insertInto(self.name_of(table), overwrite=True)
+        # A task that writes the stored rows it has read first sorts them by partition.
+        with sortable_splits(self.spark):
+            observed.write.insertInto(self.name_of(table), overwrite=True)
         return written.get["folders"]
 
     def replace_partitions(self, table: str, rows: DataFrame, scope: DataFrame, gather: bool = True) -> None:
@@ -208,7 +212,7 @@ class Warehouse:
     def _file_options(self, layout: Layout) -> dict[str, str]:
         """Partitions are written again and again, so they are compressed harder unless the user chose a codec."""
         is_open = self.table_format == "parquet" and not self.spark.conf.get(_CODEC_SETTING, None)
-        return {"compression": "zstd"} if layout.partition_by and is_open else {}
+        return _DENSE_FILES if layout.partition_by and is_open else {}
 
     def _table_options(self, layout: Layout) -> str:
         options = _OVERWRITE_BY_PARTITION | self._file_options(layout)

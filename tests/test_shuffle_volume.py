@@ -22,6 +22,7 @@ from orderloom.operators.joins import narrowed, without_keys
 from orderloom.plans import customers, loyalty, products
 from orderloom.plans.cleansing import latest_versions
 from orderloom.queries import catalogue, sql
+from orderloom.runtime import sizing
 from orderloom.runtime.scratch import materialize, small_frame
 from orderloom.sources.feeds import read_feeds, read_input
 from orderloom.sources.warehouse import Warehouse
@@ -268,3 +269,15 @@ def test_only_leading_products_are_shuffled_for_their_history(tight, shop):
     silver = stored_silver(tight, shop)
     found = shuffles(products.product_performance(silver))
     assert rows_with(found, "product_name", "product_revenue") < products.monthly_product_revenue(silver).count() / 2
+
+
+def test_a_rewrite_deals_the_stored_files_to_tasks_that_can_sort_them(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "SORTED_SPLIT_BYTES", 40_000, raising=False)
+    session = session_with(spark, {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "0"})
+    warehouse, usual = Warehouse.fresh(session), session.conf.get("spark.sql.files.maxPartitionBytes")
+    rows = session.range(8000).selectExpr("md5(string(id)) AS value", "0 AS task", "id % 8 AS part")
+    stored = warehouse.replace("things", rows, ["part"])
+    warehouse.overwrite_partitions("things", stored.withColumn("task", F.spark_partition_id()), gather=False)
+    loads = [count for _, count in warehouse.read("things").groupBy("task").count().collect()]
+    assert sum(loads) == 8000 and max(loads) <= 2000
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == usual
