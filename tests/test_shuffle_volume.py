@@ -13,6 +13,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.jobs import deliveries
+from orderloom.jobs.incremental import IncrementalSilver
 from orderloom.jobs.journal import Journal
 from orderloom.jobs.silver import SILVER
 from orderloom.models import recommendations
@@ -281,3 +282,14 @@ def test_a_rewrite_deals_the_stored_files_to_tasks_that_can_sort_them(spark, mon
     loads = [count for _, count in warehouse.read("things").groupBy("task").count().collect()]
     assert sum(loads) == 8000 and max(loads) <= 2000
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == usual
+
+
+def test_new_orders_with_one_version_reach_the_journal_without_a_shuffle(tight, shop):
+    feeds = read_feeds(tight, shop)
+    table = IncrementalSilver(feeds, Warehouse.fresh(tight))
+    table.start(0.0)
+    table.merge(feeds.orders.where("order_id < 'o11' AND order_date < '2024-03'"))
+    with shuffled_by("save") as found:
+        table.merge(feeds.orders)
+    assert rows_with(found, "order_id", "status") < ORDER_COUNT / 3
+    assert_same_rows(table.journal.current_versions(), latest_versions(feeds.orders, 0.0))
