@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from orderloom.operators.baskets import frequent_pairs
 from orderloom.operators.graph import page_rank
 from orderloom.operators.joins import narrowed, without_keys
 from orderloom.plans import customers, loyalty, products
-from orderloom.plans.cleansing import latest_versions
+from orderloom.plans.cleansing import cleanse_orders, latest_versions
 from orderloom.queries import catalogue, sql
 from orderloom.runtime import sizing
 from orderloom.runtime.scratch import materialize, small_frame
@@ -29,7 +30,7 @@ from orderloom.sources.feeds import read_feeds, read_input
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.replay import WAVES, Replay
 from tests.shops import order, write_tables
-from tests.support import assert_same_rows, rows_of, run_sql, session_with, shuffles, stored_silver
+from tests.support import assert_same_rows, local_path, rows_of, run_sql, session_with, shuffles, stored_silver
 
 ORDER_COUNT = 3000
 SILVER_WRITERS = [
@@ -293,3 +294,18 @@ def test_new_orders_with_one_version_reach_the_journal_without_a_shuffle(tight,
         table.merge(feeds.orders)
     assert rows_with(found, "order_id", "status") < ORDER_COUNT / 3
     assert_same_rows(table.journal.current_versions(), latest_versions(feeds.orders, 0.0))
+
+
+def codecs_of(rows) -> set[str]:
+    footers = [pq.read_metadata(local_path(file)) for file in rows.inputFiles()]
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_row_groups}
+
+
+def test_a_first_load_shuffles_few_orders_and_compresses_its_journal(tight, shop):
+    feeds = read_feeds(tight, shop)
+    table = IncrementalSilver(feeds, Warehouse.fresh(tight))
+    with shuffled_by("save") as found:
+        table.load()
+    assert rows_with(found, "order_id", "status") < ORDER_COUNT / 3
+    assert codecs_of(table.journal.changes(0)) == {"ZSTD"}
+    assert_same_rows(table.journal.current_versions(), cleanse_orders(feeds.orders))
