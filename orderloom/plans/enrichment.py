@@ -13,7 +13,7 @@ from orderloom.operators.joins import flag_exists, in_key_sample, lookup, narrow
 from orderloom.operators.key_filter import sifted
 from orderloom.operators.late_lookup import lookup_across
 from orderloom.operators.ranking import exact_quantile
-from orderloom.plans.cleansing import MEDIAN, cleanse_orders, has_keys, latest_versions
+from orderloom.plans.cleansing import MEDIAN, cleanse_orders, has_keys, latest_stored_versions, latest_versions
 from orderloom.runtime.scratch import staged
 from orderloom.runtime.sizing import is_small
 from orderloom.sources.feeds import CUSTOMERS, ORDERS, PRODUCTS, Feeds
@@ -34,6 +34,14 @@ def _flagged(cleansed: DataFrame, feeds: Feeds) -> DataFrame:
     return flag_exists(cleansed, feeds.returns, "order_id", "is_returned")
 
 
+def _flagged_in_place(cleansed: DataFrame, feeds: Feeds, returned: DataFrame) -> DataFrame:
+    """For orders that are not partitioned by id. Only those that may be among the ``returned`` are shuffled."""
+    if is_small(returned):
+        return _flagged(cleansed, feeds)
+    suspects, others = sifted(cleansed, returned.select("order_id"))
+    return _flagged(suspects, feeds).unionByName(others.withColumn("is_returned", F.lit(False)))
+
+
 def _joined(
     flagged: DataFrame,
     feeds: Feeds,
@@ -91,10 +99,9 @@ def enrich(
 def enrich_stored(cleansed: DataFrame, feeds: Feeds) -> DataFrame:
     """``enrich`` for cleansed orders in files. Only those that may have a return are shuffled to meet the returns."""
     needed = feeds_for(cleansed, feeds)
-    if is_small(cleansed) or is_small(feeds.returns):
+    if is_small(cleansed):
         return enrich(cleansed, needed, demand=cleansed)
-    suspects, others = sifted(cleansed, feeds.returns.select("order_id"))
-    flagged = _flagged(suspects, needed).unionByName(others.withColumn("is_returned", F.lit(False)))
+    flagged = _flagged_in_place(cleansed, needed, feeds.returns)
     return _joined(flagged, needed, "inner", {}, demand=cleansed).drop("is_orphan")
 
 
@@ -113,9 +120,12 @@ def enriched_orders(feeds: Feeds, strategies: Mapping[str, str] | None = None, a
         return enrich(cleanse_orders(feeds.orders), feeds)
     sampled = F.when(in_key_sample(feeds.orders, "order_id"), F.struct("order_id", "customer_id", "product_id"))
     with staged(feeds.orders.where(has_keys()).groupBy("discount_pct", sampled.alias("keys")).count()) as outline:
-        cleansed = latest_versions(feeds.orders, exact_quantile(outline, "discount_pct", MEDIAN, weight="count"))
-        sample = outline.dropna(subset="keys").select("keys.*")
-        return enrich(cleansed, feeds._replace(orders=sample), strategies, feeds.orders if all_columns else None)
+        discount = exact_quantile(outline, "discount_pct", MEDIAN, weight="count")
+        outlined = feeds._replace(orders=outline.dropna(subset="keys").select("keys.*"))
+        if not all_columns:
+            return enrich(latest_versions(feeds.orders, discount), outlined, strategies)
+        flagged = _flagged_in_place(latest_stored_versions(feeds.orders, discount), feeds, feeds.returns)
+        return _joined(flagged, outlined, "inner", strategies or {}, demand=feeds.orders).drop("is_orphan")
 
 
 def dated(orders: DataFrame) -> DataFrame:

@@ -309,3 +309,10 @@ def test_a_first_load_shuffles_few_orders_and_compresses_its_journal(tight, shop
     assert rows_with(found, "order_id", "status") < ORDER_COUNT / 3
     assert codecs_of(table.journal.changes(0)) == {"ZSTD"}
     assert_same_rows(table.journal.current_versions(), cleanse_orders(feeds.orders))
+
+
+def test_whole_orders_are_shuffled_only_to_meet_their_customers(tight, shop):
+    with shuffled_by("saveAsTable") as found:
+        check_query(tight, "silver_late_returns", shop)
+    before_the_joins = [(columns, count) for columns, count in found if "is_returned" not in columns]
+    assert rows_with(before_the_joins, "order_id", "status") < ORDER_COUNT / 3
