@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderloom.jobs import deliveries
 from orderloom.jobs.incremental import IncrementalSilver
 from orderloom.jobs.journal import Journal
-from orderloom.jobs.silver import SILVER
+from orderloom.jobs.silver import SILVER, backfill, build
 from orderloom.models import recommendations
 from orderloom.operators.baskets import frequent_pairs
 from orderloom.operators.graph import page_rank
@@ -316,3 +316,13 @@ def test_whole_orders_are_shuffled_only_to_meet_their_customers(tight, shop):
         check_query(tight, "silver_late_returns", shop)
     before_the_joins = [(columns, count) for columns, count in found if "is_returned" not in columns]
     assert rows_with(before_the_joins, "order_id", "status") < ORDER_COUNT / 3
+
+
+def test_a_backfill_shuffles_only_the_customers_of_its_months(tight, shop):
+    feeds, warehouse = read_feeds(tight, shop), Warehouse.fresh(tight)
+    feeds = feeds._replace(orders=materialize(feeds.orders.where("order_date < '2024-04' OR customer_id < 'c13'")))
+    built = rows_of(build(feeds, warehouse))
+    with shuffled_by("insertInto") as found:
+        backfill(feeds, warehouse, small_frame(tight, [(2024, 4)], "order_year int, order_month int"))
+    assert rows_with(found, "email") < feeds.customers.count() / 3
+    assert_same_rows(rows_of(warehouse.read(SILVER)), built)
