@@ -130,7 +130,7 @@ class Warehouse:
             self._overwrite(table, rows, layout)
             return self.read(table)
         with temporary_folder(self.spark, "replacement", self.location) as aside:
-            rows.write.save(aside, self.table_format, "append", list(partition_by), **self._file_options(layout))
+            rows.write.save(aside, self.table_format, "append", list(partition_by), **self.file_options())
             self.clear(table, rows.schema, partition_by)
             for name in filesystem.entries(self.spark, aside, "{part-*,*=*}"):
                 filesystem.move(self.spark, f"{aside}/{name}", f"{self.folder_of(table)}/{name}")
@@ -158,7 +158,7 @@ class Warehouse:
             self._save_definition(table, schema, layout)
         # Under the default attempt number, a write also commits the files that a crashed one left behind.
         own_attempt = {"mapreduce.job.application.attempt.id": random.SystemRandom().randrange(1, 2**31)}
-        writer = layout.arranged(_padded(rows, schema)).write.options(**own_attempt, **self._file_options(layout))
+        writer = layout.arranged(_padded(rows, schema)).write.options(**own_attempt, **self.file_options())
         writer.save(self.folder_of(table), self.table_format, "append", list(layout.partition_by))
         self._discover_files(table, layout)
 
@@ -214,11 +214,8 @@ class Warehouse:
         is_open = self.table_format == "parquet" and not self.spark.conf.get(_CODEC_SETTING, None)
         return dict(_DENSE_FILES) if is_open else {}
 
-    def _file_options(self, layout: Layout) -> dict[str, str]:
-        return self.file_options() if layout.partition_by else {}
-
-    def _table_options(self, layout: Layout) -> str:
-        options = _OVERWRITE_BY_PARTITION | self._file_options(layout)
+    def _table_options(self) -> str:
+        options = _OVERWRITE_BY_PARTITION | self.file_options()
         return ", ".join(f"'{name}' = '{value}'" for name, value in options.items())
 
     def _overwrite(self, table: str, rows: DataFrame, layout: Layout) -> None:
@@ -229,10 +226,10 @@ class Warehouse:
             partitionBy=list(layout.partition_by),
             path=self.folder_of(table),
             partitionOverwriteMode="static",
-            **self._file_options(layout),
+            **self.file_options(),
         )
         if layout.partition_by:
-            self.spark.sql(f"ALTER TABLE {self.name_of(table)} SET SERDEPROPERTIES ({self._table_options(layout)})")
+            self.spark.sql(f"ALTER TABLE {self.name_of(table)} SET SERDEPROPERTIES ({self._table_options()})")
         self._save_definition(table, rows.schema, layout)
 
     def _definition_path(self, table: str) -> str:
@@ -249,7 +246,7 @@ class Warehouse:
     def _register(self, table: str, schema: StructType, layout: Layout) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({schema.toNullable().toDDL()}) "
-            f"USING {self.table_format} OPTIONS ({self._table_options(layout)}) {layout.clauses()} LOCATION :folder",
+            f"USING {self.table_format} OPTIONS ({self._table_options()}) {layout.clauses()} LOCATION :folder",
             {"folder": self.folder_of(table)},
         )
 

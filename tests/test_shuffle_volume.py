@@ -326,3 +326,11 @@ def test_a_backfill_shuffles_only_the_customers_of_its_months(tight, shop):
         backfill(feeds, warehouse, small_frame(tight, [(2024, 4)], "order_year int, order_month int"))
     assert rows_with(found, "email") < feeds.customers.count() / 3
     assert_same_rows(rows_of(warehouse.read(SILVER)), built)
+
+
+@pytest.mark.parametrize("chosen, codec", [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")])
+def test_all_layers_are_compressed_alike(spark, shop, chosen, codec):
+    warehouse = Warehouse.fresh(session_with(spark, chosen))
+    catalogue()["sql_over_layers"](warehouse.spark, shop, warehouse)
+    for table in ("bronze_orders", SILVER, "gold_daily_sales"):
+        assert codecs_of(warehouse.read(table)) == {codec}
