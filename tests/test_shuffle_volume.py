@@ -14,15 +14,16 @@ from pyspark.sql import DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.jobs import deliveries
-from orderloom.jobs.incremental import IncrementalSilver
+from orderloom.jobs.incremental import IncrementalDailySales, IncrementalSilver
 from orderloom.jobs.journal import Journal
 from orderloom.jobs.silver import SILVER, backfill, build
 from orderloom.models import recommendations
 from orderloom.operators.baskets import frequent_pairs
 from orderloom.operators.graph import page_rank
 from orderloom.operators.joins import narrowed, without_keys
-from orderloom.plans import customers, loyalty, products
+from orderloom.plans import customers, loyalty, products, sales
 from orderloom.plans.cleansing import cleanse_orders, latest_versions
+from orderloom.plans.enrichment import enriched_orders
 from orderloom.queries import catalogue, sql
 from orderloom.runtime import sizing
 from orderloom.runtime.scratch import materialize, small_frame
@@ -334,3 +335,13 @@ def test_all_layers_are_compressed_alike(spark, shop, chosen, codec):
     catalogue()["sql_over_layers"](warehouse.spark, shop, warehouse)
     for table in ("bronze_orders", SILVER, "gold_daily_sales"):
         assert codecs_of(warehouse.read(table)) == {codec}
+
+
+def test_daily_sales_count_unknown_and_repeated_customers_without_shuffling_orders_to_them(tight, shop):
+    feeds = read_feeds(tight, shop)
+    feeds = feeds._replace(products=small_frame(tight, feeds.products.take(3), feeds.products.schema))
+    table = IncrementalDailySales(feeds, Warehouse.fresh(tight))
+    with shuffled_by("save") as found:
+        table.load()
+    assert rows_with(found, "order_id", "is_returned") == 0
+    assert_same_rows(rows_of(table.read()), rows_of(sales.daily_sales(enriched_orders(feeds))))
