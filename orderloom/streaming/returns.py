@@ -10,18 +10,20 @@ from orderloom.functions.dates import parse_day
 from orderloom.plans.cleansing import has_keys
 from orderloom.sources.layout import ID_RANGE, with_id_range
 from orderloom.sources.warehouse import Warehouse
-from orderloom.streaming.sinks import update_table
+from orderloom.streaming.sinks import state_sized_for, update_table
 
 MATCHES = "return_matches"
 
 
 def match_returns(
-    orders: DataFrame, returns: DataFrame, warehouse: Warehouse, available_now: bool = False
+    orders: DataFrame, returns: DataFrame, warehouse: Warehouse, available_now: bool = False, expected_ids: int = 0
 ) -> StreamingQuery:
     """Keep ``return_matches``: one row per returned order id, with what is known about the order so far.
 
     Both streams fold into one small aggregate per order id. A stream-to-stream join would instead
     keep every row and pair all versions of an order with all its returns.
+
+    The state is divided at the first start, and for good. ``expected_ids`` is the number of order ids to plan for.
     """
     order_events = orders.where(has_keys()).select(
         "order_id", F.lit(False).alias("is_return"), parse_day("order_date").alias("order_date")
@@ -44,9 +46,10 @@ def match_returns(
     # Laid out by the order id, which never changes, so a batch reads only the partitions of its own rows.
     placed = with_id_range(matches, "order_id")
     warehouse.ensure(MATCHES, placed.schema, [ID_RANGE])
-    return update_table(
-        placed, warehouse, MATCHES, lambda rows: warehouse.merge(MATCHES, rows, ["order_id"]), available_now
-    )
+    with state_sized_for(warehouse.spark, expected_ids):
+        return update_table(
+            placed, warehouse, MATCHES, lambda rows: warehouse.merge(MATCHES, rows, ["order_id"]), available_now
+        )
 
 
 def return_matches(warehouse: Warehouse) -> DataFrame:

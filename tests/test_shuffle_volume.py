@@ -29,6 +29,7 @@ from orderloom.runtime import sizing
 from orderloom.runtime.scratch import materialize, small_frame
 from orderloom.sources.feeds import read_feeds, read_input
 from orderloom.sources.warehouse import Warehouse
+from orderloom.streaming import returns, sinks
 from orderloom.streaming.replay import WAVES, Replay
 from tests.shops import order, write_tables
 from tests.support import assert_same_rows, local_path, rows_of, run_sql, session_with, shuffles, stored_silver
@@ -345,3 +346,12 @@ def test_daily_sales_count_unknown_and_repeated_customers_without_shuffling_orde
         table.load()
     assert rows_with(found, "order_id", "is_returned") == 0
     assert_same_rows(rows_of(table.read()), rows_of(sales.daily_sales(enriched_orders(feeds))))
+
+
+def test_the_state_of_return_matches_is_divided_by_the_number_of_orders(spark, shop, warehouse, monkeypatch):
+    monkeypatch.setattr(sinks, "KEYS_PER_STATE_PARTITION", 500, raising=False)
+    name, usual = "stream_order_return_match", spark.conf.get("spark.sql.shuffle.partitions")
+    assert_same_rows(catalogue()[name](spark, shop, warehouse), run_sql(sql.statement(name), shop)[1])
+    state = local_path(sinks.checkpoint_folder(warehouse, returns.MATCHES)) / "state/0"
+    assert len(list(state.glob("[0-9]*"))) == 7
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
