@@ -20,8 +20,7 @@ from orderloom.sources.layout import Layout, united_schema
 
 DEFINITION_FILE = "_definition.json"
 _CODEC_SETTING = "spark.sql.parquet.compression.codec"
-# Higher levels take much longer and save little more.
-_DENSE_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": "9"}
+_DENSE_FILES = {"compression": "zstd"}
 # With this table option, an overwriting insert replaces only the partitions for which it has rows.
 _OVERWRITE_BY_PARTITION = {"partitionOverwriteMode": "dynamic"}
 
